@@ -91,10 +91,11 @@ def load_day(spark: SparkSession, store: Store, observations: DataFrame, day: dt
              .join(F.broadcast(ids), "snapshot_date")
              .select("hero_id", "context_id", "scenario_id", "time_id", "win_rate", "pick_rate",
                      "snapshot_date"))
-    store.write_fact_days(facts)
-    step("facts")
     store.replace(EN.unmatched_slugs(obs, roster), "unmatched_slugs")
     step("unmatched")
+    # The day's fact partition is written last: its commit marks the day loaded.
+    store.write_fact_days(facts)
+    step("facts")
     return (_wide(store).where(F.col("snapshot_date") == F.lit(day)).select(*LOADED_COLUMNS))
 
 

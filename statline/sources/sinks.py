@@ -30,19 +30,22 @@ def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
     return refresh_report(df, root, name)
 
 
+def _by_date(df: DataFrame) -> DataFrame:
+    """One writer task per date, rows sorted by hero within it when the column exists."""
+    sort = [c for c in (FACT_PARTITION, "hero_id", "hero", "slug") if c in df.columns]
+    return df.repartition(FACT_PARTITION).sortWithinPartitions(*sort)
+
+
 def append_facts(df: DataFrame, root: str, name: str = "fact_rates") -> None:
     """Append fact rows into date partitions, hero-sorted within each file."""
-    (df.repartition(FACT_PARTITION)
-       .sortWithinPartitions(FACT_PARTITION, "hero_id")
-       .write.mode("append").partitionBy(FACT_PARTITION).parquet(table_path(root, name)))
+    (_by_date(df).write.mode("append").partitionBy(FACT_PARTITION)
+     .parquet(table_path(root, name)))
 
 
 def overwrite_fact_partitions(df: DataFrame, root: str, name: str = "fact_rates") -> None:
     """Replace exactly the date partitions present in ``df`` (dynamic overwrite)."""
-    (df.repartition(FACT_PARTITION)
-       .sortWithinPartitions(FACT_PARTITION, "hero_id")
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(FACT_PARTITION).parquet(table_path(root, name)))
+    (_by_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(FACT_PARTITION).parquet(table_path(root, name)))
 
 
 def read_facts(spark, root: str, name: str = "fact_rates") -> DataFrame:
