@@ -12,7 +12,7 @@ from statline.operators import aggregates as A
 from statline.operators import trends as TR
 from statline.operators.filters import NO_FILTERS, Filters
 from statline.operators.star import union_sources
-from statline.plans.warehouse import wide_combat_rows, wide_rows
+from statline.plans.warehouse import WIDE_CTE, sql_round_mean, wide_combat_rows, wide_rows
 
 
 def star_join_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -182,3 +182,321 @@ def risers_and_fallers(spark: SparkSession, root: str, filters: Filters = NO_FIL
 
 def hero_report_card(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
     return TR.hero_report_card(wide_rows(spark, root), filters)
+
+
+# ---- DuckDB statements of the same results, over views named like the tables ----
+
+
+_MW = "sum(win_h) * 1.0 / count(win_h)"
+_MP = "sum(pick_h) * 1.0 / count(pick_h)"
+
+
+def _top_heroes_sql(n: int, metric: str = _MW, where: str = "TRUE") -> str:
+    return (f"SELECT hero FROM wide WHERE hero IS NOT NULL AND {where} GROUP BY hero "
+            f"ORDER BY {metric} DESC NULLS LAST, hero LIMIT {n}")
+
+
+# Every wide row with its dimension attributes.
+STAR_JOIN_RATES_SQL = WIDE_CTE + """
+SELECT hero_id, context_id, scenario_id, time_id, hero, role, platform, game_mode, tier, region,
+       map_name, snapshot_date, snapshot_time, day_name, is_weekend, win_rate, pick_rate
+FROM wide
+"""
+
+# Every combat fact row joined to its four dimensions.
+STAR_JOIN_COMBAT_SQL = """
+SELECT h.hero, h.role, c.platform, c.game_mode, s.region, s.map_name, t.snapshot_date,
+       f.eliminations_avg, f.deaths_avg, f.damage_avg, f.healing_avg
+FROM fact_combat f JOIN dim_hero h USING (hero_id) JOIN dim_context c USING (context_id)
+JOIN dim_scenario s USING (scenario_id) JOIN dim_time t USING (time_id)
+"""
+
+# Rate rows tagged rates and combat rows tagged stats, stacked by name.
+UNION_SOURCES_SQL = WIDE_CTE + """
+SELECT 'rates' AS source, hero, role, platform, game_mode, region, map_name, snapshot_date,
+       CAST(win_rate AS DOUBLE) AS win_rate, CAST(pick_rate AS DOUBLE) AS pick_rate,
+       NULL::DOUBLE AS eliminations_avg, NULL::DOUBLE AS deaths_avg, NULL::DOUBLE AS damage_avg,
+       NULL::DOUBLE AS healing_avg
+FROM wide
+UNION ALL
+SELECT 'stats', h.hero, h.role, c.platform, c.game_mode, s.region, s.map_name, t.snapshot_date,
+       NULL, NULL, f.eliminations_avg, f.deaths_avg, f.damage_avg, f.healing_avg
+FROM fact_combat f JOIN dim_hero h USING (hero_id) JOIN dim_context c USING (context_id)
+JOIN dim_scenario s USING (scenario_id) JOIN dim_time t USING (time_id)
+"""
+
+# Headline figures and the top hero overall and on the latest day.
+KPI_SUMMARY_SQL = WIDE_CTE + f"""
+, h AS (SELECT hero, {_MW} AS m FROM wide WHERE hero IS NOT NULL GROUP BY hero),
+hl AS (SELECT hero, {_MW} AS m FROM wide
+       WHERE hero IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM wide) GROUP BY hero)
+SELECT count(*) AS rows, count(DISTINCT hero) AS heroes, count(DISTINCT snapshot_date) AS days,
+       {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick,
+       (SELECT hero FROM h WHERE m IS NOT NULL ORDER BY m DESC, hero LIMIT 1) AS top_hero,
+       (SELECT hero FROM hl WHERE m IS NOT NULL ORDER BY m DESC, hero LIMIT 1) AS top_hero_latest
+FROM wide
+"""
+
+# Distinct values of each filter dimension and the date bounds.
+DISTINCT_VALUES_SQL = WIDE_CTE + """
+SELECT 'hero' AS dimension, hero AS value FROM wide WHERE hero IS NOT NULL
+UNION SELECT 'role', role FROM wide WHERE role IS NOT NULL
+UNION SELECT 'platform', platform FROM wide WHERE platform IS NOT NULL
+UNION SELECT 'region', region FROM wide WHERE region IS NOT NULL
+UNION SELECT 'map_name', map_name FROM wide WHERE map_name IS NOT NULL
+UNION SELECT 'game_mode', game_mode FROM wide WHERE game_mode IS NOT NULL
+UNION SELECT 'snapshot_date', CAST(min(snapshot_date) AS VARCHAR) FROM wide HAVING count(*) > 0
+UNION SELECT 'snapshot_date', CAST(max(snapshot_date) AS VARCHAR) FROM wide HAVING count(*) > 0
+"""
+
+# Mean win and rows by platform, region and weekend flag.
+MEAN_BY_DIMENSION_SQL = WIDE_CTE + f"""
+SELECT 'platform' AS dimension, platform AS value, {_MW} / 100 AS mean_win, count(*) AS rows
+FROM wide WHERE platform IS NOT NULL GROUP BY platform
+UNION ALL
+SELECT 'region', region, {_MW} / 100, count(*) FROM wide WHERE region IS NOT NULL GROUP BY region
+UNION ALL
+SELECT 'weekend', CASE WHEN is_weekend THEN 'Weekend' ELSE 'Weekday' END, {_MW} / 100, count(*)
+FROM wide GROUP BY 2
+"""
+
+# Rounded mean win per role and its share of the sum of role means.
+ROLE_MEAN_SHARE_SQL = WIDE_CTE + f"""
+, r AS (SELECT role, {sql_round_mean('win_h')} AS mean_win FROM wide WHERE role IS NOT NULL GROUP BY role)
+SELECT role, mean_win, mean_win / sum(mean_win) OVER () AS share FROM r
+"""
+
+# Rows per role and share of rows with a role.
+ROLE_COUNTS_SQL = WIDE_CTE + """
+SELECT role, count(*) AS rows, count(*) * 1.0 / sum(count(*)) OVER () AS share
+FROM wide WHERE role IS NOT NULL GROUP BY role
+"""
+
+# Row counts by mode and role, with mode subtotals and a total.
+MODE_ROLE_ROLLUP_SQL = WIDE_CTE + """
+SELECT game_mode, role, 0 AS level, count(*) AS rows FROM wide WHERE role IS NOT NULL
+GROUP BY game_mode, role
+UNION ALL SELECT game_mode, NULL, 1, count(*) FROM wide GROUP BY game_mode
+UNION ALL SELECT NULL, NULL, 2, count(*) FROM wide
+"""
+
+# Mean win and five times mean pick per role.
+ROLE_PROFILE_SQL = WIDE_CTE + f"""
+SELECT role, {_MW} / 100 AS mean_win, {_MP} / 100 * 5 AS pick_score
+FROM wide WHERE role IS NOT NULL GROUP BY role
+"""
+
+# Mean win and pick per hero and role.
+HERO_MEANS_SQL = WIDE_CTE + f"""
+SELECT hero, role, {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick, count(*) AS rows
+FROM wide WHERE role IS NOT NULL GROUP BY hero, role
+"""
+
+# Each hero's quadrant against the mean of hero means.
+HERO_QUADRANTS_SQL = WIDE_CTE + f"""
+, m AS (SELECT hero, role, {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick
+        FROM wide WHERE role IS NOT NULL GROUP BY hero, role),
+t AS (SELECT avg(mean_win) AS wt, avg(mean_pick) AS pt FROM m)
+SELECT hero, role, mean_win, mean_pick, wt AS win_threshold, pt AS pick_threshold,
+       CASE WHEN coalesce(mean_win > wt, false) AND coalesce(mean_pick > pt, false) THEN 'overpowered'
+            WHEN coalesce(mean_win > wt, false) THEN 'niche_strong'
+            WHEN coalesce(mean_pick > pt, false) THEN 'popular_weak' ELSE 'underpowered' END AS quadrant
+FROM m, t
+"""
+
+# One-decimal mean win of the top 15 heroes on every map present.
+HERO_MAP_MATRIX_SQL = WIDE_CTE + f"""
+, t AS ({_top_heroes_sql(15)}),
+m AS (SELECT DISTINCT map_name FROM wide WHERE map_name IS NOT NULL),
+c AS (SELECT hero, map_name, sum(win_h) AS s, count(win_h) AS n FROM wide GROUP BY hero, map_name)
+SELECT t.hero, m.map_name,
+       CASE WHEN c.n > 0 THEN CAST(floor((2 * c.s + 10 * c.n) / (20.0 * c.n)) / 10.0 AS DOUBLE) END AS mean_win
+FROM t CROSS JOIN m LEFT JOIN c ON c.hero = t.hero AND c.map_name = m.map_name
+"""
+
+# Per tank hero: PC and Console mean win, two decimals.
+ROLE_PLATFORM_MATRIX_SQL = WIDE_CTE + """
+, g AS (SELECT hero, sum(CASE WHEN platform = 'PC' THEN win_h END) AS a_s,
+               count(CASE WHEN platform = 'PC' THEN win_h END) AS a_n,
+               sum(CASE WHEN platform = 'Console' THEN win_h END) AS b_s,
+               count(CASE WHEN platform = 'Console' THEN win_h END) AS b_n
+        FROM wide WHERE role = 'tank' GROUP BY hero)
+SELECT hero, CASE WHEN a_n > 0 THEN CAST(floor((2 * a_s + a_n) / (2.0 * a_n)) / 100.0 AS DOUBLE) END AS win_pc,
+       CASE WHEN b_n > 0 THEN CAST(floor((2 * b_s + b_n) / (2.0 * b_n)) / 100.0 AS DOUBLE) END AS win_console
+FROM g
+"""
+
+# Weekend and weekday mean win of the top 10 heroes.
+WEEKEND_SPLIT_TOP_SQL = WIDE_CTE + f"""
+SELECT hero, CASE WHEN is_weekend THEN 'Weekend' ELSE 'Weekday' END AS period, {_MW} / 100 AS mean_win
+FROM wide WHERE hero IN ({_top_heroes_sql(10)}) GROUP BY hero, period
+"""
+
+# Mean win per platform of the top 8 heroes.
+PLATFORM_SPLIT_TOP_SQL = WIDE_CTE + f"""
+SELECT hero, platform, {_MW} / 100 AS mean_win
+FROM wide WHERE hero IN ({_top_heroes_sql(8)}) AND platform IS NOT NULL GROUP BY hero, platform
+"""
+
+# Mean pick per region of the top 8 heroes by pick.
+REGION_PICK_SPLIT_TOP_SQL = WIDE_CTE + f"""
+SELECT hero, region, {_MP} / 100 AS mean_pick
+FROM wide WHERE hero IN ({_top_heroes_sql(8, _MP)}) AND region IS NOT NULL GROUP BY hero, region
+"""
+
+# The 10 hero-role groups with the smallest sample deviation of win.
+MOST_CONSISTENT_SQL = WIDE_CTE + f"""
+SELECT hero, role, stddev_samp(CAST(win_rate AS DOUBLE)) AS stddev, {_MW} / 100 AS mean_win
+FROM wide WHERE role IS NOT NULL GROUP BY hero, role HAVING count(win_rate) >= 2
+ORDER BY stddev, hero, role LIMIT 10
+"""
+
+# Per role quartiles, whiskers, outliers, mean and population deviation of win.
+BOX_STATS_SQL = WIDE_CTE + """
+, v AS (SELECT role, CAST(win_rate AS DOUBLE) AS w FROM wide WHERE role IS NOT NULL AND win_rate IS NOT NULL),
+s AS (SELECT role, count(*) AS rows, quantile_cont(w, 0.25) AS q1, quantile_cont(w, 0.5) AS median,
+             quantile_cont(w, 0.75) AS q3, avg(w) AS mean, stddev_pop(w) AS stddev FROM v GROUP BY role),
+k AS (SELECT s.role, min(CASE WHEN w >= q1 - 1.5 * (q3 - q1) THEN w END) AS lw,
+             max(CASE WHEN w <= q3 + 1.5 * (q3 - q1) THEN w END) AS uw
+      FROM v JOIN s USING (role) GROUP BY s.role),
+o AS (SELECT v.role, count(CASE WHEN w < lw OR w > uw THEN 1 END) AS outliers FROM v JOIN k USING (role) GROUP BY v.role)
+SELECT s.role, rows, q1, median, q3, lw AS lower_whisker, uw AS upper_whisker, outliers, mean, stddev
+FROM s JOIN k USING (role) JOIN o USING (role)
+"""
+
+# Row counts in 30 equal bins of win from minimum to maximum.
+WIN_HISTOGRAM_SQL = WIDE_CTE + """
+, v AS (SELECT win_h AS v FROM wide WHERE win_h IS NOT NULL),
+b AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
+x AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(30, CAST(floor((v - lo) * 30.0 / (hi - lo)) AS BIGINT) + 1) END AS bin
+      FROM v, b),
+bins AS (SELECT range + 1 AS bin FROM range(30))
+SELECT CAST(bins.bin AS INTEGER) AS bin, lo / 100.0 + (bins.bin - 1) * ((hi - lo) / 100.0 / 30) AS bin_start,
+       lo / 100.0 + bins.bin * ((hi - lo) / 100.0 / 30) AS bin_end, count(x.bin) AS rows
+FROM bins CROSS JOIN b LEFT JOIN x ON x.bin = bins.bin WHERE lo IS NOT NULL
+GROUP BY bins.bin, lo, hi
+"""
+
+# Means per hero with missing rates as zero and skipped.
+ZERO_FILLED_MEANS_SQL = WIDE_CTE + f"""
+SELECT hero, count(*) AS rows, coalesce(sum(win_h), 0) * 1.0 / count(*) / 100 AS mean_win_zero,
+       coalesce(sum(pick_h), 0) * 1.0 / count(*) / 100 AS mean_pick_zero,
+       {_MW} / 100 AS mean_win_skip, {_MP} / 100 AS mean_pick_skip
+FROM wide GROUP BY hero
+"""
+
+# The best hero by mean win in each region.
+BEST_PER_REGION_SQL = WIDE_CTE + f"""
+SELECT region, hero, {_MW} / 100 AS mean_win FROM wide WHERE region IS NOT NULL GROUP BY region, hero
+QUALIFY row_number() OVER (PARTITION BY region ORDER BY {_MW} DESC NULLS LAST, hero) = 1
+"""
+
+# The best hero and role by mean win on each map.
+BEST_PER_MAP_SQL = WIDE_CTE + f"""
+SELECT map_name, hero, role, {_MW} / 100 AS mean_win FROM wide
+WHERE role IS NOT NULL AND map_name IS NOT NULL GROUP BY map_name, hero, role
+QUALIFY row_number() OVER (PARTITION BY map_name ORDER BY {_MW} DESC NULLS LAST, hero, role) = 1
+"""
+
+# Top three support heroes per region.
+TOP_PER_REGION_FOR_ROLE_SQL = WIDE_CTE + f"""
+SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY {_MW} DESC NULLS LAST, hero) AS INTEGER) AS rank,
+       hero, {_MW} / 100 AS mean_win
+FROM wide WHERE role = 'support' AND region IS NOT NULL GROUP BY region, hero QUALIFY rank <= 3
+"""
+
+# Every hero of the latest day, ranked by mean win.
+LATEST_DAY_LEADERBOARD_SQL = WIDE_CTE + f"""
+SELECT snapshot_date, CAST(row_number() OVER (ORDER BY {_MW} DESC NULLS LAST, hero, role) AS INTEGER) AS rank,
+       hero, role, {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick
+FROM wide WHERE role IS NOT NULL AND snapshot_date = (SELECT max(snapshot_date) FROM wide)
+GROUP BY snapshot_date, hero, role
+"""
+
+# Top 10 hero-role groups by mean win.
+TOP_HEROES_SQL = WIDE_CTE + f"""
+SELECT CAST(row_number() OVER (ORDER BY {_MW} DESC NULLS LAST, hero, role) AS INTEGER) AS rank,
+       hero, role, {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick
+FROM wide WHERE role IS NOT NULL GROUP BY hero, role QUALIFY rank <= 10
+"""
+
+# Top 10 maps by mean win.
+TOP_MAPS_SQL = WIDE_CTE + f"""
+SELECT CAST(row_number() OVER (ORDER BY {_MW} DESC NULLS LAST, map_name) AS INTEGER) AS rank,
+       map_name, {_MW} / 100 AS mean_win
+FROM wide WHERE map_name IS NOT NULL GROUP BY map_name QUALIFY rank <= 10
+"""
+
+# Top 20 detail groups by mean win rounded before ranking.
+DETAIL_RANKING_SQL = WIDE_CTE + f"""
+, g AS (SELECT hero, role, platform, region, {sql_round_mean('win_h')} AS mean_win,
+               {sql_round_mean('pick_h')} AS mean_pick
+        FROM wide WHERE role IS NOT NULL AND platform IS NOT NULL AND region IS NOT NULL
+        GROUP BY hero, role, platform, region)
+SELECT CAST(row_number() OVER (ORDER BY mean_win DESC NULLS LAST, hero, role, platform, region) AS INTEGER) AS rank,
+       hero, role, platform, region, mean_win, mean_pick
+FROM g QUALIFY rank <= 20
+"""
+
+# Top 50 hero-role groups by unrounded mean win, shown to one decimal.
+HERO_TABLE_SQL = WIDE_CTE + f"""
+SELECT CAST(row_number() OVER (ORDER BY {_MW} DESC NULLS LAST, hero, role) AS INTEGER) AS rank,
+       hero, role, {sql_round_mean('win_h', 1)} AS mean_win, {sql_round_mean('pick_h', 1)} AS mean_pick
+FROM wide WHERE role IS NOT NULL GROUP BY hero, role QUALIFY rank <= 50
+"""
+
+# The first 100 wide rows in the display order, with the strong-win flag.
+PREVIEW_PAGE_SQL = WIDE_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY snapshot_date, hero, platform, game_mode, tier, region, map_name,
+                                        hero_id, context_id, scenario_id, time_id) AS BIGINT) AS position,
+       snapshot_date, hero, platform, game_mode, tier, region, map_name, win_rate, pick_rate,
+       win_rate > 52 AS strong
+FROM wide QUALIFY position <= 100
+"""
+
+# Daily mean win of the top 5 heroes on days with a value.
+DAILY_TREND_TOP_SQL = WIDE_CTE + f"""
+SELECT hero, snapshot_date, {_MW} / 100 AS mean_win
+FROM wide WHERE hero IN ({_top_heroes_sql(5)}) GROUP BY hero, snapshot_date HAVING count(win_h) > 0
+"""
+
+# Least-squares line per top-5 series, projected seven days.
+LINEAR_FORECAST_SQL = WIDE_CTE + f"""
+, p AS (SELECT hero, snapshot_date, {_MW} / 100 AS y FROM wide WHERE hero IN ({_top_heroes_sql(5)})
+        GROUP BY hero, snapshot_date HAVING count(win_h) > 0),
+x AS (SELECT *, CAST(row_number() OVER (PARTITION BY hero ORDER BY snapshot_date) - 1 AS DOUBLE) AS x FROM p),
+f AS (SELECT hero, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+             max(snapshot_date) AS last FROM x GROUP BY hero HAVING count(*) >= 3)
+SELECT hero, CAST(h AS INTEGER) AS h, CAST(last + CAST(h AS INTEGER) AS DATE) AS snapshot_date,
+       intercept + slope * (n - 1 + h) AS forecast, slope, intercept
+FROM f CROSS JOIN range(1, 8) AS r(h)
+"""
+
+# Change in mean win between the later and earlier halves of the dates.
+HALF_PERIOD_CHANGE_SQL = WIDE_CTE + f"""
+, d AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) - 1 AS i, count(*) OVER () AS n
+        FROM (SELECT DISTINCT snapshot_date FROM wide WHERE snapshot_date IS NOT NULL)),
+s AS (SELECT snapshot_date AS split FROM d WHERE n >= 3 AND i = n // 2),
+g AS (SELECT hero, sum(CASE WHEN snapshot_date <= split THEN win_h END) AS es,
+             count(CASE WHEN snapshot_date <= split THEN win_h END) AS en,
+             sum(CASE WHEN snapshot_date > split THEN win_h END) AS ls,
+             count(CASE WHEN snapshot_date > split THEN win_h END) AS ln
+      FROM wide, s WHERE hero IS NOT NULL GROUP BY hero)
+SELECT hero, es * 1.0 / en / 100 AS early_mean, ls * 1.0 / ln / 100 AS late_mean,
+       ls * 1.0 / ln / 100 - es * 1.0 / en / 100 AS change
+FROM g WHERE en > 0 AND ln > 0
+"""
+
+# The five largest and five smallest half-period changes.
+RISERS_AND_FALLERS_SQL = HALF_PERIOD_CHANGE_SQL.replace(
+    "\nSELECT hero, es * 1.0", "\n, c AS (SELECT hero, es * 1.0", 1) + """)
+SELECT * FROM (SELECT 'rising' AS direction, hero, change FROM c ORDER BY change DESC NULLS LAST, hero LIMIT 5)
+UNION ALL
+SELECT * FROM (SELECT 'falling', hero, change FROM c ORDER BY change ASC NULLS LAST, hero LIMIT 5)
+"""
+
+# All wide rows with their ids (no filters given).
+FILTER_OBSERVATIONS_SQL = WIDE_CTE + """
+SELECT hero_id, context_id, scenario_id, time_id, hero, role, platform, game_mode, tier, region,
+       map_name, snapshot_date, win_rate, pick_rate FROM wide
+"""
