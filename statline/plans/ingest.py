@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statline.functions.calendar import business_date
+from statline.functions.text import WHITESPACE_CLASS as _WS
 from statline.operators import cleaning as C
 from statline.operators import enrich as EN
 from statline.session import scratch_root
@@ -149,3 +150,77 @@ def page_observation_reconciliation(spark: SparkSession, root: str) -> DataFrame
     keys = [F.coalesce(left[k], right[k]).alias(k) for k in OBS_KEY]
     out = j.select(*keys, status.alias("status"), "page_win", "page_pick", "obs_win", "obs_pick")
     return out.where(F.col("status").isNotNull())
+
+
+# ---- DuckDB statements of the same results, over views named like the tables ----
+
+
+def _squash(c: str) -> str:
+    return f"regexp_replace(regexp_replace({c}, '{_WS}+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+_SLUG = "replace(replace(replace(lower(hero), ' ', '-'), ':', ''), '.', '')"
+
+# Raw rows with normalised text and their first failed rule, and the kept rows.
+CLEAN_CTE = f"""
+WITH n AS (
+  SELECT seq, batch_id, landed_at, snapshot_date, queue, tier, win_rate, pick_rate,
+         {_squash('slug')} AS slug, {_squash('platform')} AS platform, {_squash('region')} AS region
+  FROM raw_observations),
+r AS (
+  SELECT *, CASE WHEN slug IS NULL OR slug = '' THEN 'missing_slug'
+                 WHEN win_rate IS NULL OR pick_rate IS NULL THEN 'missing_rate'
+                 WHEN isnan(win_rate) OR isnan(pick_rate) OR isinf(win_rate) OR isinf(pick_rate)
+                      OR win_rate < 0 OR win_rate > 100 OR pick_rate < 0 OR pick_rate > 100
+                 THEN 'out_of_range' END AS reason
+  FROM n),
+clean AS (
+  SELECT seq, snapshot_date, slug, platform, region, queue, tier,
+         CAST(round(win_rate, 2) AS DECIMAL(5,2)) AS win_rate,
+         CAST(round(pick_rate, 2) AS DECIMAL(5,2)) AS pick_rate
+  FROM r WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, slug, platform, region, queue, tier ORDER BY seq) = 1)
+"""
+
+# The kept observations.
+CLEAN_OBSERVATIONS_SQL = CLEAN_CTE + "SELECT * FROM clean"
+
+# Rows per cleaning outcome and the total.
+CLEANING_AUDIT_SQL = CLEAN_CTE + """
+, k AS (SELECT count(*) AS n FROM r WHERE reason IS NULL
+        GROUP BY snapshot_date, slug, platform, region, queue, tier),
+c AS (SELECT reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY reason
+      UNION ALL SELECT 'duplicate', CAST(sum(n - 1) AS BIGINT) FROM k
+      UNION ALL SELECT 'kept', count(*) FROM k)
+SELECT reason, rows, rows * 1.0 / (SELECT count(*) FROM raw_observations) AS share FROM c WHERE rows > 0
+UNION ALL SELECT 'total', count(*), 1.0 FROM raw_observations
+"""
+
+# The smallest-seq raw row per observation key.
+DEDUP_KEEP_FIRST_SQL = """
+SELECT seq, batch_id, landed_at, snapshot_date, slug, platform, region, queue, tier, win_rate, pick_rate
+FROM raw_observations
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, slug, platform, region, queue, tier ORDER BY seq) = 1
+"""
+
+# Rows, late rows and largest landing delay per snapshot date in the business zone.
+LATE_ARRIVALS_SQL = f"""
+WITH l AS (SELECT snapshot_date, CAST(timezone('{BUSINESS_ZONE}', landed_at) AS DATE) AS landed
+           FROM raw_observations)
+SELECT snapshot_date, count(*) AS rows, count(CASE WHEN landed > snapshot_date THEN 1 END) AS late_rows,
+       CAST(max(landed - snapshot_date) AS INTEGER) AS max_delay_days
+FROM l GROUP BY snapshot_date
+"""
+
+# Cleaned slugs that match no roster slug.
+UNMATCHED_SLUGS_SQL = CLEAN_CTE + f"""
+SELECT slug, count(*) AS rows, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
+FROM clean WHERE slug NOT IN (SELECT {_SLUG} FROM roster) GROUP BY slug
+"""
+
+# Each cleaned slug resolved through the computed roster slug (no aliases).
+HERO_SLUG_RESOLUTION_SQL = CLEAN_CTE + f"""
+, rs AS (SELECT {_SLUG} AS slug, arg_min(hero, ordinal) AS hero FROM roster GROUP BY 1)
+SELECT c.slug, rs.hero, CASE WHEN rs.hero IS NOT NULL THEN 'slug' ELSE 'none' END AS via, count(*) AS rows
+FROM clean c LEFT JOIN rs USING (slug) GROUP BY c.slug, rs.hero
+"""
