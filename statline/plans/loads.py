@@ -27,6 +27,7 @@ from statline.operators import enrich as EN
 from statline.operators import reports as R
 from statline.operators.filters import DateLike, _as_date
 from statline.operators.star import wide_rates
+from statline.plans.ingest import CLEAN_CTE, _SLUG
 from statline.session import scratch_root
 from statline.sources import pages as P
 from statline.sources.store import Store, import_star_schema
@@ -314,3 +315,153 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
               ("clean", kept.count(), True), ("load", loaded, True)]
     steps = spark.createDataFrame(counts, "check string, rows long, passed boolean")
     return steps.unionByName(checks.select("check", "rows", "passed"))
+
+
+# ---- DuckDB statements of the same results, over views named like the tables ----
+
+_MODE_QUEUE_VALUES = ", ".join(f"('{m}', {q})" for m, q in EN.MODE_QUEUE.items())
+_ES = "['" + "', '".join(DAY_NAMES_ES) + "']"
+
+# Roles filled from the roster where the dimension's role is null.
+FILL_NULL_ROLE_SQL = """
+SELECT h.hero_id, h.hero, coalesce(h.role, r.role) AS role, h.difficulty
+FROM dim_hero h LEFT JOIN (SELECT hero, arg_min(role, ordinal) AS role FROM roster GROUP BY hero) r USING (hero)
+"""
+
+# The time dimension plus a row for every new raw snapshot date, ids by date.
+LOAD_TIME_DIMENSION_SQL = f"""
+WITH new AS (SELECT DISTINCT snapshot_date FROM raw_observations o
+             WHERE snapshot_date IS NOT NULL AND NOT EXISTS (
+               SELECT 1 FROM dim_time t WHERE t.snapshot_date = o.snapshot_date
+                                          AND t.snapshot_time = '{SNAPSHOT_TIME}'))
+SELECT time_id, snapshot_date, snapshot_time, day_name, month, year FROM dim_time
+UNION ALL
+SELECT (SELECT coalesce(max(time_id), 0) FROM dim_time) + row_number() OVER (ORDER BY snapshot_date),
+       snapshot_date, '{SNAPSHOT_TIME}', dayname(snapshot_date), month(snapshot_date), year(snapshot_date)
+FROM new
+"""
+
+# Fact rows of each day of 2025 and whether the day still needs loading.
+SKIP_LOADED_DATES_SQL = """
+WITH d AS (SELECT CAST(range AS DATE) AS snapshot_date
+           FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY)),
+e AS (SELECT t.snapshot_date, count(*) AS n FROM fact_rates f JOIN dim_time t USING (time_id)
+      GROUP BY t.snapshot_date)
+SELECT d.snapshot_date, coalesce(e.n, 0) AS existing_rows, coalesce(e.n, 0) < 1 AS to_load
+FROM d LEFT JOIN e USING (snapshot_date)
+"""
+
+# Calendar attributes derived from each date and the stored-name check.
+CALENDAR_ATTRIBUTES_SQL = f"""
+SELECT time_id, snapshot_date, dayname(snapshot_date) AS day_en, {_ES}[isodow(snapshot_date)] AS day_es,
+       isodow(snapshot_date) >= 6 AS is_weekend, month(snapshot_date) AS month, year(snapshot_date) AS year,
+       coalesce(day_name = dayname(snapshot_date) OR day_name = {_ES}[isodow(snapshot_date)], false) AS name_ok
+FROM dim_time
+"""
+
+# The full product of the dimension value lists.
+CONTEXT_GRID_SQL = """
+SELECT h.hero, p.platform, g.game_mode, t.tier, r.region, m.map_name
+FROM (SELECT DISTINCT hero FROM roster) h, (SELECT DISTINCT platform FROM dim_context) p,
+     (SELECT DISTINCT game_mode FROM dim_context) g, (SELECT DISTINCT tier FROM dim_context) t,
+     (SELECT DISTINCT region FROM dim_scenario) r, (SELECT DISTINCT map_name FROM dim_scenario) m
+"""
+
+_KEY = "lower(regexp_replace(strip_accents({c}), '[^A-Za-z0-9]', '', 'g'))"
+
+# Dimension names matched to the roster by accent-free key, then containment.
+FUZZY_HERO_LOOKUP_SQL = f"""
+WITH n AS (SELECT hero_id, hero, {_KEY.format(c='hero')} AS k FROM dim_hero),
+r AS (SELECT hero AS rh, ordinal, {_KEY.format(c='hero')} AS rk FROM roster),
+e AS (SELECT hero_id, arg_min(rh, ordinal) AS rh, min(ordinal) AS o FROM n JOIN r ON k = rk
+      WHERE k <> '' GROUP BY hero_id),
+c AS (SELECT hero_id, arg_min(rh, ordinal) AS rh, min(ordinal) AS o FROM n JOIN r
+        ON k <> '' AND rk <> '' AND (contains(k, rk) OR contains(rk, k))
+      WHERE hero_id NOT IN (SELECT hero_id FROM e) GROUP BY hero_id)
+SELECT n.hero_id, n.hero, coalesce(e.rh, c.rh) AS roster_hero, CAST(coalesce(e.o, c.o) AS INTEGER) AS ordinal,
+       CASE WHEN e.rh IS NOT NULL THEN 'exact' WHEN c.rh IS NOT NULL THEN 'contains' ELSE 'default' END AS method
+FROM n LEFT JOIN e USING (hero_id) LEFT JOIN c USING (hero_id)
+"""
+
+# Every wide row re-rated from baseline plus all matching rules.
+APPLY_ADJUSTMENTS_SQL = f"""
+WITH w AS (
+  SELECT f.hero_id, f.context_id, f.scenario_id, f.time_id, h.hero, c.platform, c.game_mode,
+         s.region, s.map_name, t.snapshot_date
+  FROM fact_rates f JOIN dim_hero h USING (hero_id) JOIN dim_context c USING (context_id)
+  JOIN dim_scenario s USING (scenario_id) JOIN dim_time t USING (time_id)),
+m AS (
+  SELECT w.hero_id, w.context_id, w.scenario_id, w.time_id, w.hero,
+         coalesce(sum(a.win_delta), 0) AS wd, coalesce(sum(a.pick_delta), 0) AS pd, count(a.rule_id) AS n
+  FROM w LEFT JOIN rate_adjustments a
+    ON (a.hero IS NULL OR a.hero = w.hero) AND (a.platform IS NULL OR a.platform = w.platform)
+   AND (a.region IS NULL OR a.region = w.region) AND (a.map_name IS NULL OR a.map_name = w.map_name)
+   AND (a.game_mode IS NULL OR a.game_mode = w.game_mode)
+   AND (a.snapshot_date IS NULL OR a.snapshot_date = w.snapshot_date)
+  GROUP BY w.hero_id, w.context_id, w.scenario_id, w.time_id, w.hero)
+SELECT m.hero_id, m.context_id, m.scenario_id, m.time_id,
+       CAST(round(least(70, greatest(30, coalesce(b.win_rate, 50.0) + wd)), 1) AS DECIMAL(5,2)) AS win_rate,
+       CAST(round(least(40, greatest(0.5, coalesce(b.pick_rate, 5.0) + pd)), 1) AS DECIMAL(5,2)) AS pick_rate,
+       CAST(n AS INTEGER) AS matched_rules
+FROM m LEFT JOIN hero_baselines b USING (hero)
+"""
+
+_GRID_OBS = f"""
+, day AS (SELECT * FROM clean WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_observations)),
+mq AS (SELECT * FROM (VALUES {_MODE_QUEUE_VALUES}) t(game_mode, queue))
+"""
+
+# The latest day's full grid, unobserved cells filled from baselines.
+FILL_FROM_BASELINE_SQL = CLEAN_CTE + _GRID_OBS + f"""
+, g AS (SELECT r.hero, {_SLUG.replace('hero', 'r.hero')} AS slug, c.platform, c.game_mode, c.tier, q.queue,
+               s.map_name, s.region
+        FROM roster r, dim_context c JOIN mq q USING (game_mode), dim_scenario s)
+SELECT g.hero, g.platform, g.game_mode, g.tier, g.map_name, g.region,
+       CASE WHEN d.slug IS NOT NULL THEN d.win_rate
+            ELSE CAST(b.win_rate + CASE WHEN g.platform = 'PC' THEN 1.5 ELSE -1.5 END AS DECIMAL(5,2)) END AS win_rate,
+       CASE WHEN d.slug IS NOT NULL THEN d.pick_rate ELSE b.pick_rate END AS pick_rate,
+       d.slug IS NULL AS is_imputed
+FROM g LEFT JOIN day d ON d.slug = g.slug AND d.platform = g.platform AND d.region = g.region
+                      AND d.tier = g.tier AND d.queue = g.queue
+LEFT JOIN hero_baselines b ON b.hero = g.hero
+WHERE d.slug IS NOT NULL OR b.hero IS NOT NULL
+"""
+
+# Cells loaded for the latest raw snapshot date (nothing when that day is already loaded).
+DAILY_LOAD_SQL = CLEAN_CTE + _GRID_OBS + f"""
+, loaded AS (SELECT 1 FROM fact_rates f JOIN dim_time t USING (time_id)
+             WHERE t.snapshot_date = (SELECT max(snapshot_date) FROM raw_observations))
+SELECT r.hero, c.platform, c.game_mode, c.tier, s.map_name, s.region, d.snapshot_date, d.win_rate, d.pick_rate
+FROM day d JOIN roster r ON {_SLUG.replace('hero', 'r.hero')} = d.slug
+JOIN dim_context c ON c.platform = d.platform AND c.tier = d.tier
+JOIN mq q ON q.game_mode = c.game_mode AND q.queue = d.queue
+JOIN dim_scenario s ON s.region = d.region
+WHERE NOT EXISTS (SELECT * FROM loaded)
+"""
+
+# Context and scenario ids for observed combinations; unseen ones numbered in sorted order.
+RESOLVE_DIMENSION_KEYS_SQL = CLEAN_CTE + """
+, ic AS (SELECT DISTINCT o.platform, m.game_mode, o.tier
+         FROM (SELECT DISTINCT platform, tier FROM clean) o, (SELECT DISTINCT game_mode FROM dim_context) m),
+oc AS (SELECT i.*, d.context_id AS id FROM ic i JOIN dim_context d
+         ON i.platform IS NOT DISTINCT FROM d.platform AND i.game_mode IS NOT DISTINCT FROM d.game_mode
+        AND i.tier IS NOT DISTINCT FROM d.tier),
+nc AS (SELECT * FROM ic i WHERE NOT EXISTS (SELECT 1 FROM dim_context d
+         WHERE i.platform IS NOT DISTINCT FROM d.platform AND i.game_mode IS NOT DISTINCT FROM d.game_mode
+           AND i.tier IS NOT DISTINCT FROM d.tier)),
+isc AS (SELECT DISTINCT m.map_name, o.region
+        FROM (SELECT DISTINCT region FROM clean) o, (SELECT DISTINCT map_name FROM dim_scenario) m),
+os AS (SELECT i.*, d.scenario_id AS id FROM isc i JOIN dim_scenario d
+         ON i.map_name IS NOT DISTINCT FROM d.map_name AND i.region IS NOT DISTINCT FROM d.region),
+ns AS (SELECT * FROM isc i WHERE NOT EXISTS (SELECT 1 FROM dim_scenario d
+         WHERE i.map_name IS NOT DISTINCT FROM d.map_name AND i.region IS NOT DISTINCT FROM d.region))
+SELECT 'context' AS kind, platform AS attr1, game_mode AS attr2, tier AS attr3, id, false AS is_new FROM oc
+UNION ALL
+SELECT 'context', platform, game_mode, tier, (SELECT max(context_id) FROM dim_context)
+       + row_number() OVER (ORDER BY platform NULLS FIRST, game_mode NULLS FIRST, tier NULLS FIRST), true FROM nc
+UNION ALL
+SELECT 'scenario', map_name, region, NULL, id, false FROM os
+UNION ALL
+SELECT 'scenario', map_name, region, NULL, (SELECT max(scenario_id) FROM dim_scenario)
+       + row_number() OVER (ORDER BY map_name NULLS FIRST, region NULLS FIRST), true FROM ns
+"""
