@@ -117,9 +117,10 @@ def date_range(spark, start, end) -> DataFrame:
     from statline.operators.filters import _as_date
 
     s, e = _as_date(start), _as_date(end)
+    if s is None or e is None or s > e:
+        return spark.createDataFrame([], "snapshot_date date")
     frame = spark.range(1).select(F.lit(s).alias("s"), F.lit(e).alias("e"))
-    return frame.where(F.col("s") <= F.col("e")).select(
-        F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("snapshot_date"))
+    return frame.select(F.explode(F.sequence("s", "e", F.expr("INTERVAL 1 DAY"))).alias("snapshot_date"))
 
 
 def rows_per_date(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
