@@ -19,10 +19,20 @@ WHITESPACE_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in _WS_CHARS) + "]"
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
+_OTHER_WS = _WS_CHARS.replace(" ", "")
+
+
 def squash_whitespace(c: Column) -> Column:
-    """Trim and collapse runs of Unicode white space to one space; null stays null."""
-    collapsed = F.regexp_replace(c, WHITESPACE_CLASS + "+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    """Trim and collapse runs of Unicode white space to one space; null stays null.
+
+    Every white-space character is first translated to a plain space (no
+    regular expression); runs are collapsed only when two spaces meet, so the
+    common clean value passes with a character map and a trim.
+    """
+    spaced = F.translate(c, _OTHER_WS, " " * len(_OTHER_WS))
+    collapsed = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")) \
+        .otherwise(spaced)
+    return F.trim(collapsed)
 
 
 def strip_whitespace(c: Column) -> Column:

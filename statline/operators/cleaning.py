@@ -38,10 +38,17 @@ def reject_reason(df: DataFrame) -> Column:
 
 
 def first_per_key(df: DataFrame, key=OBS_KEY, order: str = "seq") -> DataFrame:
-    """The row with the smallest ``order`` per key (nulls equal), all columns kept."""
-    others = [c for c in df.columns if c not in key]
-    g = df.groupBy(*key).agg(F.min_by(F.struct(*others), F.col(order)).alias("r"))
-    return g.select(*key, *[F.col(f"r.{c}").alias(c) for c in others]).select(*df.columns)
+    """The row with the smallest ``order`` per key (nulls equal), all columns kept.
+
+    Rows sharing a key and an ``order`` value must be copies (as re-deliveries
+    are), so each column can be taken with its own ``min_by``. Those buffers
+    are fixed-width, which keeps the plan on a hash aggregate with a map-side
+    partial step instead of sorting every row.
+    """
+    others = [c for c in df.columns if c not in key and c != order]
+    g = df.groupBy(*key).agg(F.min(order).alias(order),
+                             *[F.min_by(c, F.col(order)).alias(c) for c in others])
+    return g.select(*df.columns)
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:

@@ -270,7 +270,7 @@ def upsert_facts(store: Store, new_facts: DataFrame, days: DataFrame) -> None:
     The merged rows are checkpointed to the shared checkpoint folder before
     the partitions they came from are overwritten.
     """
-    batch = C.first_per_key(new_facts.withColumn("_o", F.lit(0)), FACT_KEY, "_o").drop("_o")
+    batch = new_facts.dropDuplicates(FACT_KEY)
     old = store.read("fact_rates").join(F.broadcast(days), "snapshot_date", "left_semi")
     kept = old.join(batch.select(*FACT_KEY), FACT_KEY, "left_anti")
     merged = kept.select(*batch.columns).unionByName(batch).checkpoint(eager=True)
