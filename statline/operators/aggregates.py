@@ -143,6 +143,22 @@ def hero_means(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
             .select("hero", "role", "mean_win", "mean_pick", "rows"))
 
 
+def tier_means(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Mean win and pick per (tier, role) and the spread of hero means within it.
+
+    Compares skill tiers: ``hero_spread`` is the gap between the best and the
+    worst hero mean of the tier and role, a simple balance indicator.
+    """
+    rows = _roles_only(filters.apply(wide)).where(F.col("tier").isNotNull())
+    per_hero = rate_means(rows, ["tier", "role", "hero"])
+    spread = per_hero.groupBy("tier", "role").agg(
+        (F.max("mean_win") - F.min("mean_win")).alias("hero_spread"),
+        F.count(F.lit(1)).alias("heroes"))
+    means = rate_means(rows, ["tier", "role"])
+    return means.join(spread, ["tier", "role"]).select(
+        "tier", "role", "mean_win", "mean_pick", "rows", "heroes", "hero_spread")
+
+
 def hero_quadrants(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Each hero against the mean of hero means on win and pick."""
     means = hero_means(wide, filters)

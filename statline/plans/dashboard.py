@@ -72,6 +72,10 @@ def hero_means(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) ->
     return A.hero_means(wide_rows(spark, root), filters)
 
 
+def tier_means(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
+    return A.tier_means(wide_rows(spark, root), filters)
+
+
 def hero_quadrants(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
     return A.hero_quadrants(wide_rows(spark, root), filters)
 
@@ -292,6 +296,15 @@ SELECT hero, role, {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick, count(*) A
 FROM wide WHERE role IS NOT NULL GROUP BY hero, role
 """
 
+# Mean rates per tier and role, with the spread of hero means.
+TIER_MEANS_SQL = WIDE_CTE + f"""
+, h AS (SELECT tier, role, hero, {_MW} AS m FROM wide WHERE role IS NOT NULL AND tier IS NOT NULL
+        GROUP BY tier, role, hero),
+s AS (SELECT tier, role, (max(m) - min(m)) / 100 AS hero_spread, count(*) AS heroes FROM h GROUP BY tier, role)
+SELECT tier, role, {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick, count(*) AS rows, heroes, hero_spread
+FROM wide JOIN s USING (tier, role) GROUP BY tier, role, heroes, hero_spread
+"""
+
 # Each hero's quadrant against the mean of hero means.
 HERO_QUADRANTS_SQL = WIDE_CTE + f"""
 , m AS (SELECT hero, role, {_MW} / 100 AS mean_win, {_MP} / 100 AS mean_pick

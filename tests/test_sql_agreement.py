@@ -12,7 +12,7 @@ CASES = [
     (reports, "validate_load"),
     *[(dashboard, n) for n in (
         "star_join_rates star_join_combat kpi_summary distinct_values mean_by_dimension "
-        "role_mean_share role_counts mode_role_rollup role_profile hero_means hero_quadrants "
+        "tier_means role_mean_share role_counts mode_role_rollup role_profile hero_means hero_quadrants "
         "hero_map_matrix role_platform_matrix weekend_split_top platform_split_top "
         "region_pick_split_top most_consistent box_stats win_histogram zero_filled_means "
         "best_per_region best_per_map top_per_region_for_role latest_day_leaderboard top_heroes "
