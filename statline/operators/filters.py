@@ -101,13 +101,23 @@ def latest_time_id(fact: DataFrame) -> DataFrame:
     return fact.agg(F.max("time_id").alias("time_id"))
 
 
-def latest_snapshot(wide: DataFrame, fact: DataFrame) -> DataFrame:
+def latest_snapshot(wide: DataFrame, fact: DataFrame, dim_time: DataFrame | None = None) -> DataFrame:
     """Wide rows of the latest loaded snapshot: the largest time id of the whole fact.
 
     The id, not the date, decides; after a backfill it may be an older day.
-    The one-row id frame is broadcast, so the filter runs as a map-side join.
+    With the time dimension given, the id and its date are resolved first
+    (one value each) and applied as literals, so a date-partitioned fact is
+    read from a single partition. Without it, the one-row id frame is
+    broadcast and the filter runs as a map-side join.
     """
-    return wide.join(F.broadcast(latest_time_id(fact)), "time_id", "left_semi")
+    if dim_time is None:
+        return wide.join(F.broadcast(latest_time_id(fact)), "time_id", "left_semi")
+    found = (latest_time_id(fact).join(dim_time.select("time_id", "snapshot_date"), "time_id", "left")
+             .first())
+    if found is None or found["time_id"] is None or found["snapshot_date"] is None:
+        return wide.where(F.lit(False))
+    return wide.where((F.col("time_id") == F.lit(found["time_id"]))
+                      & (F.col("snapshot_date") == F.lit(found["snapshot_date"])))
 
 
 def latest_day(df: DataFrame) -> DataFrame:

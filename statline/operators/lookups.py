@@ -7,8 +7,6 @@ only meets the few matching ids.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +33,18 @@ def list_maps(dim_scenario: DataFrame, region: str | None = None) -> DataFrame:
 
 
 def latest_rates(wide: DataFrame, fact: DataFrame, platform: str | None = None,
-                 region: str | None = None, map_name: str | None = None) -> DataFrame:
+                 region: str | None = None, map_name: str | None = None,
+                 dim_time: DataFrame | None = None) -> DataFrame:
     """Wide rows of the largest time id in the fact, optionally filtered, by win descending."""
-    rows = where_ignore_case(latest_snapshot(wide, fact), platform=platform, region=region,
+    rows = where_ignore_case(latest_snapshot(wide, fact, dim_time), platform=platform, region=region,
                              map_name=map_name)
     return rows.orderBy(F.col("win_rate").desc_nulls_last(), "hero", "platform", "game_mode",
                         "tier", "region", "map_name").select(*SLICE_COLUMNS)
 
 
 def _top_rows(wide: DataFrame, fact: DataFrame, metric: str, limit: int, platform: str,
-              region: str, map_name: str) -> DataFrame:
-    rows = where_ignore_case(latest_snapshot(wide, fact), platform=platform, region=region,
+              region: str, map_name: str, dim_time: DataFrame | None = None) -> DataFrame:
+    rows = where_ignore_case(latest_snapshot(wide, fact, dim_time), platform=platform, region=region,
                              map_name=map_name)
     top = top_k(rows, [F.col(metric).desc_nulls_last(), "hero", "game_mode", "tier"], limit)
     return top.select("rank", "hero", "role", "game_mode", "win_rate", "pick_rate",
@@ -53,26 +52,29 @@ def _top_rows(wide: DataFrame, fact: DataFrame, metric: str, limit: int, platfor
 
 
 def top_win_rate(wide: DataFrame, fact: DataFrame, limit: int = 10, platform: str = "PC",
-                 region: str = "Americas", map_name: str = "Harrowgate") -> DataFrame:
-    return _top_rows(wide, fact, "win_rate", limit, platform, region, map_name)
+                 region: str = "Americas", map_name: str = "Harrowgate",
+                 dim_time: DataFrame | None = None) -> DataFrame:
+    return _top_rows(wide, fact, "win_rate", limit, platform, region, map_name, dim_time)
 
 
 def top_pick_rate(wide: DataFrame, fact: DataFrame, limit: int = 10, platform: str = "PC",
-                  region: str = "Americas", map_name: str = "Harrowgate") -> DataFrame:
-    return _top_rows(wide, fact, "pick_rate", limit, platform, region, map_name)
+                  region: str = "Americas", map_name: str = "Harrowgate",
+                  dim_time: DataFrame | None = None) -> DataFrame:
+    return _top_rows(wide, fact, "pick_rate", limit, platform, region, map_name, dim_time)
 
 
 def hero_by_map(wide: DataFrame, fact: DataFrame, hero: str, platform: str = "PC",
-                region: str = "Americas") -> DataFrame:
+                region: str = "Americas", dim_time: DataFrame | None = None) -> DataFrame:
     """One hero's latest rows across maps, win descending with nulls first."""
-    rows = where_ignore_case(latest_snapshot(wide, fact), hero=hero, platform=platform, region=region)
+    rows = where_ignore_case(latest_snapshot(wide, fact, dim_time), hero=hero, platform=platform,
+                             region=region)
     return (rows.orderBy(F.col("win_rate").desc_nulls_first(), "map_name", "game_mode", "tier")
             .select("map_name", "game_mode", "tier", "win_rate", "pick_rate"))
 
 
 def hero_by_region(wide: DataFrame, fact: DataFrame, hero: str, platform: str = "PC",
-                   map_name: str = "Harrowgate") -> DataFrame:
-    rows = where_ignore_case(latest_snapshot(wide, fact), hero=hero, platform=platform,
+                   map_name: str = "Harrowgate", dim_time: DataFrame | None = None) -> DataFrame:
+    rows = where_ignore_case(latest_snapshot(wide, fact, dim_time), hero=hero, platform=platform,
                              map_name=map_name)
     return (rows.orderBy("region", "game_mode", "tier")
             .select("region", "game_mode", "tier", "win_rate", "pick_rate", "snapshot_date",
@@ -107,6 +109,3 @@ def compare_dates(wide: DataFrame, hero: str, date1: DateLike, date2: DateLike,
     return (rows.orderBy("snapshot_date", "snapshot_time", "game_mode", "tier")
             .select("snapshot_date", "snapshot_time", "game_mode", "tier", "win_rate", "pick_rate"))
 
-
-def days_before(d: dt.date, n: int) -> dt.date:
-    return d - dt.timedelta(days=n)

@@ -23,7 +23,8 @@ def latest_slice(spark: SparkSession, root: str) -> dict:
     """
     from pyspark.sql import functions as F
 
-    rows = L.latest_snapshot(wide_rows(spark, root), Tables(spark, root).fact_rates)
+    t = Tables(spark, root)
+    rows = L.latest_snapshot(wide_rows(spark, root), t.fact_rates, t.dim_time)
     best = (rows.groupBy("platform", "region", "map_name").count()
             .orderBy(F.col("count").desc(), "platform", "region", "map_name").limit(1).collect())
     if not best:
@@ -53,32 +54,37 @@ def list_maps(spark: SparkSession, root: str, region: str | None = None) -> Data
 
 def latest_rates(spark: SparkSession, root: str, platform: str | None = None,
                  region: str | None = None, map_name: str | None = None) -> DataFrame:
-    return L.latest_rates(wide_rows(spark, root), Tables(spark, root).fact_rates,
-                          platform, region, map_name)
+    t = Tables(spark, root)
+    return L.latest_rates(wide_rows(spark, root), t.fact_rates, platform, region, map_name,
+                          t.dim_time)
 
 
 def top_win_rate(spark: SparkSession, root: str, limit: int = 10, platform: str | None = None,
                  region: str | None = None, map_name: str | None = None) -> DataFrame:
     p = _fill(spark, root, platform=platform, region=region, map_name=map_name)
-    return L.top_win_rate(wide_rows(spark, root), Tables(spark, root).fact_rates, limit, **p)
+    t = Tables(spark, root)
+    return L.top_win_rate(wide_rows(spark, root), t.fact_rates, limit, dim_time=t.dim_time, **p)
 
 
 def top_pick_rate(spark: SparkSession, root: str, limit: int = 10, platform: str | None = None,
                   region: str | None = None, map_name: str | None = None) -> DataFrame:
     p = _fill(spark, root, platform=platform, region=region, map_name=map_name)
-    return L.top_pick_rate(wide_rows(spark, root), Tables(spark, root).fact_rates, limit, **p)
+    t = Tables(spark, root)
+    return L.top_pick_rate(wide_rows(spark, root), t.fact_rates, limit, dim_time=t.dim_time, **p)
 
 
 def hero_by_map(spark: SparkSession, root: str, hero: str = DEFAULT_HERO,
                 platform: str | None = None, region: str | None = None) -> DataFrame:
     p = _fill(spark, root, platform=platform, region=region)
-    return L.hero_by_map(wide_rows(spark, root), Tables(spark, root).fact_rates, hero, **p)
+    t = Tables(spark, root)
+    return L.hero_by_map(wide_rows(spark, root), t.fact_rates, hero, dim_time=t.dim_time, **p)
 
 
 def hero_by_region(spark: SparkSession, root: str, hero: str = DEFAULT_HERO,
                    platform: str | None = None, map_name: str | None = None) -> DataFrame:
     p = _fill(spark, root, platform=platform, map_name=map_name)
-    return L.hero_by_region(wide_rows(spark, root), Tables(spark, root).fact_rates, hero, **p)
+    t = Tables(spark, root)
+    return L.hero_by_region(wide_rows(spark, root), t.fact_rates, hero, dim_time=t.dim_time, **p)
 
 
 def hero_history(spark: SparkSession, root: str, hero: str = DEFAULT_HERO) -> DataFrame:
@@ -102,7 +108,8 @@ def compare_dates(spark: SparkSession, root: str, hero: str = DEFAULT_HERO,
 
 def export_latest_rates_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the latest snapshot as JSON lines (nulls kept) and return the records."""
-    rows = L.latest_rates(wide_rows(spark, root), Tables(spark, root).fact_rates)
+    t = Tables(spark, root)
+    rows = L.latest_rates(wide_rows(spark, root), t.fact_rates, dim_time=t.dim_time)
     records = to_json_records(rows, ["hero", "platform", "game_mode", "tier", "region", "map_name"])
     path = (out or scratch_root(spark, "export")) + "/latest_rates.json"
     export_json_lines(records, path)
