@@ -247,7 +247,8 @@ def box_stats(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
 
     ``percentile`` is exact; it keeps a count per distinct value, and rates
     have at most 10,001 distinct values, so its state is bounded. The
-    per-role fences are broadcast back for the whisker pass.
+    per-role fences (one row per role) are joined back for the whisker pass;
+    Spark broadcasts them when their measured size allows.
     """
     rows = (_roles_only(filters.apply(wide)).where(F.col("win_rate").isNotNull())
             .withColumn("w", F.col("win_rate").cast("double")))
@@ -259,11 +260,11 @@ def box_stats(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
                          F.col("q")[2].alias("q3"), "mean", "stddev")
     fences = stats.select("role", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
-    whiskers = (rows.join(F.broadcast(fences), "role")
+    whiskers = (rows.join(fences, "role")
                 .groupBy("role").agg(
                     F.min(F.when(F.col("w") >= F.col("lo"), F.col("w"))).alias("lower_whisker"),
                     F.max(F.when(F.col("w") <= F.col("hi"), F.col("w"))).alias("upper_whisker")))
-    outliers = (rows.join(F.broadcast(whiskers), "role")
+    outliers = (rows.join(whiskers, "role")
                 .groupBy("role").agg(F.count_if((F.col("w") < F.col("lower_whisker"))
                                                 | (F.col("w") > F.col("upper_whisker")))
                                      .cast("long").alias("outliers")))

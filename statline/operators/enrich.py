@@ -75,7 +75,7 @@ def context_grid(dim_context: DataFrame, dim_scenario: DataFrame, roster: DataFr
              dim_scenario.select("map_name").distinct(), roster.select("hero").distinct()]
     grid = lists[-1]
     for part in lists[:-1]:
-        grid = grid.crossJoin(F.broadcast(part))
+        grid = grid.crossJoin(part)
     return grid.select("hero", "platform", "game_mode", "tier", "region", "map_name")
 
 
@@ -90,8 +90,8 @@ def fill_from_baseline(obs_day: DataFrame, roster: DataFrame, baselines: DataFra
     """
     ctx = dim_context.join(F.broadcast(mode_queue), "game_mode")
     grid = (roster.select("hero", slugify(F.col("hero")).alias("slug"))
-            .crossJoin(F.broadcast(ctx.select("context_id", "platform", "game_mode", "tier", "queue")))
-            .crossJoin(F.broadcast(dim_scenario.select("scenario_id", "map_name", "region"))))
+            .crossJoin(ctx.select("context_id", "platform", "game_mode", "tier", "queue"))
+            .crossJoin(dim_scenario.select("scenario_id", "map_name", "region")))
     obs = obs_day.select("slug", "platform", "region", "tier", "queue", F.lit(True).alias("_hit"),
                          F.col("win_rate").alias("obs_win"), F.col("pick_rate").alias("obs_pick"))
     base = baselines.select("hero", F.col("win_rate").alias("b_win"), F.col("pick_rate").alias("b_pick"))
@@ -179,7 +179,7 @@ def fuzzy_hero_lookup(dim_hero: DataFrame, roster: DataFrame) -> DataFrame:
     exact = (names.where(F.col("k") != "").join(entries, F.col("k") == F.col("rk"))
              .groupBy("hero_id").agg(F.min_by(F.struct("roster_hero", "ordinal"), "ordinal").alias("m")))
     misses = names.where(F.col("k") != "").join(exact, "hero_id", "left_anti")
-    contains = (misses.join(F.broadcast(entries), F.col("k").contains(F.col("rk"))
+    contains = (misses.join(entries, F.col("k").contains(F.col("rk"))
                             | F.col("rk").contains(F.col("k")))
                 .groupBy("hero_id").agg(F.min_by(F.struct("roster_hero", "ordinal"), "ordinal")
                                         .alias("c")))

@@ -145,10 +145,10 @@ def resolve_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     obs = C.clean_observations(t.raw_observations)
     modes = t.dim_context.select("game_mode").distinct()
-    contexts = (obs.select("platform", "tier").distinct().crossJoin(F.broadcast(modes))
+    contexts = (obs.select("platform", "tier").distinct().crossJoin(modes)
                 .select("platform", "game_mode", "tier"))
     maps = t.dim_scenario.select("map_name").distinct()
-    scenarios = obs.select("region").distinct().crossJoin(F.broadcast(maps)).select("map_name", "region")
+    scenarios = obs.select("region").distinct().crossJoin(maps).select("map_name", "region")
     ctx_map, _ = D.get_or_create(t.dim_context, contexts, ["platform", "game_mode", "tier"],
                                  "context_id")
     scen_map, _ = D.get_or_create(t.dim_scenario, scenarios, ["map_name", "region"], "scenario_id")
@@ -245,10 +245,9 @@ def second_loader_backfill(spark: SparkSession, root: str, warehouse: str | None
     dim_time = store.replace(D.load_time_dimension(dim_time, days, DAY_NAMES_ES), "dim_time")
     # Dates (the range) x contexts x scenarios x heroes: every factor is a
     # dimension or the requested range, so the grid is sized by them.
-    grid = (days.crossJoin(F.broadcast(store.read("dim_context").select(
-                "context_id", "platform", "game_mode", "tier")))
-            .crossJoin(F.broadcast(store.read("dim_scenario").select("scenario_id", "map_name", "region")))
-            .crossJoin(F.broadcast(roster.select("hero"))))
+    grid = (days.crossJoin(store.read("dim_context").select("context_id", "platform", "game_mode", "tier"))
+            .crossJoin(store.read("dim_scenario").select("scenario_id", "map_name", "region"))
+            .crossJoin(roster.select("hero")))
     rules = store.read("rate_adjustments")
     rated = EN.rated_cells(grid, store.read("hero_baselines"), rules, EN.rule_patterns(rules))
     new_facts = (rated.join(dim_hero.select("hero", "hero_id"), "hero")
