@@ -31,9 +31,14 @@ def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def _by_date(df: DataFrame) -> DataFrame:
-    """One writer task per date, rows sorted by hero within it when the column exists."""
+    """Range-partition on (date, hero) and sort within tasks.
+
+    Range boundaries come from a sample, so a very large day is split over
+    several writer tasks (several files in its folder) instead of landing
+    whole in one; files stay sorted by hero for row-group skipping.
+    """
     sort = [c for c in (FACT_PARTITION, "hero_id", "hero", "slug") if c in df.columns]
-    return df.repartition(FACT_PARTITION).sortWithinPartitions(*sort)
+    return df.repartitionByRange(*sort).sortWithinPartitions(*sort)
 
 
 def append_facts(df: DataFrame, root: str, name: str = "fact_rates") -> None:
