@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statline.sources.sinks import overwrite_fact_partitions
 from statline.sources.tables import SCHEMAS, FACT_PARTITION, read_table, table_path
