@@ -10,13 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.numeric import mean_parts, rounded_difference, rounded_mean
-from statline.operators.filters import DateLike, as_of_day, latest_day
+from statline.operators.filters import DateLike, as_of_day
 from statline.operators.ranking import rate_means, top_k_per_group, with_rounded
 
 
+def latest_date(wide: DataFrame):
+    """The largest snapshot_date among the rows (one value, or None when empty)."""
+    return wide.agg(F.max("snapshot_date")).first()[0]
+
+
 def rows_of_day(wide: DataFrame, as_of: DateLike = None) -> DataFrame:
-    """Wide rows dated ``as_of``; without a date, the latest day present."""
-    return latest_day(wide) if as_of is None else as_of_day(wide, as_of)
+    """Wide rows dated ``as_of``; without a date, the latest day present.
+
+    The latest day is resolved first and applied as a literal, so on a
+    date-partitioned fact the report reads one partition.
+    """
+    if as_of is None:
+        as_of = latest_date(wide)
+        if as_of is None:
+            return wide.where(F.lit(False))
+    return as_of_day(wide, as_of)
 
 
 def daily_summary(wide: DataFrame, as_of: DateLike = None, top: int = 10) -> DataFrame:
