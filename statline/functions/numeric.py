@@ -82,3 +82,9 @@ def rescale_clamp(value: Column, offset: float, span: float, lo: float = 0.0,
 
 def clamp(value: Column, lo: float, hi: float) -> Column:
     return F.least(F.lit(hi), F.greatest(F.lit(lo), value))
+
+
+def coerce_rate(value: Column) -> Column:
+    """A rate as a double where missing, unparseable or NaN values count as 0."""
+    as_double = value.try_cast("double")
+    return F.coalesce(F.nanvl(as_double, F.lit(0.0)), F.lit(0.0))

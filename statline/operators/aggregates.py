@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.functions.calendar import period_label
-from statline.functions.numeric import (mean_parts, ratio_mean, rescale_clamp,
+from statline.functions.numeric import (coerce_rate, mean_parts, ratio_mean, rescale_clamp,
                                         rounded_mean)
 from statline.functions.text import count_label, percent_label, upper_label
 from statline.operators.filters import NO_FILTERS, Filters, latest_day
@@ -340,13 +340,23 @@ def radar_scores(wide: DataFrame, hero1: str, hero2: str, filters: Filters = NO_
 
 
 def zero_filled_means(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Per hero: means with missing rates as zero, and means skipping them."""
-    g = rate_means(filters.apply(wide), ["hero"])
+    """Per hero: means with missing rates as zero, and means skipping them.
+
+    Zero-filled rates are summed as exact hundredths like the skipping means,
+    so the two columns differ only by the missing values.
+    """
+    rows = filters.apply(wide)
+    win0 = F.round(coerce_rate(F.col("win_rate")) * 100).cast("long")
+    pick0 = F.round(coerce_rate(F.col("pick_rate")) * 100).cast("long")
+    g = rows.groupBy("hero").agg(
+        *mean_parts("win_rate", "win"), *mean_parts("pick_rate", "pick"),
+        F.sum(win0).alias("w0"), F.sum(pick0).alias("p0"), F.count(F.lit(1)).alias("rows"))
     return g.select(
         "hero", "rows",
-        (F.coalesce(F.col("win_s"), F.lit(0)) / F.col("rows") / 100.0).alias("mean_win_zero"),
-        (F.coalesce(F.col("pick_s"), F.lit(0)) / F.col("rows") / 100.0).alias("mean_pick_zero"),
-        F.col("mean_win").alias("mean_win_skip"), F.col("mean_pick").alias("mean_pick_skip"))
+        (F.col("w0") / F.col("rows") / 100.0).alias("mean_win_zero"),
+        (F.col("p0") / F.col("rows") / 100.0).alias("mean_pick_zero"),
+        ratio_mean("win_s", "win_n").alias("mean_win_skip"),
+        ratio_mean("pick_s", "pick_n").alias("mean_pick_skip"))
 
 
 # ---- rankings over groups ------------------------------------------------------------------

@@ -21,6 +21,21 @@ def daily_trend_top(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 5)
     return g.select("hero", "snapshot_date", "mean_win")
 
 
+def day_over_day_change(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Per hero and day with a value: mean win, and its change since the hero's previous day.
+
+    Daily means are aggregated first; the window then runs per hero over at
+    most one row per calendar day.
+    """
+    daily = rate_means(filters.apply(wide).where(F.col("hero").isNotNull()),
+                       ["hero", "snapshot_date"]).where(F.col("win_n") > 0)
+    w = Window.partitionBy("hero").orderBy("snapshot_date")
+    prev_day = F.lag("snapshot_date").over(w)
+    prev = F.lag("mean_win").over(w)
+    return daily.select("hero", "snapshot_date", "mean_win", prev_day.alias("previous_date"),
+                        (F.col("mean_win") - prev).alias("change"))
+
+
 def linear_forecast(trend: DataFrame, horizon: int = 7, min_points: int = 3) -> DataFrame:
     """Least-squares line per hero series (x = position), projected ``horizon`` days.
 

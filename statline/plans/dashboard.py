@@ -171,6 +171,10 @@ def daily_trend_top(spark: SparkSession, root: str, filters: Filters = NO_FILTER
     return TR.daily_trend_top(wide_rows(spark, root), filters, n)
 
 
+def day_over_day_change(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
+    return TR.day_over_day_change(wide_rows(spark, root), filters)
+
+
 def linear_forecast(spark: SparkSession, root: str, filters: Filters = NO_FILTERS,
                     n: int = 5, horizon: int = 7) -> DataFrame:
     return TR.linear_forecast(TR.daily_trend_top(wide_rows(spark, root), filters, n), horizon)
@@ -485,6 +489,16 @@ SELECT hero, CAST(h AS INTEGER) AS h, CAST(last + CAST(h AS INTEGER) AS DATE) AS
 FROM f CROSS JOIN range(1, 8) AS r(h)
 """
 
+# Daily mean win per hero and its change since the hero's previous day with a value.
+DAY_OVER_DAY_CHANGE_SQL = WIDE_CTE + f"""
+, d AS (SELECT hero, snapshot_date, {_MW} / 100 AS mean_win FROM wide WHERE hero IS NOT NULL
+        GROUP BY hero, snapshot_date HAVING count(win_h) > 0)
+SELECT hero, snapshot_date, mean_win,
+       lag(snapshot_date) OVER (PARTITION BY hero ORDER BY snapshot_date) AS previous_date,
+       mean_win - lag(mean_win) OVER (PARTITION BY hero ORDER BY snapshot_date) AS change
+FROM d
+"""
+
 # Change in mean win between the later and earlier halves of the dates.
 HALF_PERIOD_CHANGE_SQL = WIDE_CTE + f"""
 , d AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) - 1 AS i, count(*) OVER () AS n

@@ -16,7 +16,7 @@ CASES = [
         "hero_map_matrix role_platform_matrix weekend_split_top platform_split_top "
         "region_pick_split_top most_consistent box_stats win_histogram zero_filled_means "
         "best_per_region best_per_map top_per_region_for_role latest_day_leaderboard top_heroes "
-        "top_maps detail_ranking hero_table preview_page daily_trend_top linear_forecast "
+        "top_maps detail_ranking hero_table preview_page daily_trend_top linear_forecast day_over_day_change "
         "half_period_change risers_and_fallers filter_observations").split()],
     (dashboard, "union_sources"),
     *[(api, n) for n in (
