@@ -255,9 +255,10 @@ def second_loader_backfill(spark: SparkSession, root: str, warehouse: str | None
                  .select("hero_id", "context_id", "scenario_id", "time_id", "win_rate", "pick_rate",
                          "snapshot_date"))
     upsert_facts(store, new_facts, days)
-    loaded = (_wide(store).join(F.broadcast(days), "snapshot_date", "left_semi"))
-    store.replace(loaded.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows")), "backfill_runs")
-    return loaded.select("snapshot_date", *[c for c in LOADED_COLUMNS if c != "snapshot_date"])
+    store.replace(new_facts.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows")),
+                  "backfill_runs")
+    # One row per rated cell; stored rows of those days outside the grid are kept but not listed.
+    return rated.select("snapshot_date", *[c for c in LOADED_COLUMNS if c != "snapshot_date"])
 
 
 FACT_KEY = ["hero_id", "context_id", "scenario_id", "time_id"]
@@ -464,3 +465,25 @@ UNION ALL
 SELECT 'scenario', map_name, region, NULL, (SELECT max(scenario_id) FROM dim_scenario)
        + row_number() OVER (ORDER BY map_name NULLS FIRST, region NULLS FIRST), true FROM ns
 """
+
+# Rated cells of the default backfill range (2025-12-02 to 2025-12-04) for days under 1000 rows.
+SECOND_LOADER_BACKFILL_SQL = """
+WITH d AS (SELECT CAST(range AS DATE) AS snapshot_date
+           FROM range(DATE '2025-12-02', DATE '2025-12-05', INTERVAL 1 DAY)),
+e AS (SELECT t.snapshot_date, count(*) AS n FROM fact_rates f JOIN dim_time t USING (time_id) GROUP BY 1),
+days AS (SELECT d.snapshot_date FROM d LEFT JOIN e USING (snapshot_date) WHERE coalesce(e.n, 0) < 1000),
+g AS (SELECT days.snapshot_date, c.platform, c.game_mode, c.tier, s.map_name, s.region, r.hero
+      FROM days, dim_context c, dim_scenario s, roster r),
+m AS (SELECT g.snapshot_date, g.platform, g.game_mode, g.tier, g.map_name, g.region, g.hero,
+             coalesce(sum(a.win_delta), 0) AS wd, coalesce(sum(a.pick_delta), 0) AS pd
+      FROM g LEFT JOIN rate_adjustments a
+        ON (a.hero IS NULL OR a.hero = g.hero) AND (a.platform IS NULL OR a.platform = g.platform)
+       AND (a.region IS NULL OR a.region = g.region) AND (a.map_name IS NULL OR a.map_name = g.map_name)
+       AND (a.game_mode IS NULL OR a.game_mode = g.game_mode)
+       AND (a.snapshot_date IS NULL OR a.snapshot_date = g.snapshot_date)
+      GROUP BY g.snapshot_date, g.platform, g.game_mode, g.tier, g.map_name, g.region, g.hero)
+SELECT m.snapshot_date, m.hero, m.platform, m.game_mode, m.tier, m.map_name, m.region,
+       CAST(round(least(70, greatest(30, coalesce(b.win_rate, 50.0) + wd)), 1) AS DECIMAL(5,2)) AS win_rate,
+       CAST(round(least(40, greatest(0.5, coalesce(b.pick_rate, 5.0) + pd)), 1) AS DECIMAL(5,2)) AS pick_rate
+FROM m LEFT JOIN hero_baselines b USING (hero)
+"""

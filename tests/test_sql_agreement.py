@@ -27,7 +27,7 @@ CASES = [
         "hero_slug_resolution").split()],
     *[(loads, n) for n in (
         "fill_null_role load_time_dimension skip_loaded_dates calendar_attributes context_grid "
-        "fuzzy_hero_lookup apply_adjustments fill_from_baseline daily_load "
+        "fuzzy_hero_lookup apply_adjustments fill_from_baseline daily_load second_loader_backfill "
         "resolve_dimension_keys").split()],
 ]
 
