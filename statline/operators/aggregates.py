@@ -148,15 +148,20 @@ def tier_means(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
 
     Compares skill tiers: ``hero_spread`` is the gap between the best and the
     worst hero mean of the tier and role, a simple balance indicator.
+
+    One pass aggregates (tier, role, hero) cells; the tier and role figures
+    are rolled up from their exact parts, so the wide rows are read once.
     """
     rows = _roles_only(filters.apply(wide)).where(F.col("tier").isNotNull())
     per_hero = rate_means(rows, ["tier", "role", "hero"])
-    spread = per_hero.groupBy("tier", "role").agg(
-        (F.max("mean_win") - F.min("mean_win")).alias("hero_spread"),
-        F.count(F.lit(1)).alias("heroes"))
-    means = rate_means(rows, ["tier", "role"])
-    return means.join(spread, ["tier", "role"]).select(
-        "tier", "role", "mean_win", "mean_pick", "rows", "heroes", "hero_spread")
+    g = per_hero.groupBy("tier", "role").agg(
+        F.sum("win_s").alias("win_s"), F.sum("win_n").alias("win_n"),
+        F.sum("pick_s").alias("pick_s"), F.sum("pick_n").alias("pick_n"),
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("heroes"),
+        (F.max("mean_win") - F.min("mean_win")).alias("hero_spread"))
+    return g.select("tier", "role", ratio_mean("win_s", "win_n").alias("mean_win"),
+                    ratio_mean("pick_s", "pick_n").alias("mean_pick"), "rows", "heroes",
+                    "hero_spread")
 
 
 def hero_quadrants(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:

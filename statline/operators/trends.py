@@ -21,6 +21,23 @@ def daily_trend_top(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 5)
     return g.select("hero", "snapshot_date", "mean_win")
 
 
+def tier_trend(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 5) -> DataFrame:
+    """Daily mean win per skill tier for the top n heroes, against their all-tier mean.
+
+    ``vs_all_tiers`` is the tier's daily mean minus the hero's mean over all
+    tiers that day, so a hero whose strength moves between tiers shows a
+    drifting gap. Cells are aggregated to (hero, tier, day) before the window,
+    which then spans only the tiers of one hero and day.
+    """
+    rows = filters.apply(wide).where(F.col("tier").isNotNull())
+    picked = _only_top(rows, top_heroes_by(rows, n))
+    g = rate_means(picked, ["hero", "tier", "snapshot_date"]).where(F.col("win_n") > 0)
+    day = Window.partitionBy("hero", "snapshot_date")
+    all_tiers = ratio_mean(F.sum("win_s").over(day), F.sum("win_n").over(day))
+    return g.select("hero", "tier", "snapshot_date", "mean_win",
+                    (F.col("mean_win") - all_tiers).alias("vs_all_tiers"))
+
+
 def day_over_day_change(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Per hero and day with a value: mean win, and its change since the hero's previous day.
 

@@ -171,6 +171,11 @@ def daily_trend_top(spark: SparkSession, root: str, filters: Filters = NO_FILTER
     return TR.daily_trend_top(wide_rows(spark, root), filters, n)
 
 
+def tier_trend(spark: SparkSession, root: str, filters: Filters = NO_FILTERS,
+               n: int = 5) -> DataFrame:
+    return TR.tier_trend(wide_rows(spark, root), filters, n)
+
+
 def day_over_day_change(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
     return TR.day_over_day_change(wide_rows(spark, root), filters)
 
@@ -489,6 +494,17 @@ SELECT hero, CAST(h AS INTEGER) AS h, CAST(last + CAST(h AS INTEGER) AS DATE) AS
 FROM f CROSS JOIN range(1, 8) AS r(h)
 """
 
+# Daily mean win per tier of the top 5 heroes, and its gap to the hero's all-tier mean that day.
+TIER_TREND_SQL = WIDE_CTE + f"""
+, d AS (SELECT hero, tier, snapshot_date, sum(win_h) AS s, count(win_h) AS n FROM wide
+        WHERE tier IS NOT NULL AND hero IN ({_top_heroes_sql(5, where="tier IS NOT NULL")})
+        GROUP BY hero, tier, snapshot_date HAVING count(win_h) > 0)
+SELECT hero, tier, snapshot_date, s * 1.0 / n / 100 AS mean_win,
+       s * 1.0 / n / 100 - sum(s) OVER (PARTITION BY hero, snapshot_date) * 1.0
+         / sum(n) OVER (PARTITION BY hero, snapshot_date) / 100 AS vs_all_tiers
+FROM d
+"""
+
 # Daily mean win per hero and its change since the hero's previous day with a value.
 DAY_OVER_DAY_CHANGE_SQL = WIDE_CTE + f"""
 , d AS (SELECT hero, snapshot_date, {_MW} / 100 AS mean_win FROM wide WHERE hero IS NOT NULL

@@ -17,6 +17,7 @@ CASES = [
         "region_pick_split_top most_consistent box_stats win_histogram zero_filled_means "
         "best_per_region best_per_map top_per_region_for_role latest_day_leaderboard top_heroes "
         "top_maps detail_ranking hero_table preview_page daily_trend_top linear_forecast day_over_day_change "
+        "tier_trend "
         "half_period_change risers_and_fallers filter_observations").split()],
     (dashboard, "union_sources"),
     *[(api, n) for n in (
