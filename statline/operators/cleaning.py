@@ -29,6 +29,18 @@ def _bad_number(c: Column) -> Column:
     return F.isnan(c) | (c < 0) | (c > 100) | (c == float("inf")) | (c == float("-inf"))
 
 
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Rows with a non-empty slug and both rates present (empty platform or region pass)."""
+    return df.where(F.col("slug").isNotNull() & (F.col("slug") != "")
+                    & F.col("win_rate").isNotNull() & F.col("pick_rate").isNotNull())
+
+
+def keep_in_range(df: DataFrame) -> DataFrame:
+    """Rows whose two rates are numbers in [0, 100]; NaN, infinity and null fail."""
+    win, pick = F.col("win_rate"), F.col("pick_rate")
+    return df.where(win.isNotNull() & pick.isNotNull() & ~_bad_number(win) & ~_bad_number(pick))
+
+
 def reject_reason(df: DataFrame) -> Column:
     """First failed rule: missing_slug, missing_rate, out_of_range; null when valid."""
     win, pick = F.col("win_rate"), F.col("pick_rate")

@@ -155,7 +155,8 @@ def page_observation_reconciliation(spark: SparkSession, root: str) -> DataFrame
 # ---- DuckDB statements of the same results, over views named like the tables ----
 
 
-def _squash(c: str) -> str:
+def squash_sql(c: str) -> str:
+    """DuckDB text that trims and squashes white space like ``squash_whitespace``."""
     return f"regexp_replace(regexp_replace({c}, '{_WS}+', ' ', 'g'), '^ | $', '', 'g')"
 
 
@@ -165,7 +166,7 @@ _SLUG = "replace(replace(replace(lower(hero), ' ', '-'), ':', ''), '.', '')"
 CLEAN_CTE = f"""
 WITH n AS (
   SELECT seq, batch_id, landed_at, snapshot_date, queue, tier, win_rate, pick_rate,
-         {_squash('slug')} AS slug, {_squash('platform')} AS platform, {_squash('region')} AS region
+         {squash_sql('slug')} AS slug, {squash_sql('platform')} AS platform, {squash_sql('region')} AS region
   FROM raw_observations),
 r AS (
   SELECT *, CASE WHEN slug IS NULL OR slug = '' THEN 'missing_slug'

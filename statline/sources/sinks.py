@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statline.sources.tables import FACT_PARTITION, SCHEMAS, table_path
 
@@ -55,7 +56,8 @@ def overwrite_fact_partitions(df: DataFrame, root: str, name: str = "fact_rates"
 
 def read_facts(spark, root: str, name: str = "fact_rates") -> DataFrame:
     """A date-partitioned fact written by this library."""
-    schema = SCHEMAS[name].add(FACT_PARTITION, "date")
+    # A new schema: ``StructType.add`` would change the shared declared schema in place.
+    schema = T.StructType(SCHEMAS[name].fields + [T.StructField(FACT_PARTITION, T.DateType())])
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 

@@ -32,3 +32,18 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
 
     with pytest.raises(ValueError):
         read_jdbc(spark, "jdbc:none", "t", partition_column="id")
+
+
+def test_reading_stored_facts_leaves_declared_schema_alone(spark, tmp_path, data_dir):
+    from statline.sources.sinks import append_facts, read_facts
+    from statline.sources.tables import SCHEMAS, read_table
+
+    before = SCHEMAS["fact_rates"].fieldNames()
+    facts = read_table(spark, f"{data_dir}/sf0.001", "fact_rates")
+    dated = facts.join(read_table(spark, f"{data_dir}/sf0.001", "dim_time")
+                       .select("time_id", "snapshot_date"), "time_id")
+    append_facts(dated, str(tmp_path))
+    stored = read_facts(spark, str(tmp_path))
+    assert stored.count() == dated.count()
+    assert SCHEMAS["fact_rates"].fieldNames() == before
+    assert "snapshot_date" not in read_table(spark, f"{data_dir}/sf0.001", "fact_rates").columns
