@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statline.functions.calendar import business_date
 from statline.functions.text import squash_whitespace
+from statline.operators.ranking import rate_means, top_k_per_group
 
 OBS_KEY = ["snapshot_date", "slug", "platform", "region", "queue", "tier"]
 RAW_COLUMNS = ["seq", "batch_id", "landed_at", "snapshot_date", "slug", "platform", "region",
@@ -120,3 +122,33 @@ def run_record(raw: DataFrame, kept: DataFrame) -> DataFrame:
     rk = kept.agg(F.count(F.lit(1)).alias("kept"))
     return (rin.join(rk, how="inner")
             .select("rows_in", "kept", (F.col("rows_in") - F.col("kept")).alias("dropped")))
+
+
+def day_leaders(kept: DataFrame, prefix: str) -> DataFrame:
+    """Per snapshot date: the slug with the highest exact mean win (ties to the smaller slug).
+
+    Means are aggregated per (date, slug) first, so the ranking window spans
+    the slugs of one day, not its rows.
+    """
+    g = rate_means(kept, ["snapshot_date", "slug"])
+    top = top_k_per_group(g, ["snapshot_date"], [F.col("mean_win").desc_nulls_last(), "slug"], 1)
+    return top.select("snapshot_date", F.col("slug").alias(f"{prefix}_leader"),
+                      F.col("mean_win").alias(f"{prefix}_mean"))
+
+
+def late_leader_change(raw: DataFrame, zone: str) -> DataFrame:
+    """Per snapshot date: the leader from rows landed by the end of that business day, the
+    leader from all rows, and whether late rows changed it.
+
+    Both sides are cleaned the same way (first valid delivery per key), so a
+    late re-delivery can only matter where no on-time row held its key.
+    """
+    landed = business_date(F.col("landed_at"), zone)
+    on_time = raw.where(landed <= F.col("snapshot_date"))
+    late = raw.groupBy("snapshot_date").agg(
+        F.count_if(landed > F.col("snapshot_date")).cast("long").alias("late_rows"))
+    j = (late.join(day_leaders(clean_observations(on_time), "on_time"), "snapshot_date", "left")
+         .join(day_leaders(clean_observations(raw), "final"), "snapshot_date", "left"))
+    return j.select("snapshot_date", "late_rows", "on_time_leader", "on_time_mean", "final_leader",
+                    "final_mean",
+                    (~F.col("on_time_leader").eqNullSafe(F.col("final_leader"))).alias("changed"))

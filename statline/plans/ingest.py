@@ -100,6 +100,15 @@ def late_arrivals(spark: SparkSession, root: str, zone: str = BUSINESS_ZONE) ->
         F.max(delay).cast("int").alias("max_delay_days")))
 
 
+def late_leader_change(spark: SparkSession, root: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Per snapshot date: whether rows landing after the business day changed the day's leader.
+
+    A report sent at the end of the day shows the on-time leader; a changed
+    day needs a corrected report.
+    """
+    return C.late_leader_change(Tables(spark, root).raw_observations, zone)
+
+
 def unmatched_slugs(spark: SparkSession, root: str) -> DataFrame:
     return EN.unmatched_slugs(cleaned(spark, root), Tables(spark, root).roster)
 
@@ -213,6 +222,39 @@ SELECT snapshot_date, count(*) AS rows, count(CASE WHEN landed > snapshot_date T
 FROM l GROUP BY snapshot_date
 """
 
+# Day leaders by exact mean win from on-time rows and from all rows, each cleaned alike.
+LATE_LEADER_CHANGE_SQL = f"""
+WITH n AS (
+  SELECT seq, snapshot_date, queue, tier, win_rate, pick_rate,
+         {squash_sql('slug')} AS slug, {squash_sql('platform')} AS platform, {squash_sql('region')} AS region,
+         CAST(timezone('{BUSINESS_ZONE}', landed_at) AS DATE) <= snapshot_date AS on_time
+  FROM raw_observations),
+v AS (
+  SELECT * FROM n
+  WHERE slug IS NOT NULL AND slug <> '' AND win_rate IS NOT NULL AND pick_rate IS NOT NULL
+    AND NOT (isnan(win_rate) OR isnan(pick_rate) OR isinf(win_rate) OR isinf(pick_rate)
+             OR win_rate < 0 OR win_rate > 100 OR pick_rate < 0 OR pick_rate > 100)),
+b AS (SELECT 'final' AS variant, * FROM v UNION ALL SELECT 'on_time' AS variant, * FROM v WHERE on_time),
+k AS (
+  SELECT variant, snapshot_date, slug,
+         CAST(CAST(round(win_rate, 2) AS DECIMAL(5,2)) * 100 AS BIGINT) AS w
+  FROM b
+  QUALIFY row_number() OVER (PARTITION BY variant, snapshot_date, slug, platform, region, queue, tier
+                             ORDER BY seq) = 1),
+m AS (SELECT variant, snapshot_date, slug, sum(w) * 1.0 / count(w) / 100 AS mean_win
+      FROM k GROUP BY variant, snapshot_date, slug),
+l AS (SELECT * FROM m
+      QUALIFY row_number() OVER (PARTITION BY variant, snapshot_date ORDER BY mean_win DESC, slug) = 1),
+d AS (SELECT snapshot_date,
+             count(CASE WHEN CAST(timezone('{BUSINESS_ZONE}', landed_at) AS DATE) > snapshot_date THEN 1 END)
+               AS late_rows
+      FROM raw_observations GROUP BY snapshot_date)
+SELECT d.snapshot_date, d.late_rows, o.slug AS on_time_leader, o.mean_win AS on_time_mean,
+       f.slug AS final_leader, f.mean_win AS final_mean, o.slug IS DISTINCT FROM f.slug AS changed
+FROM d LEFT JOIN l o ON o.variant = 'on_time' AND o.snapshot_date = d.snapshot_date
+LEFT JOIN l f ON f.variant = 'final' AND f.snapshot_date = d.snapshot_date
+"""
+
 # Cleaned slugs that match no roster slug.
 UNMATCHED_SLUGS_SQL = CLEAN_CTE + f"""
 SELECT slug, count(*) AS rows, min(snapshot_date) AS first_date, max(snapshot_date) AS last_date

@@ -24,7 +24,7 @@ CASES = [
         "list_heroes list_snapshots list_maps latest_rates top_win_rate top_pick_rate hero_by_map "
         "hero_by_region hero_history hero_series compare_dates combat_by_hero combat_kpis").split()],
     *[(ingest, n) for n in (
-        "clean_observations cleaning_audit dedup_keep_first late_arrivals unmatched_slugs "
+        "clean_observations cleaning_audit dedup_keep_first late_arrivals late_leader_change unmatched_slugs "
         "hero_slug_resolution").split()],
     *[(loads, n) for n in (
         "fill_null_role load_time_dimension skip_loaded_dates calendar_attributes context_grid "
