@@ -34,7 +34,12 @@ def new_keys(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> D
 
 def number_new(existing: DataFrame, fresh: DataFrame, id_col: str,
                order: Sequence[Column | str]) -> DataFrame:
-    """Give ``fresh`` rows ids above the existing maximum, in the given order."""
+    """Give ``fresh`` rows ids above the existing maximum, in the given order.
+
+    Consecutive ids need one global order. ``fresh`` holds only the keys new
+    to a dimension (heroes, contexts, scenarios, calendar days), so the single
+    ordered window runs over at most a dimension's worth of rows, never facts.
+    """
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_top"))
     order_cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     w = Window.orderBy(*order_cols)
