@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step makes at most as many edges as there were, and the number of steps grows with the logarithm
     of the largest component. No step holds a component in one task.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
