@@ -71,9 +71,10 @@ class Matcher:
             read = np.sort(self.random.choice(shortest, SAMPLED, replace=False))
             before, after = self._values(originals, walk, read), self._values(changed, walk, read)
             missed *= before != after
-            keys = self._values([self.items[i][1] for i in members], walk, read)
-            order = np.argsort(keys, kind="stable")
-            walks.append((walk, read, keys[order], np.array(members)[order]))
+            own = [self.items[i][1] for i in members]
+            keys = [self._values(own, walk, read[:k + 1]) for k in range(SAMPLED)]
+            order = np.argsort(keys[-1], kind="stable")
+            walks.append((walk, read, [np.sort(k) for k in keys], np.array(members)[order]))
         return shortest - allowed, walks
 
     def _edit(self, item: np.ndarray, edits: int) -> np.ndarray:
@@ -87,7 +88,7 @@ class Matcher:
     def _values(self, sequences: list[np.ndarray], walk: np.ndarray, read: np.ndarray) -> np.ndarray:
         ends = np.cumsum([0, *[len(s) + len(walk) for s in sequences]])
         padded = np.concatenate([x for s in sequences for x in (s, np.zeros(len(walk), np.uint64))])
-        return embedded(padded, ends[:-1], walk, read)
+        return embedded(padded, ends[:-1], walk, read)[1]
 
     def find(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """For each text that holds an item: the text's place, the item and the edits between them."""
@@ -106,14 +107,16 @@ class Matcher:
             inside = starts + size <= found.bounds[text + 1]
             starts, text = starts[inside], text[inside]
             padded = np.concatenate([found.hashes, np.zeros(2 * size + allowed + 1, np.uint64)])
+            checked: set[tuple[int, int]] = set()
             for walk, read, keys, members in walks:
-                values = embedded(padded, starts, walk, read)
-                low, high = np.searchsorted(keys, values), np.searchsorted(keys, values, "right")
-                for hit in np.flatnonzero(high > low):
-                    for item in members[low[hit]:high[hit]]:
+                hits, values = embedded(padded, starts, walk, read, keys)
+                low, high = np.searchsorted(keys[-1], values), np.searchsorted(keys[-1], values, "right")
+                for hit, a, b in zip(hits, low, high):
+                    for item in members[a:b]:
                         pair = int(text[hit]), int(item)
-                        if best.get(pair) == 0:
+                        if best.get(pair) == 0 or (hit, item) in checked:
                             continue
+                        checked.add((hit, item))
                         own = self.items[item][1]
                         begin, end = found.bounds[pair[0]], found.bounds[pair[0] + 1]
                         part = found.hashes[max(begin, starts[hit] - allowed):min(end, starts[hit] + len(own) + 2 * allowed)]
@@ -123,15 +126,24 @@ class Matcher:
         return [(text, self.items[item][0], distance) for (text, item), distance in sorted(best.items())]
 
 
-def embedded(sequence: np.ndarray, starts: np.ndarray, walk: np.ndarray, read: np.ndarray) -> np.ndarray:
-    """Walk from every start at once and hash the words met at the places to read."""
-    at, out = starts.copy(), np.zeros(len(starts), np.uint64)
+def embedded(sequence: np.ndarray, starts: np.ndarray, walk: np.ndarray, read: np.ndarray, wanted: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Walk from every start at once and hash the words met at the places to read.
+
+    Returns the starts' numbers and hashes. With ``wanted``, the sorted hashes after each place, a start is
+    given up as soon as its hash isn't among them.
+    """
+    left, at, out = np.arange(len(starts)), starts.copy(), np.zeros(len(starts), np.uint64)
+    places = {int(step): k for k, step in enumerate(read)}
     for step in range(read[-1] + 1):
         word = sequence[at]
-        if step in read:
+        at += ((word * walk[step]) >> np.uint64(63)).view(np.int64)
+        if step in places:
             out = (out ^ word) * np.uint64(0x9E3779B97F4A7C15)
-        at += ((word * walk[step]) >> np.uint64(63)).astype(np.int64)
-    return out
+            if wanted is not None:
+                keys = wanted[places[step]]
+                keep = keys[np.minimum(np.searchsorted(keys, out), len(keys) - 1)] == out
+                left, at, out = left[keep], at[keep], out[keep]
+    return left, out
 
 
 def _matchers(items: DataFrame, item_column: str, text_column: str, edits: float, recall: float, seed: int) -> Iterator[Matcher]:

@@ -244,10 +244,11 @@ def train(texts: DataFrame, known: Vocabulary, share: float = SHARE) -> Model:
     return model
 
 
-def score_documents(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", share: float = SHARE) -> DataFrame:
     """How likely each whole document is, in logarithms to base 10.
 
-    The counts and the model come from the documents for which ``held_out`` is false. Returns ``doc_id``,
+    The counts and the model come from the documents for which ``held_out`` is false; the weights change
+    after a ``share`` of their windows. Returns ``doc_id``,
     ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those that were learned from),
     ``train_tokens``, ``base_score`` (by the words' counts alone) and ``score`` (by the model). A null text is
     an empty one, whose only token is its end. Each row of the input gives one row.
@@ -256,7 +257,7 @@ def score_documents(documents: DataFrame, held_out: Column, id_column: str = "do
     learned = rows.where("not held_out")
     counts = count_words(learned)
     known = vocabulary(counts)
-    model = train(learned, known)
+    model = train(learned, known, share)
     model.moments = {}
     every = np.log10(known.tokens + 0.5 * (known.types + 1))
 

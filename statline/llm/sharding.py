@@ -27,13 +27,13 @@ def _propagate(linked: DataFrame, room: DataFrame, rounds: int) -> DataFrame:
     for _ in range(rounds):
         votes = linked.groupBy("link", "shard").agg(F.count("*").alias("votes"))
         aim = votes.groupBy("link").agg(F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard"))).alias("aim"), F.sum("votes").alias("members"))
-        # A link with many documents moves in pieces, others as one.
-        piece = F.pmod(F.when(F.col("members") > PARTS, F.xxhash64("place")).otherwise(F.xxhash64("link")), F.lit(PARTS))
+        # A link with many documents moves in pieces, and leaves others half of the room.
+        piece = F.when(F.col("members") > PARTS, PARTS + F.pmod(F.xxhash64("place"), F.lit(PARTS))).otherwise(F.pmod(F.xxhash64("link"), F.lit(PARTS)))
         asked = linked.join(aim, "link").withColumn("piece", piece)
         moves = asked.where("aim <> shard")
         into = moves.groupBy("aim", "piece").agg(F.count("*").alias("n"))
         total = F.sum("n").over(Window.partitionBy("aim").orderBy("piece"))
-        accepted = saved(into.withColumn("total", total).join(room, into["aim"] == room["shard"]).where("total <= free").select("aim", "piece", F.lit(True).alias("moves"), "n"))
+        accepted = saved(into.withColumn("total", total).join(room, into["aim"] == room["shard"]).where(F.col("total") <= F.col("free") / F.when(F.col("piece") < PARTS, 1).otherwise(2)).select("aim", "piece", F.lit(True).alias("moves"), "n"))
         count = accepted.agg(F.sum("n")).first()[0]
         if not count:
             break
