@@ -27,8 +27,8 @@ def period_label(d: Column) -> Column:
 
 
 def business_date(ts: Column, zone: str) -> Column:
-    """The calendar date of a UTC instant in the business time zone."""
-    return F.to_date(F.from_utc_timestamp(ts, zone))
+    """The calendar date of an instant in the business time zone, whatever the session's zone is."""
+    return F.to_date(F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz")))
 
 
 def calendar_columns(d: Column, names: list[str] = DAY_NAMES_EN) -> dict[str, Column]:

@@ -111,7 +111,7 @@ def role_mean_share(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame
     per_role = with_rounded(rate_means(_roles_only(filters.apply(wide)), ["role"]), 2, ["win"])
     total = per_role.agg(F.sum("mean_win").alias("total"))
     return (attach_scalar(per_role, total)
-            .select("role", "mean_win", (F.col("mean_win") / F.col("total")).alias("share")))
+            .select("role", "mean_win", F.try_divide("mean_win", "total").alias("share")))
 
 
 def role_counts(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
@@ -165,13 +165,17 @@ def tier_means(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
 
 
 def hero_quadrants(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
-    """Each hero against the mean of hero means on win and pick."""
+    """Each hero against the mean of hero means on win and pick.
+
+    A mean equal to its threshold is not above it; both are compared to nine
+    decimals, since sums of doubles differ in the last digits.
+    """
     means = hero_means(wide, filters)
     thresholds = means.agg(F.avg("mean_win").alias("win_threshold"),
                            F.avg("mean_pick").alias("pick_threshold"))
     j = attach_scalar(means, thresholds)
-    hi_win = F.coalesce(F.col("mean_win") > F.col("win_threshold"), F.lit(False))
-    hi_pick = F.coalesce(F.col("mean_pick") > F.col("pick_threshold"), F.lit(False))
+    hi_win = F.coalesce(F.round("mean_win", 9) > F.round("win_threshold", 9), F.lit(False))
+    hi_pick = F.coalesce(F.round("mean_pick", 9) > F.round("pick_threshold", 9), F.lit(False))
     quadrant = (F.when(hi_win & hi_pick, "overpowered").when(hi_win, "niche_strong")
                 .when(hi_pick, "popular_weak").otherwise("underpowered"))
     return j.select("hero", "role", "mean_win", "mean_pick", "win_threshold", "pick_threshold",
@@ -263,8 +267,10 @@ def box_stats(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
         F.avg("w").alias("mean"), F.stddev_pop("w").alias("stddev"))
     stats = stats.select("role", "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3"), "mean", "stddev")
-    fences = stats.select("role", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
+    # A fence has at most five decimals; rounding leaves a rate that lies on it inside.
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    fences = stats.select("role", F.round(F.col("q1") - reach, 6).alias("lo"),
+                          F.round(F.col("q3") + reach, 6).alias("hi"))
     whiskers = (rows.join(fences, "role")
                 .groupBy("role").agg(
                     F.min(F.when(F.col("w") >= F.col("lo"), F.col("w"))).alias("lower_whisker"),

@@ -108,7 +108,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     total = raw.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("total").alias("reason"), "rows")
     counts = parts.unionByName(total)
     return (counts.join(F.broadcast(total.select(F.col("rows").alias("all"))), how="inner")
-            .select("reason", "rows", (F.col("rows") / F.col("all")).alias("share")))
+            .select("reason", "rows", F.try_divide("rows", "all").alias("share")))
 
 
 def dedup_keep_first(raw: DataFrame) -> DataFrame:

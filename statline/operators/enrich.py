@@ -85,9 +85,10 @@ def fill_from_baseline(obs_day: DataFrame, roster: DataFrame, baselines: DataFra
 
     A filled cell gets the hero's baseline win plus ``offset`` on
     ``plus_platform`` and minus it elsewhere, the baseline pick, and
-    ``is_imputed``; heroes without a baseline keep only observed cells.
+    ``is_imputed``; heroes without a baseline keep only observed cells. No
+    observation matches a game mode without a queue, so its cells are filled.
     """
-    ctx = dim_context.join(F.broadcast(mode_queue), "game_mode")
+    ctx = dim_context.join(F.broadcast(mode_queue), "game_mode", "left")
     grid = (roster.select("hero", slugify(F.col("hero")).alias("slug"))
             .crossJoin(ctx.select("context_id", "platform", "game_mode", "tier", "queue"))
             .crossJoin(dim_scenario.select("scenario_id", "map_name", "region")))

@@ -45,6 +45,8 @@ class Filters:
     platform: Value = None
     region: Value = None
     map_name: Value = None
+    tier: Value = None
+    game_mode: Value = None
     start: DateLike = None
     end: DateLike = None
 

@@ -16,7 +16,7 @@ DEFAULT_HERO = "Vantor"
 
 
 def latest_slice(spark: SparkSession, root: str) -> dict:
-    """Platform, region and map of the latest snapshot's largest slice.
+    """Platform, region and map of the latest snapshot's first slice in name order.
 
     Used when a slice query is called without them; the lookup returns one
     aggregated row to the driver.
@@ -25,8 +25,9 @@ def latest_slice(spark: SparkSession, root: str) -> dict:
 
     t = Tables(spark, root)
     rows = L.latest_snapshot(wide_rows(spark, root), t.fact_rates, t.dim_time)
-    best = (rows.groupBy("platform", "region", "map_name").count()
-            .orderBy(F.col("count").desc(), "platform", "region", "map_name").limit(1).collect())
+    names = ["platform", "region", "map_name"]
+    best = (rows.select(*names).distinct()
+            .orderBy(*[F.col(c).asc_nulls_last() for c in names]).limit(1).collect())
     if not best:
         return {"platform": "PC", "region": "Americas", "map_name": ""}
     return {k: best[0][k] for k in ("platform", "region", "map_name")}
@@ -130,7 +131,7 @@ _LATEST = "(SELECT max(time_id) FROM fact_rates)"
 _SLICE = f"""
 , l AS (SELECT * FROM wide WHERE time_id = {_LATEST}),
 s AS (SELECT platform, region, map_name FROM l GROUP BY platform, region, map_name
-      ORDER BY count(*) DESC, platform, region, map_name LIMIT 1)
+      ORDER BY platform, region, map_name LIMIT 1)
 """
 
 # The hero dimension.
@@ -159,20 +160,20 @@ QUALIFY rank <= 10
 """
 
 
-# Top 10 latest rows by win for the latest snapshot's largest slice.
+# Top 10 latest rows by win for the latest snapshot's first slice.
 TOP_WIN_RATE_SQL = _top_rows_sql("win_rate")
 
-# Top 10 latest rows by pick for the latest snapshot's largest slice.
+# Top 10 latest rows by pick for the latest snapshot's first slice.
 TOP_PICK_RATE_SQL = _top_rows_sql("pick_rate")
 
-# The default hero's latest rows across maps, for the largest slice's platform and region.
+# The default hero's latest rows across maps, for the first slice's platform and region.
 HERO_BY_MAP_SQL = WIDE_CTE + _SLICE + f"""
 SELECT l.map_name, game_mode, tier, win_rate, pick_rate
 FROM l JOIN s ON lower(l.platform) = lower(s.platform) AND lower(l.region) = lower(s.region)
 WHERE lower(hero) = lower('{DEFAULT_HERO}')
 """
 
-# The default hero's latest rows across regions, for the largest slice's platform and map.
+# The default hero's latest rows across regions, for the first slice's platform and map.
 HERO_BY_REGION_SQL = WIDE_CTE + _SLICE + f"""
 SELECT l.region, game_mode, tier, win_rate, pick_rate, snapshot_date, snapshot_time
 FROM l JOIN s ON lower(l.platform) = lower(s.platform) AND lower(l.map_name) = lower(s.map_name)
@@ -185,7 +186,7 @@ SELECT snapshot_date, snapshot_time, day_name, platform, game_mode, tier, region
        win_rate, pick_rate FROM wide WHERE lower(hero) = lower('{DEFAULT_HERO}')
 """
 
-# The default hero's rows over time for the latest snapshot's largest slice.
+# The default hero's rows over time for the latest snapshot's first slice.
 HERO_SERIES_SQL = WIDE_CTE + _SLICE + f"""
 SELECT w.snapshot_date, w.snapshot_time, w.day_name, w.game_mode, w.tier, w.win_rate, w.pick_rate
 FROM wide w JOIN s ON lower(w.platform) = lower(s.platform) AND lower(w.region) = lower(s.region)

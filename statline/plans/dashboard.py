@@ -36,6 +36,16 @@ def filter_observations(spark: SparkSession, root: str, filters: Filters = NO_FI
         "game_mode", "tier", "region", "map_name", "snapshot_date", "win_rate", "pick_rate")
 
 
+def competitive_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Competitive matches on PC since June 2025."""
+    return filter_observations(spark, root, Filters(platform="PC", game_mode="Competitive", start="2025-06-01"))
+
+
+def top_tier_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Tanks and supports in the two highest tiers."""
+    return filter_observations(spark, root, Filters(role=["tank", "support"], tier=["Master", "Grandmaster"]))
+
+
 def kpi_summary(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
     return A.kpi_summary(wide_rows(spark, root), filters)
 
@@ -543,3 +553,13 @@ FILTER_OBSERVATIONS_SQL = WIDE_CTE + """
 SELECT hero_id, context_id, scenario_id, time_id, hero, role, platform, game_mode, tier, region,
        map_name, snapshot_date, win_rate, pick_rate FROM wide
 """
+
+# Rows of one platform and mode from a day on.
+COMPETITIVE_ROWS_SQL = FILTER_OBSERVATIONS_SQL + """
+WHERE platform = 'PC' AND game_mode = 'Competitive' AND snapshot_date >= DATE '2025-06-01'
+"""
+
+# Rows of two roles in two tiers.
+TOP_TIER_ROWS_SQL = FILTER_OBSERVATIONS_SQL + """
+WHERE role IN ('tank', 'support') AND tier IN ('Master', 'Grandmaster')
+"""

@@ -59,7 +59,10 @@ def _wide(store: Store) -> DataFrame:
 def day_is_loaded(store: Store, day: dt.date) -> bool:
     """Whether any fact row's time id maps to ``day`` (a one-row probe)."""
     ids = store.read("dim_time").where(F.col("snapshot_date") == F.lit(day)).select("time_id")
-    hit = store.read("fact_rates").join(F.broadcast(ids), "time_id", "left_semi").limit(1)
+    facts = store.read("fact_rates")
+    if "snapshot_date" in facts.columns:
+        facts = facts.where(F.col("snapshot_date") == F.lit(day))
+    hit = facts.join(F.broadcast(ids), "time_id", "left_semi").limit(1)
     return len(hit.collect()) > 0
 
 
@@ -87,7 +90,8 @@ def load_day(spark: SparkSession, store: Store, observations: DataFrame, day: dt
     step("dimensions")
     cells = EN.observation_cells(obs, roster, store.read("dim_context"), store.read("dim_scenario"),
                                  EN.mode_queue_table(spark, mode_queue))
-    ids = dim_time.where(F.col("snapshot_date") == F.lit(day)).select("time_id", "snapshot_date")
+    ids = (dim_time.where((F.col("snapshot_date") == F.lit(day)) & (F.col("snapshot_time") == SNAPSHOT_TIME))
+           .select("time_id", "snapshot_date"))
     facts = (cells.join(dim_hero.select("hero", "hero_id"), "hero")
              .join(F.broadcast(ids), "snapshot_date")
              .select("hero_id", "context_id", "scenario_id", "time_id", "win_rate", "pick_rate",
@@ -251,7 +255,8 @@ def second_loader_backfill(spark: SparkSession, root: str, warehouse: str | None
     rules = store.read("rate_adjustments")
     rated = EN.rated_cells(grid, store.read("hero_baselines"), rules, EN.rule_patterns(rules))
     new_facts = (rated.join(dim_hero.select("hero", "hero_id"), "hero")
-                 .join(dim_time.select("time_id", "snapshot_date"), "snapshot_date")
+                 .join(dim_time.where(F.col("snapshot_time") == SNAPSHOT_TIME)
+                       .select("time_id", "snapshot_date"), "snapshot_date")
                  .select("hero_id", "context_id", "scenario_id", "time_id", "win_rate", "pick_rate",
                          "snapshot_date"))
     upsert_facts(store, new_facts, days)
@@ -415,7 +420,7 @@ mq AS (SELECT * FROM (VALUES {_MODE_QUEUE_VALUES}) t(game_mode, queue))
 FILL_FROM_BASELINE_SQL = CLEAN_CTE + _GRID_OBS + f"""
 , g AS (SELECT r.hero, {_SLUG.replace('hero', 'r.hero')} AS slug, c.platform, c.game_mode, c.tier, q.queue,
                s.map_name, s.region
-        FROM roster r, dim_context c JOIN mq q USING (game_mode), dim_scenario s)
+        FROM roster r, dim_context c LEFT JOIN mq q USING (game_mode), dim_scenario s)
 SELECT g.hero, g.platform, g.game_mode, g.tier, g.map_name, g.region,
        CASE WHEN d.slug IS NOT NULL THEN d.win_rate
             ELSE CAST(b.win_rate + CASE WHEN g.platform = 'PC' THEN 1.5 ELSE -1.5 END AS DECIMAL(5,2)) END AS win_rate,

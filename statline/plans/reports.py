@@ -31,8 +31,8 @@ def role_ranking(spark: SparkSession, root: str, as_of: DateLike = None) -> Data
 
 
 def validate_load(spark: SparkSession, root: str, as_of: DateLike = None,
-                  fail: bool = False) -> DataFrame:
-    """The gate's two checks; with ``fail`` set the job raises when one fails."""
+                  fail: bool = True) -> DataFrame:
+    """The gate's two checks; the job raises when one fails, unless ``fail`` is off."""
     checks = R.validate_load(wide_rows(spark, root), as_of)
     if fail:
         R.raise_on_failure(checks)

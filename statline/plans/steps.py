@@ -94,7 +94,7 @@ def upsert_facts(spark: SparkSession, root: str, warehouse: str | None = None) -
 # ---------------------------------------------------------------------------
 
 def filter_ignore_case(spark: SparkSession, root: str) -> DataFrame:
-    """Wide rows of the latest snapshot's largest slice, matched ignoring case.
+    """Wide rows of the latest snapshot's first slice in name order, matched ignoring case.
 
     The slice's platform is given upper-cased and its region lower-cased,
     so only case-insensitive equality finds the rows.
@@ -292,11 +292,11 @@ SELECT DISTINCT a.hero_id, a.context_id, a.scenario_id, a.time_id, a.win_rate, a
 FROM ({APPLY_ADJUSTMENTS_SQL}) a JOIN dim_time t ON a.time_id = t.time_id
 """
 
-# Wide rows of the latest snapshot's largest slice, compared ignoring case.
+# Wide rows of the latest snapshot's first slice in name order, compared ignoring case.
 FILTER_IGNORE_CASE_SQL = WIDE_CTE + f"""
 , latest AS (SELECT * FROM wide WHERE time_id = (SELECT max(time_id) FROM fact_rates)),
 s AS (SELECT platform, region, map_name FROM latest GROUP BY platform, region, map_name
-      ORDER BY count(*) DESC, platform, region, map_name LIMIT 1)
+      ORDER BY platform, region, map_name LIMIT 1)
 SELECT {_WIDE_SELECT} FROM wide
 WHERE lower(platform) = (SELECT lower(platform) FROM s) AND lower(region) = (SELECT lower(region) FROM s)
   AND lower(map_name) = (SELECT lower(map_name) FROM s)
