@@ -67,11 +67,6 @@ def rounded_difference(s1: Column, n1: Column, s2: Column, n2: Column, digits: i
     return F.when((n1 > 0) & (n2 > 0), round_ratio_half_up(num, den, digits))
 
 
-def round_half_up(value: Column, digits: int) -> Column:
-    """Half-up rounding of a double, on its shortest decimal representation."""
-    return F.round(value, digits)
-
-
 def rescale_clamp(value: Column, offset: float, span: float, lo: float = 0.0,
                   hi: float = 100.0) -> Column:
     """``(value - offset) / span * 100`` clamped to [lo, hi]; NaN and null stay null."""
@@ -80,10 +75,6 @@ def rescale_clamp(value: Column, offset: float, span: float, lo: float = 0.0,
     return F.least(F.lit(hi), F.greatest(F.lit(lo), scaled))
 
 
-def clamp(value: Column, lo: float, hi: float) -> Column:
-    return F.least(F.lit(hi), F.greatest(F.lit(lo), value))
-
-
 def coerce_rate(value: Column) -> Column:
     """A rate as a double where missing, unparseable or NaN values count as 0."""
     as_double = value.try_cast("double")

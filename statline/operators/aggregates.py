@@ -8,7 +8,7 @@ number of heroes, maps, roles or days, never by the number of fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statline.functions.calendar import period_label
@@ -16,8 +16,9 @@ from statline.functions.numeric import (coerce_rate, mean_parts, ratio_mean, res
                                         rounded_mean)
 from statline.functions.text import count_label, percent_label, upper_label
 from statline.operators.filters import NO_FILTERS, Filters, latest_day
-from statline.operators.ranking import (attach_scalar, rank_all, rate_means, top_k,
+from statline.operators.ranking import (attach_scalar, rank_all, rate_means, roll_up, top_k,
                                         top_k_per_group, with_rounded)
+from statline.session import stored
 
 
 def _by_mean(metric: str = "win") -> list:
@@ -40,13 +41,10 @@ def _best_hero(per_hero: DataFrame, alias: str) -> DataFrame:
 def kpi_summary(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Row count, distinct heroes and days, mean rates, top hero overall and on the last day.
 
-    One scan pre-aggregates to (hero, day) cells; every figure is derived
-    from that small frame, whose shuffle Spark reuses across the branches.
+    One scan pre-aggregates to (hero, day) cells, which are kept; every figure
+    is derived from that small frame.
     """
-    rows = filters.apply(wide)
-    cells = rows.groupBy("hero", "snapshot_date").agg(
-        *mean_parts("win_rate", "win"), *mean_parts("pick_rate", "pick"),
-        F.count(F.lit(1)).alias("rows"))
+    cells = stored(rate_means(filters.apply(wide), ["hero", "snapshot_date"]))
     per_hero = (cells.groupBy("hero").agg(F.sum("win_s").alias("s"), F.sum("win_n").alias("n"))
                 .withColumn("mean_win", ratio_mean("s", "n")))
     last = cells.agg(F.max("snapshot_date").alias("snapshot_date"))
@@ -170,7 +168,12 @@ def hero_quadrants(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     A mean equal to its threshold is not above it; both are compared to nine
     decimals, since sums of doubles differ in the last digits.
     """
-    means = hero_means(wide, filters)
+    return place_in_quadrants(hero_means(wide, filters))
+
+
+def place_in_quadrants(means: DataFrame) -> DataFrame:
+    """``hero_quadrants`` from the means by hero and role."""
+    means = stored(means)
     thresholds = means.agg(F.avg("mean_win").alias("win_threshold"),
                            F.avg("mean_pick").alias("pick_threshold"))
     j = attach_scalar(means, thresholds)
@@ -184,9 +187,20 @@ def hero_quadrants(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
 
 def top_heroes_by(rows: DataFrame, n: int, metric: str = "win") -> DataFrame:
     """The n heroes with the highest mean of a rate (ties by hero); at most n rows."""
-    per_hero = rate_means(rows.where(F.col("hero").isNotNull()), ["hero"])
-    order = _by_mean(metric)
-    return top_k(per_hero, order, n, rank=None).select("hero")
+    return _top_of(rate_means(rows.where(F.col("hero").isNotNull()), ["hero"]), n, metric)
+
+
+def _top_of(per_hero: DataFrame, n: int, metric: str = "win") -> DataFrame:
+    return top_k(per_hero, _by_mean(metric), n, rank=None).select("hero")
+
+
+def top_hero_cells(rows: DataFrame, n: int, by: str, metric: str = "win") -> DataFrame:
+    """Means by hero and one more column, for the n heroes with the highest mean of a rate.
+
+    The rows are read once: heroes are ranked by what their cells sum up to.
+    """
+    cells = stored(rate_means(rows.where(F.col("hero").isNotNull()), ["hero", by]))
+    return _only_top(cells, _top_of(roll_up(cells, ["hero"]), n, metric))
 
 
 def _only_top(rows: DataFrame, top: DataFrame) -> DataFrame:
@@ -200,10 +214,9 @@ def hero_map_matrix(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 15)
     The matrix is the product of at most n heroes and the distinct maps (a
     dimension's worth), so both sides are bounded; empty cells are null.
     """
-    rows = filters.apply(wide)
-    top = top_heroes_by(rows, n)
-    maps = rows.select("map_name").where(F.col("map_name").isNotNull()).distinct()
-    cells = rate_means(_only_top(rows, top), ["hero", "map_name"])
+    cells = stored(rate_means(filters.apply(wide), ["hero", "map_name"]))
+    top = _top_of(roll_up(cells.where(F.col("hero").isNotNull()), ["hero"]), n)
+    maps = cells.select("map_name").where(F.col("map_name").isNotNull()).distinct()
     grid = F.broadcast(top).crossJoin(maps)
     return (grid.join(cells, ["hero", "map_name"], "left")
             .select("hero", "map_name", rounded_mean("win_s", "win_n", 1).alias("mean_win")))
@@ -222,23 +235,22 @@ def role_platform_matrix(wide: DataFrame, filters: Filters = NO_FILTERS, role: s
 
 def weekend_split_top(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 10) -> DataFrame:
     """For the top n heroes: mean win on weekends and on weekdays."""
-    rows = filters.apply(wide)
-    picked = _only_top(rows, top_heroes_by(rows, n)).withColumn("period", period_label(F.col("snapshot_date")))
-    return rate_means(picked, ["hero", "period"]).select("hero", "period", "mean_win")
+    rows = filters.apply(wide).withColumn("period", period_label(F.col("snapshot_date")))
+    return top_hero_cells(rows, n, "period").select("hero", "period", "mean_win")
 
 
 def platform_split_top(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 8) -> DataFrame:
     """For the top n heroes: mean win per platform (platform and map filters ignored)."""
     rows = filters.without("platform", "map_name").apply(wide)
-    picked = _only_top(rows, top_heroes_by(rows, n)).where(F.col("platform").isNotNull())
-    return rate_means(picked, ["hero", "platform"]).select("hero", "platform", "mean_win")
+    cells = top_hero_cells(rows, n, "platform").where(F.col("platform").isNotNull())
+    return cells.select("hero", "platform", "mean_win")
 
 
 def region_pick_split_top(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 8) -> DataFrame:
     """For the top n heroes by pick: mean pick per region (region and map filters ignored)."""
     rows = filters.without("region", "map_name").apply(wide)
-    picked = _only_top(rows, top_heroes_by(rows, n, "pick")).where(F.col("region").isNotNull())
-    return rate_means(picked, ["hero", "region"]).select("hero", "region", "mean_pick")
+    cells = top_hero_cells(rows, n, "region", "pick").where(F.col("region").isNotNull())
+    return cells.select("hero", "region", "mean_pick")
 
 
 def most_consistent(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 10) -> DataFrame:
@@ -254,31 +266,33 @@ def most_consistent(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 10)
 def box_stats(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Per role: exact quartiles, whiskers at 1.5 IQR, outlier count, mean and spread.
 
-    ``percentile`` is exact; it keeps a count per distinct value, and rates
-    have at most 10,001 distinct values, so its state is bounded. The
-    per-role fences (one row per role) are joined back for the whisker pass;
-    Spark broadcasts them when their measured size allows.
+    Rows are first counted by role and rate. Rates have at most 10,001 distinct
+    values, so everything else works on a small frame and the rows are read once.
     """
     rows = (_roles_only(filters.apply(wide)).where(F.col("win_rate").isNotNull())
             .withColumn("w", F.col("win_rate").cast("double")))
-    stats = rows.groupBy("role").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile("w", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.avg("w").alias("mean"), F.stddev_pop("w").alias("stddev"))
-    stats = stats.select("role", "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                         F.col("q")[2].alias("q3"), "mean", "stddev")
+    counts = stored(rows.groupBy("role", "w").agg(F.count(F.lit(1)).alias("n")))
+    mean = F.sum(F.col("w") * F.col("n")) / F.sum("n")
+    stats = counts.groupBy("role").agg(
+        F.sum("n").alias("rows"),
+        F.percentile("w", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"),
+        mean.alias("mean"))
+    spread = (counts.join(stats.select("role", "mean"), "role").groupBy("role")
+              .agg(F.sqrt(F.sum(F.col("n") * F.pow(F.col("w") - F.col("mean"), 2)) / F.sum("n")).alias("stddev")))
+    stats = stats.join(spread, "role").select(
+        "role", "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+        "mean", "stddev")
     # A fence has at most five decimals; rounding leaves a rate that lies on it inside.
     reach = 1.5 * (F.col("q3") - F.col("q1"))
     fences = stats.select("role", F.round(F.col("q1") - reach, 6).alias("lo"),
                           F.round(F.col("q3") + reach, 6).alias("hi"))
-    whiskers = (rows.join(fences, "role")
+    whiskers = (counts.join(fences, "role")
                 .groupBy("role").agg(
                     F.min(F.when(F.col("w") >= F.col("lo"), F.col("w"))).alias("lower_whisker"),
                     F.max(F.when(F.col("w") <= F.col("hi"), F.col("w"))).alias("upper_whisker")))
-    outliers = (rows.join(whiskers, "role")
-                .groupBy("role").agg(F.count_if((F.col("w") < F.col("lower_whisker"))
-                                                | (F.col("w") > F.col("upper_whisker")))
-                                     .cast("long").alias("outliers")))
+    outside = (F.col("w") < F.col("lower_whisker")) | (F.col("w") > F.col("upper_whisker"))
+    outliers = (counts.join(whiskers, "role")
+                .groupBy("role").agg(F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("outliers")))
     return (stats.join(whiskers, "role").join(outliers, "role")
             .select("role", "rows", "q1", "median", "q3", "lower_whisker", "upper_whisker",
                     "outliers", "mean", "stddev"))
@@ -305,13 +319,14 @@ def win_histogram(wide: DataFrame, filters: Filters = NO_FILTERS, bins: int = 30
     """
     rows = filters.apply(wide).where(F.col("win_rate").isNotNull()).select(
         (F.col("win_rate") * 100).cast("long").alias("v"))
+    rows = stored(rows.groupBy("v").agg(F.count(F.lit(1)).alias("n")))
     bounds = rows.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     span = F.col("hi") - F.col("lo")
     binned = (rows.join(F.broadcast(bounds), how="inner")
               .select(F.when(span == 0, F.lit(1)).otherwise(
                   F.least(F.lit(bins), F.floor((F.col("v") - F.col("lo")) * bins / span) + 1))
-                  .cast("int").alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("rows")))
+                  .cast("int").alias("bin"), "n")
+              .groupBy("bin").agg(F.sum("n").alias("rows")))
     width = (span / 100.0) / F.lit(float(bins))
     all_bins = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"),
@@ -330,20 +345,19 @@ def radar_scores(wide: DataFrame, hero1: str, hero2: str, filters: Filters = NO_
     no mean scores 50. The product is at most two heroes by the regions of
     the filtered rows.
     """
-    rows = filters.apply(wide)
+    cells = stored(rate_means(filters.apply(wide), ["hero", "region"]))
     names = [hero1] if hero1 == hero2 else [hero1, hero2]
-    heroes = (rows.sparkSession.createDataFrame([(h,) for h in names], "hero string"))
-    picked = rows.where(F.col("hero").isin(names))
-    overall = rate_means(picked, ["hero"])
+    heroes = (wide.sparkSession.createDataFrame([(h,) for h in names], "hero string"))
+    picked = cells.where(F.col("hero").isin(names))
+    overall = roll_up(picked, ["hero"])
     base = heroes.join(overall, "hero", "left")
     win = base.select("hero", F.lit("win").alias("axis"),
                       F.coalesce(rescale_clamp(F.col("mean_win"), 40.0, 20.0), F.lit(0.0)).alias("score"))
     pick = base.select("hero", F.lit("pick").alias("axis"),
                        F.coalesce(rescale_clamp(F.col("mean_pick"), 0.0, 25.0), F.lit(0.0)).alias("score"))
-    regions = rows.select("region").where(F.col("region").isNotNull()).distinct()
-    per_region = rate_means(picked, ["hero", "region"])
+    regions = cells.select("region").where(F.col("region").isNotNull()).distinct()
     region_axes = (F.broadcast(heroes).crossJoin(regions)
-                   .join(per_region, ["hero", "region"], "left")
+                   .join(picked, ["hero", "region"], "left")
                    .select("hero", F.col("region").alias("axis"),
                            F.coalesce(rescale_clamp(F.col("mean_win"), 40.0, 20.0), F.lit(50.0))
                            .alias("score")))
@@ -394,8 +408,12 @@ def top_per_region_for_role(wide: DataFrame, filters: Filters = NO_FILTERS, role
 
 def latest_day_leaderboard(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Every hero of the latest filtered day, ranked by mean win."""
-    day = latest_day(filters.apply(wide))
-    g = rate_means(_roles_only(day), ["snapshot_date", "hero", "role"])
+    return rank_latest_day(stored(rate_means(filters.apply(wide), ["snapshot_date", "hero", "role"])))
+
+
+def rank_latest_day(cells: DataFrame) -> DataFrame:
+    """``latest_day_leaderboard`` from cells that have at least hero, role and day."""
+    g = roll_up(_roles_only(latest_day(cells)), ["snapshot_date", "hero", "role"])
     return rank_all(g, [*_by_mean(), "role"]).select(
         "snapshot_date", "rank", "hero", "role", "mean_win", "mean_pick")
 
@@ -443,3 +461,50 @@ def preview_page(wide: DataFrame, offset: int = 0, size: int = 100, threshold: f
         (F.col("n") + F.lit(offset)).cast("long").alias("position"),
         "snapshot_date", "hero", "platform", "game_mode", "tier", "region", "map_name",
         "win_rate", "pick_rate", (F.col("win_rate") > F.lit(threshold)).alias("strong"))
+
+
+def competitive_tier_ranking(wide: DataFrame, filters: Filters = Filters(game_mode="Competitive")) -> DataFrame:
+    """Heroes ranked by mean win within each single tier, within their role there, and over all tiers.
+
+    A tier in ``filters`` only chooses the rows returned, after ranking; rows of tier All never count.
+    """
+    rows = filters.without("tier").apply(wide).where((F.col("tier") != "All") & F.col("hero").isNotNull())
+    roles = rate_means(rows, ["tier", "hero", "role"])
+    cells = roll_up(roles, ["tier", "hero"]).where("win_n > 0")
+    roles = roles.groupBy("tier", "hero").agg(F.min("role").alias("role"))
+    hero = Window.partitionBy("hero")
+    ranked = cells.join(roles, ["tier", "hero"]).withColumn(
+        "overall", ratio_mean(F.sum("win_s").over(hero), F.sum("win_n").over(hero)))
+
+    def place(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(*_by_mean()))
+
+    # At most one row per hero and tier, so one ordered window over all of them is bounded.
+    overall = F.dense_rank().over(Window.orderBy(F.col("overall").desc(), "hero"))
+    ranked = ranked.select("tier", "hero", "role", "mean_win", "mean_pick", place("tier").alias("tier_rank"),
+                           F.when(F.col("role").isNotNull(), place("tier", "role")).alias("role_rank"),
+                           overall.alias("overall_rank"))
+    return Filters(tier=filters.tier).apply(ranked)
+
+
+def overview_page(combined: DataFrame, filters: Filters = NO_FILTERS, n: int = 10) -> DataFrame:
+    """Headline figures, the top n heroes by hero alone, and rows per role, in one table.
+
+    ``combined`` holds rate and combat rows together. One scan aggregates to (hero, role, day)
+    cells, and all panels come from them.
+    """
+    rows = filters.apply(combined).withColumns({r: F.col(r).cast("decimal(5,2)") for r in ("win_rate", "pick_rate")})
+    cells = stored(rate_means(rows, ["hero", "role", "snapshot_date"]))
+    totals = cells.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("double").alias("samples"),
+                       F.count_distinct("snapshot_date").cast("double").alias("days"),
+                       ratio_mean(F.sum("win_s"), F.sum("win_n")).alias("mean_win"),
+                       ratio_mean(F.sum("pick_s"), F.sum("pick_n")).alias("mean_pick"))
+    items = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in totals.columns])
+    no_rank = F.lit(None).cast("int").alias("rank")
+    kpis = totals.select(F.inline(items)).select(F.lit("kpi").alias("panel"), "item", "value", no_rank)
+    heroes = roll_up(cells, ["hero"]).where("win_n > 0 and hero is not null")
+    top = top_k(heroes, _by_mean(), n).select(F.lit("top_heroes").alias("panel"), F.col("hero").alias("item"),
+                                              F.col("mean_win").alias("value"), "rank")
+    roles = _roles_only(cells).groupBy("role").agg(F.sum("rows").cast("double").alias("value"))
+    return kpis.unionByName(top).unionByName(roles.select(F.lit("roles").alias("panel"), F.col("role").alias("item"),
+                                                          "value", no_rank))

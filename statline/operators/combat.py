@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statline.operators.filters import NO_FILTERS, Filters
 from statline.operators.ranking import top_k
+from statline.operators.star import COMBAT_MEASURES
 
 
 def combat_by_hero(combat: DataFrame, filters: Filters = NO_FILTERS, n: int = 10) -> DataFrame:
@@ -33,3 +34,24 @@ def combat_kpis(combined: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame
         F.count("hero").cast("long").alias("heroes"),
         (F.sum("ws") / F.sum("wn")).alias("mean_win"),
         (F.sum("es") / F.sum("en")).alias("mean_eliminations"))
+
+
+def combat_win_link(fact_combat: DataFrame, fact_rates: DataFrame, dim_hero: DataFrame) -> DataFrame:
+    """Per role, the correlation of each combat measure with the win rate of the same cell.
+
+    Pairs with a missing, NaN or endless measure or no win rate don't count. Without two different
+    values on both sides there is no correlation.
+    """
+    ids = ["hero_id", "context_id", "scenario_id", "time_id"]
+    roles = dim_hero.where(F.col("role").isNotNull()).select("hero_id", "role")
+    pairs = (fact_combat.join(fact_rates.select(*ids, F.col("win_rate").cast("double").alias("win")), ids)
+             .join(roles, "hero_id"))
+    figures = []
+    for m in COMBAT_MEASURES:
+        usable = F.col("win").isNotNull() & ~F.isnan(m) & (F.abs(m) != float("inf"))
+        x, y = F.when(usable, F.col(m)), F.when(usable, F.col("win"))
+        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        figures.append(F.struct(F.lit(m).alias("measure"), F.count(x).alias("pairs"),
+                                F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y))))
+                                .alias("correlation")).alias(m))
+    return pairs.groupBy("role").agg(*figures).select("role", F.inline(F.array(*COMBAT_MEASURES)))

@@ -31,6 +31,14 @@ def rate_means(df: DataFrame, keys: Sequence[str], win: str = "win_rate",
                .withColumn("mean_pick", ratio_mean("pick_s", "pick_n")))
 
 
+def roll_up(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same as ``rate_means`` over the rows behind ``cells``, from the cells' exact parts."""
+    parts = ["win_s", "win_n", "pick_s", "pick_n", "rows"]
+    out = cells.groupBy(*keys).agg(*[F.sum(p).alias(p) for p in parts])
+    return (out.withColumn("mean_win", ratio_mean("win_s", "win_n"))
+               .withColumn("mean_pick", ratio_mean("pick_s", "pick_n")))
+
+
 def with_rounded(df: DataFrame, digits: int, names: Sequence[str] = ("win", "pick")) -> DataFrame:
     """Replace ``mean_<name>`` by its half-up rounding from the exact parts."""
     for name in names:
@@ -72,7 +80,3 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     with exactly one partner per row.
     """
     return df.join(F.broadcast(one_row), how="inner")
-
-
-def desc_mean(col: str = "mean_win") -> Column:
-    return F.col(col).desc_nulls_last()

@@ -3,21 +3,20 @@ between the two halves of a period, and the per-hero report card."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statline.functions.numeric import mean_parts, ratio_mean
-from statline.operators.aggregates import (_only_top, hero_quadrants, latest_day_leaderboard,
-                                           top_heroes_by)
+from statline.functions.numeric import hundredths, mean_parts, ratio_mean
+from statline.operators.aggregates import (_only_top, place_in_quadrants, rank_latest_day,
+                                           top_hero_cells, top_heroes_by)
 from statline.operators.filters import NO_FILTERS, Filters
-from statline.operators.ranking import rate_means, top_k
+from statline.operators.ranking import rate_means, roll_up, top_k
+from statline.session import stored
 
 
 def daily_trend_top(wide: DataFrame, filters: Filters = NO_FILTERS, n: int = 5) -> DataFrame:
     """Daily mean win of the top n heroes; days without a value stay missing."""
-    rows = filters.apply(wide)
-    picked = _only_top(rows, top_heroes_by(rows, n))
-    g = rate_means(picked, ["hero", "snapshot_date"]).where(F.col("win_n") > 0)
+    g = top_hero_cells(filters.apply(wide), n, "snapshot_date").where(F.col("win_n") > 0)
     return g.select("hero", "snapshot_date", "mean_win")
 
 
@@ -91,11 +90,15 @@ def split_date(rows: DataFrame, min_dates: int = 3) -> DataFrame:
 
 def half_period_change(wide: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
     """Per hero: mean win of the later half minus the earlier half (split date is early)."""
-    rows = filters.apply(wide)
-    j = rows.join(F.broadcast(split_date(rows)), how="inner")
-    early = F.when(F.col("snapshot_date") <= F.col("split"), F.col("win_rate"))
-    late = F.when(F.col("snapshot_date") > F.col("split"), F.col("win_rate"))
-    g = j.groupBy("hero").agg(*mean_parts(early, "e"), *mean_parts(late, "l"))
+    return period_change(stored(rate_means(filters.apply(wide), ["hero", "snapshot_date"])))
+
+
+def period_change(cells: DataFrame) -> DataFrame:
+    """``half_period_change`` from cells that have at least hero and day."""
+    j = cells.join(F.broadcast(split_date(cells)), how="inner")
+    early, late = F.col("snapshot_date") <= F.col("split"), F.col("snapshot_date") > F.col("split")
+    g = j.groupBy("hero").agg(*[F.sum(F.when(side, F.col(part)).otherwise(0)).alias(name + part[3:])
+                                for name, side in (("e", early), ("l", late)) for part in ("win_s", "win_n")])
     g = g.where((F.col("e_n") > 0) & (F.col("l_n") > 0) & F.col("hero").isNotNull())
     e, l_ = ratio_mean("e_s", "e_n"), ratio_mean("l_s", "l_n")
     exact_change = (F.col("l_s") / F.col("l_n") - F.col("e_s") / F.col("e_n")) / 100.0
@@ -112,25 +115,30 @@ def risers_and_fallers(change: DataFrame, n: int = 5) -> DataFrame:
 
 def hero_report_card(wide: DataFrame, filters: Filters = NO_FILTERS, first: str = "PC",
                      second: str = "Console") -> DataFrame:
-    """One row per hero: means, latest-day rank, platform gap, spread, change and quadrant."""
+    """One row per hero: means, latest-day rank, platform gap, spread, change and quadrant.
+
+    One scan aggregates to (hero, role, platform, day) cells; every figure comes from them.
+    """
     rows = filters.apply(wide).where(F.col("hero").isNotNull())
-    on_first = F.when(F.col("platform") == F.lit(first), F.col("win_rate"))
-    on_second = F.when(F.col("platform") == F.lit(second), F.col("win_rate"))
-    base = rows.groupBy("hero").agg(
-        *mean_parts("win_rate", "win"), *mean_parts("pick_rate", "pick"),
-        *mean_parts(on_first, "a"), *mean_parts(on_second, "b"),
-        F.stddev_samp(F.col("win_rate").cast("double")).alias("stddev"))
-    base = base.select(
-        "hero", ratio_mean("win_s", "win_n").alias("mean_win"),
-        ratio_mean("pick_s", "pick_n").alias("mean_pick"),
-        (ratio_mean("a_s", "a_n") - ratio_mean("b_s", "b_n")).alias("gap"),
-        F.when(F.col("win_n") >= 2, F.col("stddev")).alias("stddev"))
-    ranks = latest_day_leaderboard(wide, filters).groupBy("hero").agg(
-        F.min("rank").alias("latest_rank"))
-    change = half_period_change(wide, filters).select("hero", "change")
-    quad = hero_quadrants(wide, filters).groupBy("hero").agg(
-        F.min("quadrant").alias("quadrant"))
-    return (base.join(ranks, "hero", "left").join(change, "hero", "left")
+    square = hundredths("win_rate").cast("decimal(38,0)") * hundredths("win_rate")
+    cells = stored(rows.groupBy("hero", "role", "platform", "snapshot_date").agg(
+        *mean_parts("win_rate", "win"), *mean_parts("pick_rate", "pick"), F.count(F.lit(1)).alias("rows"),
+        F.sum(square.cast("decimal(20,0)")).alias("squares")))
+
+    def mean_on(platform: str) -> Column:
+        there = F.col("platform") == F.lit(platform)
+        return ratio_mean(F.sum(F.when(there, F.col("win_s"))), F.sum(F.when(there, F.col("win_n"))))
+
+    s, n = F.sum("win_s"), F.sum("win_n")
+    spread = (n.cast("decimal(38,0)") * F.sum("squares") - s.cast("decimal(38,0)") * s).cast("double")
+    base = cells.groupBy("hero").agg(
+        ratio_mean(s, n).alias("mean_win"), ratio_mean(F.sum("pick_s"), F.sum("pick_n")).alias("mean_pick"),
+        (mean_on(first) - mean_on(second)).alias("gap"),
+        F.when(n >= 2, F.sqrt(spread / n / (n - 1)) / 100).alias("stddev"))
+    ranks = rank_latest_day(cells).groupBy("hero").agg(F.min("rank").alias("latest_rank"))
+    means = roll_up(cells.where(F.col("role").isNotNull()), ["hero", "role"])
+    quad = place_in_quadrants(means).groupBy("hero").agg(F.min("quadrant").alias("quadrant"))
+    return (base.join(ranks, "hero", "left").join(period_change(cells).select("hero", "change"), "hero", "left")
             .join(quad, "hero", "left")
             .select("hero", "mean_win", "mean_pick", F.col("latest_rank").cast("int"), "gap",
                     "stddev", "change", "quadrant"))

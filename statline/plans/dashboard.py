@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statline.operators import aggregates as A
+from statline.operators import audit as AU
+from statline.operators import combat as CO
+from statline.operators import patches as PA
 from statline.operators import trends as TR
 from statline.operators.filters import NO_FILTERS, Filters
 from statline.operators.star import union_sources
 from statline.plans.warehouse import WIDE_CTE, sql_round_mean, wide_combat_rows, wide_rows
+from statline.sources.tables import Tables
 
 
 def star_join_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -134,6 +138,33 @@ def radar_scores(spark: SparkSession, root: str, hero1: str = "Vantor", hero2: s
     return A.radar_scores(wide_rows(spark, root), hero1, hero2, filters)
 
 
+def competitive_tier_ranking(spark: SparkSession, root: str,
+                             filters: Filters = Filters(game_mode="Competitive")) -> DataFrame:
+    return A.competitive_tier_ranking(wide_rows(spark, root), filters)
+
+
+def overview_page(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
+    return A.overview_page(union_rates_and_combat(spark, root), filters)
+
+
+def patch_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return PA.patch_comparison(wide_rows(spark, root), Tables(spark, root).patches)
+
+
+def patch_meta_evolution(spark: SparkSession, root: str) -> DataFrame:
+    return PA.patch_meta_evolution(wide_rows(spark, root), Tables(spark, root).patches)
+
+
+def combat_win_link(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return CO.combat_win_link(t.fact_combat, t.fact_rates, t.dim_hero)
+
+
+def warehouse_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return AU.warehouse_audit(t.fact_rates, t.fact_combat, {name: t.table(name) for name in AU.DIMENSION_KEYS})
+
+
 def zero_filled_means(spark: SparkSession, root: str, filters: Filters = NO_FILTERS) -> DataFrame:
     return A.zero_filled_means(wide_rows(spark, root), filters)
 
@@ -563,3 +594,108 @@ WHERE platform = 'PC' AND game_mode = 'Competitive' AND snapshot_date >= DATE '2
 TOP_TIER_ROWS_SQL = FILTER_OBSERVATIONS_SQL + """
 WHERE role IN ('tank', 'support') AND tier IN ('Master', 'Grandmaster')
 """
+
+# Heroes per single tier in competitive play, ranked in the tier, in their role and over all tiers.
+COMPETITIVE_TIER_RANKING_SQL = WIDE_CTE + """
+, r AS (SELECT * FROM wide WHERE game_mode = 'Competitive' AND tier <> 'All'),
+o AS (SELECT hero, row_number() OVER (ORDER BY sum(win_h) * 1.0 / count(win_h) DESC, hero) AS place
+      FROM r WHERE win_h IS NOT NULL GROUP BY hero),
+g AS (SELECT tier, hero, min(role) AS role, sum(win_h) * 0.01 / count(win_h) AS mean_win,
+             sum(pick_h) * 0.01 / nullif(count(pick_h), 0) AS mean_pick
+      FROM r GROUP BY tier, hero HAVING count(win_h) > 0)
+SELECT tier, hero, role, mean_win, mean_pick,
+       CAST(row_number() OVER (PARTITION BY tier ORDER BY mean_win DESC, hero) AS INTEGER) AS tier_rank,
+       CASE WHEN role IS NOT NULL THEN
+         CAST(row_number() OVER (PARTITION BY tier, role ORDER BY mean_win DESC, hero) AS INTEGER) END AS role_rank,
+       CAST(place AS INTEGER) AS overall_rank
+FROM g JOIN o USING (hero)
+"""
+
+# Headline figures, top ten heroes and rows per role over rate and combat rows together.
+OVERVIEW_PAGE_SQL = WIDE_CTE + """
+, u AS (SELECT hero, role, snapshot_date, win_rate, pick_rate FROM wide UNION ALL
+        SELECT hero, role, snapshot_date, NULL, NULL FROM fact_combat JOIN dim_hero USING (hero_id)
+        JOIN dim_context USING (context_id) JOIN dim_scenario USING (scenario_id) JOIN dim_time USING (time_id)),
+h AS (SELECT hero, CAST(avg(win_rate) AS DOUBLE) AS w FROM u WHERE hero IS NOT NULL GROUP BY hero HAVING w IS NOT NULL)
+SELECT 'kpi' AS panel, 'samples' AS item, CAST(count(*) AS DOUBLE) AS value, CAST(NULL AS INTEGER) AS rank FROM u
+UNION ALL SELECT 'kpi', 'days', count(DISTINCT snapshot_date), NULL FROM u
+UNION ALL SELECT 'kpi', 'mean_win', avg(win_rate), NULL FROM u
+UNION ALL SELECT 'kpi', 'mean_pick', avg(pick_rate), NULL FROM u
+UNION ALL (SELECT 'top_heroes', hero, w, row_number() OVER (ORDER BY w DESC, hero) AS place FROM h ORDER BY place LIMIT 10)
+UNION ALL SELECT 'roles', role, count(*), NULL FROM u WHERE role IS NOT NULL GROUP BY role
+"""
+
+# Each hero's means between a patch and the next release date, and between the one before and it.
+PATCH_COMPARISON_SQL = WIDE_CTE + """
+, p AS (SELECT DISTINCT patch_id, version, released_on FROM patches WHERE released_on IS NOT NULL),
+b AS (SELECT p.*, (SELECT max(released_on) FROM p x WHERE x.released_on < p.released_on) AS lo,
+             (SELECT min(released_on) FROM p x WHERE x.released_on > p.released_on) AS hi FROM p),
+g AS (SELECT patch_id, version, released_on, hero,
+             avg(win_rate) FILTER (snapshot_date < released_on) AS win_before,
+             avg(win_rate) FILTER (snapshot_date >= released_on) AS win_after,
+             avg(pick_rate) FILTER (snapshot_date < released_on) AS pick_before,
+             avg(pick_rate) FILTER (snapshot_date >= released_on) AS pick_after
+      FROM b JOIN wide ON (lo IS NULL OR snapshot_date >= lo) AND (hi IS NULL OR snapshot_date < hi)
+      WHERE snapshot_date IS NOT NULL GROUP BY ALL)
+SELECT patch_id, version, released_on, hero, win_before, win_after, win_after - win_before AS win_change,
+       pick_before, pick_after, pick_after - pick_before AS pick_change
+FROM g
+"""
+
+# Heroes above the average of heroes on both rates, per patch in force and slice.
+PATCH_META_EVOLUTION_SQL = WIDE_CTE + """
+, p AS (SELECT released_on, max(patch_id) AS patch_id, arg_max(version, patch_id) AS version
+        FROM patches WHERE released_on IS NOT NULL GROUP BY released_on),
+w AS (SELECT wide.*, (SELECT max(released_on) FROM p WHERE released_on <= snapshot_date) AS released_on FROM wide),
+s AS (SELECT released_on, unnest(['platform', 'region', 'tier', 'map_name']) AS dimension,
+             unnest([platform, region, tier, map_name]) AS value, hero, win_h, pick_h
+      FROM w WHERE released_on IS NOT NULL),
+h AS (SELECT released_on, dimension, value, hero, sum(win_h) * 0.01 / nullif(count(win_h), 0) AS mean_win,
+             sum(pick_h) * 0.01 / nullif(count(pick_h), 0) AS mean_pick
+      FROM s WHERE value IS NOT NULL GROUP BY ALL),
+d AS (SELECT * FROM h QUALIFY
+        round(mean_win, 9) > round(avg(mean_win) OVER (PARTITION BY released_on, dimension, value), 9)
+        AND round(mean_pick, 9) > round(avg(mean_pick) OVER (PARTITION BY released_on, dimension, value), 9)),
+e AS (SELECT released_on, lag(released_on) OVER (ORDER BY released_on) AS earlier
+      FROM (SELECT DISTINCT released_on FROM w WHERE released_on IS NOT NULL))
+SELECT patch_id, version, dimension, value, hero, mean_win, mean_pick,
+       CASE WHEN earlier IS NOT NULL THEN NOT EXISTS (
+         SELECT 1 FROM d x WHERE x.released_on = earlier AND x.dimension = d.dimension
+                             AND x.value = d.value AND x.hero = d.hero) END AS is_new
+FROM d JOIN e USING (released_on) JOIN p USING (released_on)
+"""
+
+# Correlation of each combat measure with the win rate of the same cell, per role.
+COMBAT_WIN_LINK_SQL = """
+WITH m AS (
+  SELECT h.role, unnest(['eliminations_avg', 'deaths_avg', 'damage_avg', 'healing_avg']) AS measure,
+         unnest([eliminations_avg, deaths_avg, damage_avg, healing_avg]) AS x, CAST(f.win_rate AS DOUBLE) AS y
+  FROM fact_combat c JOIN fact_rates f USING (hero_id, context_id, scenario_id, time_id) JOIN dim_hero h USING (hero_id)
+  WHERE h.role IS NOT NULL),
+u AS (SELECT role, measure, CASE WHEN isfinite(x) AND y IS NOT NULL THEN x END AS x, y FROM m)
+SELECT role, measure, count(x) AS pairs,
+       CASE WHEN min(x) < max(x) AND min(y) FILTER (x IS NOT NULL) < max(y) FILTER (x IS NOT NULL)
+            THEN corr(y, x) FILTER (x IS NOT NULL) END AS correlation
+FROM u GROUP BY role, measure
+"""
+
+_ORPHANS = "\nUNION ALL ".join(
+    f"SELECT 'orphan_{d}', '{f}', count(*) FROM {f} WHERE NOT EXISTS (SELECT 1 FROM dim_{d} d WHERE d.{d}_id = {f}.{d}_id)"
+    for f in ("fact_rates", "fact_combat") for d in AU.IDS)
+_REPEATED = "\nUNION ALL ".join(
+    f"SELECT 'repeated_key', '{t}', coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM {t} GROUP BY {', '.join(keys)})"
+    for t, keys in [*((f, AU.IDS.values()) for f in ("fact_rates", "fact_combat")), *AU.DIMENSION_KEYS.items()])
+
+# Broken references, repeated keys, unusable values and missing days.
+WAREHOUSE_AUDIT_SQL = f"""
+WITH c("check", "table", failing) AS ({_ORPHANS}
+UNION ALL {_REPEATED}
+UNION ALL SELECT 'bad_value', 'fact_rates', count(*) FROM fact_rates
+  WHERE win_rate IS NULL OR pick_rate IS NULL OR NOT win_rate BETWEEN 0 AND 100 OR NOT pick_rate BETWEEN 0 AND 100
+UNION ALL SELECT 'bad_value', 'fact_combat', count(*) FROM fact_combat
+  WHERE list_bool_or([x < 0 OR NOT isfinite(x) FOR x IN [eliminations_avg, deaths_avg, damage_avg, healing_avg]])
+UNION ALL SELECT 'missing_day', 'fact_rates',
+  coalesce(date_diff('day', min(snapshot_date), max(snapshot_date)) + 1 - count(DISTINCT snapshot_date), 0)
+  FROM fact_rates JOIN dim_time USING (time_id))
+SELECT "check", "table", CAST(failing AS BIGINT) AS failing, failing = 0 AS passed FROM c
+"""

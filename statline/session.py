@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic, UTC timestamps, adaptive
 # execution with skew handling, and dynamic overwrite of touched partitions.
@@ -81,3 +81,16 @@ def scratch_root(spark: SparkSession, label: str = "run") -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared checkpoint folder.
+
+    For small aggregates that several parts of a result start from: the facts behind them are
+    then read once, and a lost executor costs no second read.
+    """
+    context = df.sparkSession.sparkContext
+    folder = checkpoint_dir(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

@@ -64,6 +64,11 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("win_delta", T.DecimalType(4, 1)),
         T.StructField("pick_delta", T.DecimalType(4, 1)),
     ]),
+    "patches": T.StructType([
+        T.StructField("patch_id", T.LongType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("released_on", T.DateType()),
+    ]),
     "dim_hero": T.StructType([
         T.StructField("hero_id", T.LongType()),
         T.StructField("hero", T.StringType()),

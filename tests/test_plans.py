@@ -68,3 +68,11 @@ def test_extraction_is_the_only_python_step(spark, data_dir):
 def test_report_job_reads_back_what_it_wrote(spark, data_dir):
     df = reports.daily_summary(spark, f"{data_dir}/sf0.001")
     assert "Scan parquet" in plan(df) and df.count() <= 10
+
+
+@pytest.mark.parametrize("name", ["kpi_summary", "hero_report_card", "hero_map_matrix", "radar_scores", "box_stats",
+                                  "win_histogram", "half_period_change", "weekend_split_top", "daily_trend_top",
+                                  "overview_page", "latest_day_leaderboard"])
+def test_result_is_built_from_stored_cells(spark, data_dir, name):
+    """The facts are read once, for the cells; what follows reads only these."""
+    assert "fact_rates.parquet" not in plan(getattr(dashboard, name)(spark, f"{data_dir}/sf0.001"))

@@ -18,7 +18,9 @@ CASES = [
         "best_per_region best_per_map top_per_region_for_role latest_day_leaderboard top_heroes "
         "top_maps detail_ranking hero_table preview_page daily_trend_top linear_forecast day_over_day_change "
         "tier_trend "
-        "half_period_change risers_and_fallers filter_observations competitive_rows top_tier_rows").split()],
+        "half_period_change risers_and_fallers filter_observations competitive_rows top_tier_rows "
+        "competitive_tier_ranking overview_page patch_comparison patch_meta_evolution combat_win_link "
+        "warehouse_audit").split()],
     (dashboard, "union_sources"),
     *[(api, n) for n in (
         "list_heroes list_snapshots list_maps latest_rates top_win_rate top_pick_rate hero_by_map "
