@@ -85,6 +85,7 @@ def validate_counts(fact_rows: DataFrame, summary_rows: DataFrame) -> DataFrame:
 
 def validate_load(wide: DataFrame, as_of: DateLike = None) -> DataFrame:
     """The post-load gate for a run date: the day's wide rows and summary rows."""
+    as_of = as_of or latest_date(wide)
     return validate_counts(rows_of_day(wide, as_of), daily_summary(wide, as_of))
 
 

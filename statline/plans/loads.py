@@ -1,9 +1,9 @@
 """Warehouse loads: dimension upkeep, the daily load, the backfill and the full day.
 
 Load jobs read landed tables from a landing root and maintain a managed
-warehouse (``Store``). Without an explicit warehouse, the star schema found
-under the landing root is first brought under management in a fresh folder
-below the session's checkpoint location, so the source is never modified.
+warehouse (``Store``). Without an explicit warehouse, new and changed tables
+and days go to a fresh folder below the session's checkpoint location, and all
+others are read in place under the landing root, which is never modified.
 
 Restarts: dimensions are replaced whole (write, then swap), dimensions are
 written before facts, ids of existing keys never change, and a day's facts
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from statline.functions.calendar import (DAY_NAMES_EN, DAY_NAMES_ES, SNAPSHOT_TIME, day_name,
                                          is_weekend)
+from statline.operators import catch_up as CU
 from statline.operators import cleaning as C
 from statline.operators import dimensions as D
 from statline.operators import enrich as EN
@@ -28,9 +29,9 @@ from statline.operators import reports as R
 from statline.operators.filters import DateLike, _as_date
 from statline.operators.star import wide_rates
 from statline.plans.ingest import CLEAN_CTE, _SLUG
-from statline.session import scratch_root
+from statline.session import scratch_root, stored
 from statline.sources import pages as P
-from statline.sources.store import Store, import_star_schema
+from statline.sources.store import DIMENSIONS, Store
 from statline.sources.tables import Tables
 
 Step = Callable[[str], None]
@@ -41,7 +42,7 @@ LOADED_COLUMNS = ["hero", "platform", "game_mode", "tier", "map_name", "region",
 
 def managed(spark: SparkSession, root: str, warehouse: str | None) -> Store:
     if warehouse is None:
-        return import_star_schema(spark, root, scratch_root(spark, "warehouse"))
+        return Store(spark, scratch_root(spark, "warehouse"), base=root)
     store = Store(spark, warehouse)
     store.recover()
     return store
@@ -101,9 +102,62 @@ def load_day(spark: SparkSession, store: Store, observations: DataFrame, day: dt
     # The day's fact partition is written last: its commit marks the day loaded.
     store.write_fact_days(facts)
     step("facts")
+    add_unseen(store, obs, day, roster, mode_queue)
     return (_wide(store).where(F.col("snapshot_date") == F.lit(day)).select(*LOADED_COLUMNS))
 
 
+def add_unseen(store: Store, observations: DataFrame, day: dt.date, roster: DataFrame,
+               mode_queue: dict[str, int] = EN.MODE_QUEUE) -> None:
+    """Add the contexts and scenarios that the day's observations name and the dimensions lack.
+
+    This comes after the day's facts, whose grid is the dimensions as they were. A load that broke
+    off in between is completed by the next call for the day.
+    """
+    modes = EN.mode_queue_table(store.spark, mode_queue)
+    rows = CU.with_hero(observations.where(F.col("snapshot_date") == F.lit(day)), roster, modes)
+    cells = stored(CU.every_cell(rows.where("problem is null"), modes, store.read("dim_scenario"))
+                   .select("hero", "snapshot_date", *CU.CONTEXT, *CU.SCENARIO))
+    dims = {name: store.read(name) for name in DIMENSIONS}
+    whole = CU.complete_dimensions(cells, roster, dims)
+    for name in ("dim_context", "dim_scenario"):
+        if whole[name].count() > dims[name].count():
+            store.replace(whole[name], name)
+
+
+LOADED_WITH_IDS = ["snapshot_date", "hero", "platform", "game_mode", "tier", "map_name", "region",
+                   "hero_id", "context_id", "scenario_id", "time_id", "win_rate", "pick_rate"]
+
+
+def catch_up_load(spark: SparkSession, root: str, warehouse: str | None = None,
+                  mode_queue: dict[str, int] = EN.MODE_QUEUE) -> DataFrame:
+    """Load every landed day without facts; heroes, contexts, scenarios and dates are added as needed.
+
+    Returns the loaded cells with their ids. Clean rows that can't be loaded are written to
+    ``not_loaded`` with the reason. Dimensions are written before facts and a day's facts at once,
+    so a run that broke off is completed by the next; after a whole run the next loads nothing.
+    """
+    store = managed(spark, root, warehouse)
+    cleaned = stored(C.clean_observations(Tables(spark, root).raw_observations))
+    loaded = D.rows_per_date(store.read("fact_rates"), store.read("dim_time"))
+    missing = cleaned.select("snapshot_date").distinct().join(loaded, "snapshot_date", "left_anti")
+    # One value per calendar day.
+    days = [r[0] for r in missing.where("snapshot_date is not null").collect()]
+    modes, roster = EN.mode_queue_table(spark, mode_queue), store.read("roster")
+    rows = CU.with_hero(cleaned.where(F.col("snapshot_date").isin(days)), roster, modes)
+    cells = CU.every_cell(rows.where("problem is null"), modes, store.read("dim_scenario"))
+    if days:
+        store.replace(rows.where("problem is not null"), "not_loaded")
+        dims = {name: store.read(name) for name in DIMENSIONS}
+        whole = {name: stored(dim) for name, dim in CU.complete_dimensions(cells, roster, dims).items()}
+        loaded_cells = stored(CU.with_ids(cells, whole).select(*LOADED_WITH_IDS))
+        for name, dim in whole.items():
+            store.replace(dim, name)
+        store.write_fact_days(loaded_cells.select("hero_id", "context_id", "scenario_id", "time_id", "win_rate",
+                                                  "pick_rate", "snapshot_date"))
+        return loaded_cells
+    return CU.with_ids(cells, {name: store.read(name) for name in DIMENSIONS}).select(*LOADED_WITH_IDS)
+
+
 def daily_load(spark: SparkSession, root: str, warehouse: str | None = None,
                as_of: DateLike = None, mode_queue: dict[str, int] = EN.MODE_QUEUE,
                on_step: Step | None = None) -> DataFrame:
@@ -114,9 +168,12 @@ def daily_load(spark: SparkSession, root: str, warehouse: str | None = None,
     store = managed(spark, root, warehouse)
     raw = Tables(spark, root).raw_observations
     day = _as_date(as_of) or _latest(raw)
-    if day is None or day_is_loaded(store, day):
+    if day is None:
+        return _empty_loaded(spark)
+    observations = stored(C.clean_observations(raw.where(F.col("snapshot_date") == F.lit(day))))
+    if day_is_loaded(store, day):
+        add_unseen(store, observations, day, store.read("roster"), mode_queue)
         return _empty_loaded(spark)
-    observations = C.clean_observations(raw)
     return load_day(spark, store, observations, day, store.read("roster"), mode_queue, on_step)
 
 
@@ -276,9 +333,12 @@ def upsert_facts(store: Store, new_facts: DataFrame, days: DataFrame) -> None:
     the partitions they came from are overwritten.
     """
     batch = new_facts.dropDuplicates(FACT_KEY)
-    old = store.read("fact_rates").join(F.broadcast(days), "snapshot_date", "left_semi")
+    # One value per touched day, so that only these partitions are read.
+    touched = [r[0] for r in days.distinct().collect()]
+    old = store.read("fact_rates").where(F.col("snapshot_date").isin(touched))
     kept = old.join(batch.select(*FACT_KEY), FACT_KEY, "left_anti")
-    merged = kept.select(*batch.columns).unionByName(batch).checkpoint(eager=True)
+    merged = kept.select(*batch.columns).unionByName(batch)
+    merged = stored(merged)
     store.write_fact_days(merged)
 
 
@@ -288,7 +348,8 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
 
     Observations come from the landed stats pages (a page's id orders its
     deliveries). Returns one row per step with the rows it produced and
-    whether it passed; the validation step raises after writing if it fails.
+    whether it passed: a step must produce rows, but a day loaded before needs no new ones, and the
+    cross-check only lists cells to look at. The run raises, after writing these rows, if a step failed.
     """
     step = on_step or (lambda name: None)
     store = managed(spark, root, warehouse)
@@ -307,8 +368,8 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
     store.replace(D.refresh_hero_dimension(store.read("dim_hero"), t.roster,
                                            P.extract_difficulty(t.roster_pages)), "dim_hero")
     step("heroes")
-    loaded = 0
-    if not day_is_loaded(store, day):
+    loaded, was_loaded = 0, day_is_loaded(store, day)
+    if not was_loaded:
         loaded = load_day(spark, store, kept, day, t.roster, on_step=on_step).count()
     wide = _wide(store)
     summary = store.replace(R.daily_summary(wide, day), "daily_summary")
@@ -316,10 +377,13 @@ def daily_run(spark: SparkSession, root: str, warehouse: str | None = None,
     store.replace(R.role_ranking(wide, day), "role_ranking")
     checks = store.replace(R.validate_counts(R.rows_of_day(wide, day), summary), "load_checks")
     step("reports")
-    counts = [("extract", extracted.count(), True), ("crosscheck", crosscheck.count(), True),
-              ("clean", kept.count(), True), ("load", loaded, True)]
+    rows_in, rows_kept = extracted.count(), kept.count()
+    counts = [("extract", rows_in, rows_in > 0), ("crosscheck", crosscheck.count(), True),
+              ("clean", rows_kept, rows_kept > 0), ("load", loaded, was_loaded or loaded > 0)]
     steps = spark.createDataFrame(counts, "check string, rows long, passed boolean")
-    return steps.unionByName(checks.select("check", "rows", "passed"))
+    results = store.replace(steps.unionByName(checks.select("check", "rows", "passed")), "run_steps")
+    R.raise_on_failure(results)
+    return results
 
 
 # ---- DuckDB statements of the same results, over views named like the tables ----
@@ -492,3 +556,32 @@ SELECT m.snapshot_date, m.hero, m.platform, m.game_mode, m.tier, m.map_name, m.r
        CAST(round(least(40, greatest(0.5, coalesce(b.pick_rate, 5.0) + pd)), 1) AS DECIMAL(5,2)) AS pick_rate
 FROM m LEFT JOIN hero_baselines b USING (hero)
 """
+
+# Every cell of the landed days without facts, with ids that continue the dimensions.
+CATCH_UP_LOAD_SQL = CLEAN_CTE + f"""
+, mq AS (SELECT * FROM (VALUES {_MODE_QUEUE_VALUES}) t(game_mode, queue)),
+cell AS (SELECT d.snapshot_date, r.hero, r.ordinal, d.platform, q.game_mode, d.tier, m.map_name, d.region, d.win_rate, d.pick_rate
+      FROM clean d JOIN roster r ON {_SLUG.replace('hero', 'r.hero')} = d.slug JOIN mq q ON q.queue = d.queue
+      CROSS JOIN (SELECT DISTINCT map_name FROM dim_scenario WHERE map_name IS NOT NULL) m
+      WHERE d.platform <> '' AND d.region <> ''
+        AND d.snapshot_date NOT IN (SELECT t.snapshot_date FROM fact_rates JOIN dim_time t USING (time_id)
+                                    WHERE t.snapshot_date IS NOT NULL)),
+its_h AS (SELECT hero, min(hero_id) AS id FROM dim_hero GROUP BY hero UNION ALL
+      SELECT hero, (SELECT max(hero_id) FROM dim_hero) + row_number() OVER (ORDER BY ordinal)
+      FROM (SELECT DISTINCT hero, ordinal FROM cell WHERE hero NOT IN (SELECT hero FROM dim_hero))),
+its_c AS (SELECT platform, game_mode, tier, min(context_id) AS id FROM dim_context GROUP BY ALL UNION ALL
+      SELECT platform, game_mode, tier, (SELECT max(context_id) FROM dim_context)
+             + row_number() OVER (ORDER BY platform NULLS FIRST, game_mode NULLS FIRST, tier NULLS FIRST)
+      FROM (SELECT platform, game_mode, tier FROM cell EXCEPT SELECT platform, game_mode, tier FROM dim_context)),
+its_s AS (SELECT map_name, region, min(scenario_id) AS id FROM dim_scenario GROUP BY ALL UNION ALL
+      SELECT map_name, region, (SELECT max(scenario_id) FROM dim_scenario) + row_number() OVER (ORDER BY map_name, region)
+      FROM (SELECT map_name, region FROM cell EXCEPT SELECT map_name, region FROM dim_scenario)),
+its_t AS (SELECT snapshot_date, min(time_id) AS id FROM dim_time WHERE snapshot_time = '{SNAPSHOT_TIME}' GROUP BY ALL UNION ALL
+      SELECT snapshot_date, (SELECT max(time_id) FROM dim_time) + row_number() OVER (ORDER BY snapshot_date)
+      FROM (SELECT snapshot_date FROM cell EXCEPT SELECT snapshot_date FROM dim_time WHERE snapshot_time = '{SNAPSHOT_TIME}'))
+SELECT cell.snapshot_date, cell.hero, cell.platform, cell.game_mode, cell.tier, cell.map_name, cell.region, its_h.id AS hero_id,
+       its_c.id AS context_id, its_s.id AS scenario_id, its_t.id AS time_id, cell.win_rate, cell.pick_rate
+FROM cell JOIN its_h USING (hero) JOIN its_t USING (snapshot_date)
+JOIN its_s ON its_s.map_name = cell.map_name AND its_s.region = cell.region
+JOIN its_c ON its_c.platform = cell.platform AND its_c.game_mode = cell.game_mode AND its_c.tier IS NOT DISTINCT FROM cell.tier
+"""

@@ -49,6 +49,7 @@ def refresh_daily_reports(spark: SparkSession, root: str, as_of: DateLike = None
     """
     out = out or scratch_root(spark, "reports")
     wide = wide_rows(spark, root)
+    as_of = as_of or R.latest_date(wide)
     summary = refresh_report(R.daily_summary(wide, as_of), out, "daily_summary")
     refresh_report(R.platform_gap(wide, as_of), out, "platform_gap")
     refresh_report(R.role_ranking(wide, as_of), out, "role_ranking")

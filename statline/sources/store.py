@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statline.sources.sinks import overwrite_fact_partitions
 from statline.sources.tables import SCHEMAS, FACT_PARTITION, read_table, table_path
@@ -22,12 +23,21 @@ DIMENSIONS = ["dim_hero", "dim_context", "dim_scenario", "dim_time"]
 REFERENCE = ["roster", "hero_baselines", "rate_adjustments"]
 
 
+FACTS = ["fact_rates", "fact_combat"]
+
+
 class Store:
-    """Read and replace tables under one warehouse root."""
+    """Read and replace tables under one warehouse root.
+
+    With ``base``, a folder of exported tables, whatever the store doesn't have
+    yet is read there in place: whole tables, and of facts the days that were
+    not written here. ``base`` is never changed.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,7 +49,18 @@ class Store:
         return self._fs.exists(self._Path(self.path(name)))
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if self.base is None:
+            return read_table(self.spark, self.root, name)
+        if name not in FACTS:
+            return read_table(self.spark, self.root if self.exists(name) else self.base, name)
+        rest = dated_fact(self.spark, self.base, name)
+        if not self.exists(name):
+            return rest
+        # One folder per day written here.
+        folders = [s.getPath().getName() for s in self._fs.listStatus(self._Path(self.path(name)))]
+        days = [f.split("=", 1)[1] for f in folders if "=" in f]
+        day = F.coalesce(F.col(FACT_PARTITION).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return rest.where(~day.isin(days)).unionByName(read_table(self.spark, self.root, name))
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the whole new table ``name`` and return it as stored."""
@@ -78,6 +99,15 @@ class Store:
         overwrite_fact_partitions(rows, self.root, name)
 
 
+def dated_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An exported fact with ``snapshot_date`` through its time id; null for rows without a calendar entry."""
+    fact = read_table(spark, root, name)
+    if FACT_PARTITION in fact.columns:
+        return fact
+    days = read_table(spark, root, "dim_time").select("time_id", FACT_PARTITION)
+    return fact.join(days, "time_id", "left").select(*fact.columns, FACT_PARTITION)
+
+
 def import_star_schema(spark: SparkSession, source: str, target: str,
                        facts=("fact_rates",)) -> Store:
     """Bring an exported star schema under management at ``target``.
@@ -89,9 +119,6 @@ def import_star_schema(spark: SparkSession, source: str, target: str,
     store = Store(spark, target)
     for name in DIMENSIONS + REFERENCE:
         store.replace(read_table(spark, source, name), name)
-    dim_time = read_table(spark, source, "dim_time").select("time_id", "snapshot_date")
     for name in facts:
-        fact = read_table(spark, source, name)
-        dated = fact.join(dim_time, "time_id", "left").select(*fact.columns, FACT_PARTITION)
-        store.write_fact_days(dated, name)
+        store.write_fact_days(dated_fact(spark, source, name), name)
     return store

@@ -72,3 +72,36 @@ def test_backfill_upsert_replaces_and_keeps(spark, data_dir):
     assert again.count() == 0
     empty = loads.second_loader_backfill(spark, root, store.root, "2025-12-05", "2025-12-04")
     assert empty.count() == 0
+
+
+def test_catch_up_loads_once_and_keeps_ids(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    store = import_star_schema(spark, root, scratch_root(spark, "late"))
+    old = {name: {tuple(r) for r in store.read(name).collect()} for name in ("dim_context", "dim_hero", "fact_rates")}
+    assert loads.catch_up_load(spark, root, warehouse=store.root).count() > 0
+    assert all(rows <= {tuple(r) for r in store.read(name).collect()} for name, rows in old.items())
+    before = snapshot(store)
+    assert loads.catch_up_load(spark, root, warehouse=store.root).count() == 0
+    assert snapshot(store) == before
+
+
+def test_daily_load_adds_unseen_contexts_and_scenarios(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    store = import_star_schema(spark, root, scratch_root(spark, "unseen"))
+    day = loads._latest(loads.Tables(spark, root).raw_observations)
+    contexts = store.read("dim_context")
+    gone = contexts.where("tier <> 'All'").limit(1).first()["tier"]
+    store.replace(contexts.where(F.col("tier") != gone).checkpoint(), "dim_context")
+    named = loads.C.clean_observations(loads.Tables(spark, root).raw_observations).where(F.col("snapshot_date") == day)
+    assert loads.daily_load(spark, root, warehouse=store.root).where(F.col("tier") == gone).count() == 0
+    assert store.read("dim_context").where(F.col("tier") == gone).count() > 0 or named.where(F.col("tier") == gone).count() == 0
+
+
+def test_loads_read_exported_tables_in_place(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    store = loads.managed(spark, root, None)
+    before = store.read("fact_rates").count()
+    day = store.read("fact_rates").where("snapshot_date is not null").first()["snapshot_date"]
+    store.write_fact_days(store.read("fact_rates").where(F.col("snapshot_date") == day).checkpoint())
+    assert store.read("fact_rates").count() == before
+    assert not store.exists("dim_hero")

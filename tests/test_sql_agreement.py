@@ -31,7 +31,7 @@ CASES = [
     *[(loads, n) for n in (
         "fill_null_role load_time_dimension skip_loaded_dates calendar_attributes context_grid "
         "fuzzy_hero_lookup apply_adjustments fill_from_baseline daily_load second_loader_backfill "
-        "resolve_dimension_keys").split()],
+        "resolve_dimension_keys catch_up_load").split()],
 ]
 
 FUNCTION_FOR = {"union_sources": "union_rates_and_combat"}
