@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,12 +74,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_root(spark: SparkSession, label: str = "run") -> str:
-    """A new, unique folder under the checkpoint location for one run's tables."""
-    base = checkpoint_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The name of a new folder under the checkpoint location for one run's tables; writing creates it."""
+    return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def stored(df: DataFrame) -> DataFrame:
