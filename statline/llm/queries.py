@@ -16,8 +16,9 @@ from statline.llm.personal_data import find_personal_data
 from statline.llm.quality_rules import REPETITIVE, TOO_SHORT, cascade, judge_documents
 from statline.llm.recurrent_lm import score_documents
 from statline.llm.sharding import shard_documents
-from statline.llm.token_counts import commit_batch, count_changes, totals
+from statline.llm.token_counts import commit_batch, count_tokens, differences, totals
 from statline.llm.url_filter import judge_urls
+from statline.llm.words import saved
 from statline.session import scratch_root
 
 
@@ -71,8 +72,9 @@ def training_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token totals after all documents were added and those labelled toxic taken away again."""
     documents, ledger = read(spark, root, "documents"), scratch_root(spark, "tokens")
     toxic = read(spark, root, "labels").where("toxic = 1").select("doc_id").distinct()
-    commit_batch(ledger, "added", count_changes(documents.withColumn("sign", F.lit(1))))
-    commit_batch(ledger, "toxic", count_changes(documents.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1))))
+    counted = saved(count_tokens(documents))
+    commit_batch(ledger, "added", differences(counted.withColumn("sign", F.lit(1).cast("long"))))
+    commit_batch(ledger, "toxic", differences(counted.join(toxic, "doc_id", "left_semi").withColumn("sign", F.lit(-1).cast("long"))))
     return totals(spark, ledger)
 
 

@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +32,12 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def count_changes(changes: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Differences of documents and tokens by source, language and tokenizer version.
+def count_tokens(texts: DataFrame, keep: str = "doc_id", vocabulary: str | None = None) -> DataFrame:
+    """The tokens of each text: ``keep`` (an integer column), ``source``, ``lang``, ``version`` and ``tokens``.
 
-    ``changes`` has ``sign`` (1 or -1), ``source``, ``lang`` and ``text``. ``vocabulary`` is a file of ranks,
-    by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names; its name without the ending is
-    the version. Null texts have no tokens but count as documents; a null source or language is a group of
-    its own; rows with a null sign change nothing.
+    ``vocabulary`` is a file of ranks, by default byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR
+    names; its name without the ending is the version. Null texts have no tokens. The result holds no
+    texts, so it is cheap to join.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ranks = load_ranks(path)
@@ -48,12 +46,25 @@ def count_changes(changes: DataFrame, vocabulary: str | None = None) -> DataFram
         encoding = tiktoken.Encoding("counted", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         for batch in batches:
             tokens = pa.array([len(encoding.encode_ordinary(text.as_py() or "")) for text in batch["text"]], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["source"], batch["lang"], batch["sign"], pc.multiply(tokens, batch["sign"])], ["source", "lang", "documents", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch[keep], batch["source"], batch["lang"], tokens], [keep, "source", "lang", "tokens"])
 
-    rows = changes.select(F.col("sign").cast("long").alias("sign"), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"), "text").where("sign is not null")
-    counted = rows.mapInArrow(count, "source string, lang string, documents long, tokens long")
+    rows = texts.select(F.col(keep).cast("long").alias(keep), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"), "text")
     version = os.path.basename(path).rsplit(".", 1)[0]
-    return counted.groupBy("source", "lang").agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).select("source", "lang", F.lit(version).alias("version"), "documents", "tokens")
+    return rows.mapInArrow(count, f"{keep} long, source string, lang string, tokens long").withColumn("version", F.lit(version))
+
+
+def differences(counted: DataFrame) -> DataFrame:
+    """Counted texts with a ``sign`` (1 or -1), summed by source, language and version; a null sign changes nothing."""
+    return counted.where("sign is not null").groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("tokens") * F.col("sign")).alias("tokens"))
+
+
+def count_changes(changes: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Differences of documents and tokens by source, language and tokenizer version.
+
+    ``changes`` has ``sign`` (1 or -1), ``source``, ``lang`` and ``text``. Null texts count as documents; a
+    null source or language is a group of its own.
+    """
+    return differences(count_tokens(changes.where("sign is not null"), "sign", vocabulary))
 
 
 def _committed(spark: SparkSession, ledger: str) -> DataFrame:
