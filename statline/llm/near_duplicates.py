@@ -63,7 +63,8 @@ def _estimates(sketches: np.ndarray, one: np.ndarray, none: int) -> np.ndarray:
 def forest(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between similar documents that connect all that similar pairs connect."""
     lengths = np.array([len(s) for s in sets])
-    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    # Unsigned, as the sets are sorted: a sketch's codes must be in order, too.
+    values, codes = np.unique(np.concatenate(sets).view(np.uint64), return_inverse=True)
     none = len(values)
     starts = np.cumsum([0, *lengths[:-1]])
     sketches = np.full((len(sets), ESTIMATED), none)

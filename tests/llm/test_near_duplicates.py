@@ -38,6 +38,8 @@ def sample():
     rows = [(i, prose(i, 5 + 7 * i)) for i in range(40)]
     rows += [(100 + i, edited(prose(1000 + i % 3, 200), i, i % 9)) for i in range(90)]
     rows += [(300 + i, rows[i][1]) for i in range(0, 40, 4)]
+    short = [prose(2000 + i, 20 + 5 * i) for i in range(21)]
+    rows += [(500 + 3 * i + k, edited(text, k, k)) for i, text in enumerate(short) for k in range(3)]
     rows += [(400, None), (401, ""), (402, " \n\t"), (403, "one"), (404, "ONE"), (405, "one two"), (406, "Éa Éb"), (407, "éa éb")]
     return rows
 
