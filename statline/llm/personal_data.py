@@ -28,7 +28,7 @@ LOOKALIKES = str.maketrans(
     "ABEKMHOPCTXIJSaeopcyxijsdqwABEZHIKMNOPTYXovp",
 ) | {0xFF01 + i: 0x21 + i for i in range(94)}  # full-width forms
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "|".join(DIGITS)
+_DIGIT = f"(?a:{'|'.join(DIGITS)})"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
 DISGUISES = re.compile(
     rf"(?P<at>{_OPEN}at{_CLOSE}| at (?=[a-z0-9-]+(?:{_OPEN}dot{_CLOSE}| dot )))"
@@ -83,9 +83,6 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
 def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text without disguises, and for each of its characters where its source begins and ends; None if there are none."""
     plain = text if text.isascii() else text.translate(LOOKALIKES)
-    small = plain.lower()
-    if "dot" not in small and sum(small.count(word) for word in DIGITS) < 4 and plain == text:
-        return None
     parts, starts, ends, at, changed = [], [], [], 0, plain != text
     for m in DISGUISES.finditer(plain):
         kind = m.lastgroup

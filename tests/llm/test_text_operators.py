@@ -91,11 +91,17 @@ def test_disguised_identifiers_are_marked_in_the_source(spark):
         "call plus one five five five two three four five six seven ok": ("phone", "plus one five five five two three four five six seven"),
         "jое@mаil.org": ("email", "jое@mаil.org"),
         "host one nine two dot one six eight dot one dot seven up": ("ip", "one nine two dot one six eight dot one dot seven"),
+        "write jo (at) example.org": ("email", "jo (at) example.org"),
+        "write jo@example [dot] org": ("email", "jo@example [dot] org"),
+        "write jo@example dot org": ("email", "jo@example dot org"),
+        "call plus 49 30 1234567": ("phone", "plus 49 30 1234567"),
+        "call +49 30 12 three 4": ("phone", "+49 30 12 three 4"),
+        "host 10.0.0.seven": ("ip", "10.0.0.seven"),
     }
     for text, (kind, part) in cases.items():
         at = text.index(part)
         assert P._listed(P.personal_spans(text)[1]) == f"{kind}:{at}:{at + len(part)}", text
-    for text in ("meet at noon and dot the i", "one or two of them at home", "Élan à la carte", "", "."):
+    for text in ("meet at noon and dot the i", "one or two of them at home", "fıve FİVE ſix", "Élan à la carte", "", "."):
         assert P.personal_spans(text) == ([], [])
     df = spark.createDataFrame([(1, "a@b.org 1.2.3.4", "x"), (2, None, "y"), (2, None, "y")], "doc_id long, text string, spans string")
     got = P.find_personal_data(df).collect()
