@@ -96,8 +96,23 @@ def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
     return "".join([*parts, plain[at:]]), [*starts, *range(at, len(plain))], [*ends, *range(at + 1, len(plain) + 1)]
 
 
+def _uncovered(span: tuple[int, int, int], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """The parts of a span that lie outside all of the others, which are in order."""
+    kind, start, end = span
+    for a, b in taken:
+        if a < end and start < b:
+            if start < a:
+                yield kind, start, a
+            start = b
+    if start < end:
+        yield kind, start, end
+
+
 def personal_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """The open identifiers, and these with the disguised ones; a disguised one never overlaps another of its kind."""
+    """The open identifiers, and these with the disguised ones.
+
+    Spans of a kind never overlap: where an identifier is open in part, the disguised rest is a span of its own.
+    """
     base = identifiers(text)
     undone = rewritten(text)
     if undone is None:
@@ -105,7 +120,7 @@ def personal_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[in
     plain, starts, ends = undone
     spans = [(kind, starts[a], ends[b - 1]) for kind, a, b in identifiers(plain)]
     taken = [[(a, b) for k, a, b in base if k == kind] for kind in range(len(KINDS))]
-    more = [s for s in spans if not any(a < s[2] and s[1] < b for a, b in taken[s[0]])]
+    more = [part for s in spans for part in _uncovered(s, taken[s[0]])]
     return base, sorted(base + more)
 
 

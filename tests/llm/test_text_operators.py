@@ -101,6 +101,9 @@ def test_disguised_identifiers_are_marked_in_the_source(spark):
     for text, (kind, part) in cases.items():
         at = text.index(part)
         assert P._listed(P.personal_spans(text)[1]) == f"{kind}:{at}:{at + len(part)}", text
+    # Open in part: the rest is marked, too.
+    for text, spans in {"jo dot doe@example.org": "email:0:7,email:7:22", "+49 171 123 four five six seven": "phone:0:11,phone:11:31"}.items():
+        assert P._listed(P.personal_spans(text)[1]) == spans
     for text in ("meet at noon and dot the i", "one or two of them at home", "fıve FİVE ſix", "Élan à la carte", "", "."):
         assert P.personal_spans(text) == ([], [])
     df = spark.createDataFrame([(1, "a@b.org 1.2.3.4", "x"), (2, None, "y"), (2, None, "y")], "doc_id long, text string, spans string")
