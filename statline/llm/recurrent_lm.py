@@ -25,8 +25,8 @@ HEAD, WITHIN, TAIL, STATE = 2048, 64, 64, 16
 COUNTED = 100_000
 #: Words in a window, and documents read side by side while learning and while scoring.
 WINDOW, LEARNED_TOGETHER, SCORED_TOGETHER = 32, 64, 512
-#: The share of windows that weights are changed after, and the size of a change.
-SHARE, RATE = 0.125, 0.01
+#: The size of a change of the weights; there is one after every window.
+RATE = 0.01
 #: The end of a document, as a word.
 END = np.uint64(1)
 
@@ -167,8 +167,8 @@ class Model:
             square += 0.01 * (grad * grad - square)
             self.weights[name] -= RATE * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-6)
 
-    def read(self, documents: list[np.ndarray], together: int, share: float = 0.0, rng: np.random.Generator | None = None) -> np.ndarray:
-        """Go through whole documents, each a sequence of tokens; return their likelihoods, or learn from a share of the windows."""
+    def read(self, documents: list[np.ndarray], together: int, learning: bool = False) -> np.ndarray:
+        """Go through whole documents, each a sequence of tokens; return their likelihoods, or learn from every window."""
         out = np.zeros(len(documents))
         order = sorted(range(len(documents)), key=lambda i: -len(documents[i]))
         for at in range(0, len(order), together):
@@ -189,12 +189,12 @@ class Model:
                 # The state before a word predicts it; the first word of a document has the end of another before it.
                 states, kept = self.states(inputs, state[:active])
                 state = states[-1]
-                if rng is None:
+                if learning:
+                    self.learn(inputs, kept, states, targets, real)
+                else:
                     chances = np.zeros(real.shape)
                     chances[real] = self.predict(states[real], targets[real])[0]
                     out[rows[:active]] += chances.sum(axis=0)
-                elif rng.random() < share:
-                    self.learn(inputs, kept, states, targets, real)
         return out
 
 
@@ -216,18 +216,18 @@ def _end(known: Vocabulary) -> int:
     return rank if rank < HEAD else HEAD
 
 
-def train(texts: DataFrame, known: Vocabulary, share: float = SHARE) -> Model:
+def train(texts: DataFrame, known: Vocabulary) -> Model:
     """A model learned from all texts.
 
-    Each partition goes through its texts from the same start and learns from a share of the windows; the
-    weights are then averaged by the number of words, in a tree, so the driver gets only a few of them.
+    Each partition goes through its texts from the same start and learns from all of them; the weights
+    are then averaged by the number of words, in a tree, so the driver gets only a few of them.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng, n = Model(known), np.random.default_rng(2), 0
+        model, n = Model(known), 0
         for batch in batches:
             found = words(batch["text"])
             n += len(found.hashes)
-            model.read(_sequences(found, _tokens(found, known)[1], _end(known)), LEARNED_TOGETHER, share, rng)
+            model.read(_sequences(found, _tokens(found, known)[1], _end(known)), LEARNED_TOGETHER, learning=True)
         if model.steps:
             yield pa.RecordBatch.from_arrays([pa.array([float(n)]), pa.array([np.concatenate([w.reshape(-1) for w in model.weights.values()]).tobytes()])], ["n", "weights"])
 
@@ -244,12 +244,10 @@ def train(texts: DataFrame, known: Vocabulary, share: float = SHARE) -> Model:
     return model
 
 
-def score_documents(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", share: float = SHARE) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """How likely each whole document is, in logarithms to base 10.
 
-    The counts and the model come from the documents for which ``held_out`` is false; the weights change
-    after a ``share`` of their windows. Returns ``doc_id``,
-    ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those that were learned from),
+    The counts and the model come from the documents for which ``held_out`` is false. Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those that were learned from),
     ``train_tokens``, ``base_score`` (by the words' counts alone) and ``score`` (by the model). A null text is
     an empty one, whose only token is its end. Each row of the input gives one row.
     """
@@ -257,7 +255,7 @@ def score_documents(documents: DataFrame, held_out: Column, id_column: str = "do
     learned = rows.where("not held_out")
     counts = count_words(learned)
     known = vocabulary(counts)
-    model = train(learned, known, share)
+    model = train(learned, known)
     model.moments = {}
     every = np.log10(known.tokens + 0.5 * (known.types + 1))
 

@@ -16,7 +16,7 @@ from statline.llm import personal_data as P
 from statline.llm import token_counts as T
 from statline.llm.chat_format import Template, format_turns, join_turns
 from statline.llm.queries import conversation_digests
-from statline.llm.recurrent_lm import score_documents
+from statline.llm.recurrent_lm import LEARNED_TOGETHER, WINDOW, Model, count_words, score_documents, train, vocabulary
 from statline.llm.url_filter import judge_urls
 from tests.llm.helpers import prose, words
 
@@ -115,7 +115,7 @@ def test_likelihoods_beat_word_counts_on_texts_held_out(spark):
     # Two made-up languages; knowing the one makes its words likelier.
     texts = [(" ".join(("x" if i % 2 else "y") + w for w in prose(i, 150, 300).split()), 1) for i in range(1000)] + [(None, 1), ("", 1), ("Never seen", 1)]
     df = spark.createDataFrame([(i, t, n) for i, (t, n) in enumerate(texts)], "doc_id long, text string, score int").coalesce(1)
-    got = score_documents(df, F.col("doc_id") % 5 == 1, share=1.0).collect()
+    got = score_documents(df, F.col("doc_id") % 5 == 1).collect()
     learned = Counter(w for i, (t, _) in enumerate(texts) if i % 5 != 1 for w in [*words(t), ""])
     n, v = sum(learned.values()), len(learned)
     for r in got:
@@ -126,3 +126,12 @@ def test_likelihoods_beat_word_counts_on_texts_held_out(spark):
     held = [r for r in got if r.held_out and r.n_tokens > 10]
     assert sum(r.score for r in held) > 0.98 * sum(r.base_score for r in held)
     assert score_documents(df.limit(0), F.lit(False)).count() == 0
+
+
+def test_the_language_model_learns_from_every_window(spark):
+    texts = spark.createDataFrame([(prose(1, WINDOW // 2),)], "text string")
+    known = vocabulary(count_words(texts))
+    fresh, learned = Model(known), train(texts, known)
+    assert not np.array_equal(fresh.weights["state"], learned.weights["state"])
+    fresh.read([np.arange(9 * WINDOW)], LEARNED_TOGETHER, learning=True)
+    assert fresh.steps == 9
