@@ -1,9 +1,8 @@
-"""Shards of even size that keep linked documents together, by balanced label propagation.
+"""Shards of even size that keep documents with equal texts together.
 
-Every document starts in a shard by chance. In each round a join shows where most of a link's documents
-are, and the others ask to move there; a shard accepts as many as its quota has room for. At the end,
-shards above their exact share pass on documents without links first. Counts per shard and part are all
-that leaves the executors.
+Groups of equal texts are dealt out first, from the largest to the smallest, each to a shard that has room for
+all of it. Only the number of groups of each size is needed to plan this. What fits nowhere as a whole is cut.
+Documents without copies fill the shards up. Counts per size, shard and part are all that leaves the executors.
 """
 
 from __future__ import annotations
@@ -15,61 +14,95 @@ from pyspark.sql import functions as F
 
 from statline.llm.words import saved
 
-#: Groups of links that ask to move together, and parts in which a shard's documents are numbered.
+#: Parts in which groups and a shard's documents are numbered.
 PARTS = 256
-#: Room above an even share while documents move.
-SLACK = 0.1
-
-
-def _propagate(linked: DataFrame, room: DataFrame, rounds: int) -> DataFrame:
-    """Move documents to where most of their link is, as far as ``room`` (shard, free) allows."""
-    moved = None
-    for _ in range(rounds):
-        votes = linked.groupBy("link", "shard").agg(F.count("*").alias("votes"))
-        aim = votes.groupBy("link").agg(F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard"))).alias("aim"), F.sum("votes").alias("members"))
-        # A link with many documents moves in pieces, and leaves others half of the room.
-        piece = F.when(F.col("members") > PARTS, PARTS + F.pmod(F.xxhash64("place"), F.lit(PARTS))).otherwise(F.pmod(F.xxhash64("link"), F.lit(PARTS)))
-        asked = linked.join(aim, "link").withColumn("piece", piece)
-        moves = asked.where("aim <> shard")
-        into = moves.groupBy("aim", "piece").agg(F.count("*").alias("n"))
-        total = F.sum("n").over(Window.partitionBy("aim").orderBy("piece"))
-        accepted = saved(into.withColumn("total", total).join(room, into["aim"] == room["shard"]).where(F.col("total") <= F.col("free") / F.when(F.col("piece") < PARTS, 1).otherwise(2)).select("aim", "piece", F.lit(True).alias("moves"), "n"))
-        count = accepted.agg(F.sum("n")).first()[0]
-        if not count:
-            break
-        after = asked.join(F.broadcast(accepted.drop("n")), ["aim", "piece"], "left")
-        moving = F.coalesce("moves", F.lit(False)) & (F.col("aim") != F.col("shard"))
-        moved = saved(after.select("place", "id", "size", "crc", "link", F.when(moving, F.col("aim")).otherwise(F.col("shard")).alias("shard"), F.col("shard").alias("was")))
-        change = moved.where("was <> shard").select(F.explode(F.array(F.struct(F.col("was").alias("shard"), F.lit(1).alias("by")), F.struct("shard", F.lit(-1).alias("by")))).alias("x")).groupBy("x.shard").agg(F.sum("x.by").alias("by"))
-        room = saved(room.join(change, "shard", "left").select("shard", (F.col("free") + F.coalesce("by", F.lit(0))).alias("free")))
-        linked = moved.drop("was")
-    return linked
-
-
-def shard_documents(documents: DataFrame, shards: int = 24, rounds: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+
+
+def plan(sizes: list[tuple[int, int]], room: list[int], spread: bool) -> tuple[list[tuple[int, int, int, list[tuple[int, int]]]], int]:
+    """Where groups go, given how many there are of each size, and how many documents are in groups that had to be cut.
+
+    Of the groups of a size, those numbered from a first to before a last one go to the shards listed, each with the
+    number of the group's documents up to its end. With ``spread``, shards keep equal room; otherwise they are
+    filled one by one, which can fit in more.
+    """
+    room, share, out, cut = list(room), max(room), [], []
+
+    def split(size: int, number: int) -> None:
+        pieces, done = [], 0
+        while done < size:
+            shard = room.index(max(room))
+            taken = min(size - done, room[shard])
+            room[shard] -= taken
+            done += taken
+            pieces.append((done, shard))
+        out.append((size, number, number + 1, pieces))
+
+    for size, groups in sorted(sizes, reverse=True):
+        fits = [free // size for free in room]
+        if spread and sum(fits) > groups:
+            # The least level of room that the groups don't go below, found by halving; the last few go where most is left.
+            low, high = 0, share
+            while low < high:
+                level = (low + high) // 2
+                low, high = (low, level) if sum(max(0, free - level) // size for free in room) <= groups else (level + 1, high)
+            fits = [max(0, free - low) // size for free in room]
+            for shard in sorted(range(len(room)), key=lambda s: fits[s] * size - room[s])[:groups - sum(fits)]:
+                fits[shard] += 1
+        number = 0
+        for shard, fit in enumerate(fits):
+            taken = min(fit, groups - number)
+            if taken:
+                out.append((size, number, number + taken, [(size, shard)]))
+                room[shard] -= taken * size
+                number += taken
+        for left in range(number, groups):
+            cut.append((size, left))
+            if size > share:
+                split(size, left)
+    for size, left in cut:
+        if size <= share:
+            split(size, left)
+    return out, sum(size for size, _ in cut)
+
+
+def _together(groups: DataFrame, room: list[int]) -> DataFrame:
+    """The shards of each group (``link`` and its size ``n``), as ``pieces``."""
+    sizes = [(r["n"], r["groups"]) for r in groups.groupBy("n").agg(F.count("*").alias("groups")).collect()]
+    best, _ = min((plan(sizes, room, spread) for spread in (True, False)), key=lambda p: p[1])
+    planned = groups.sparkSession.createDataFrame(best, "n long, first long, last long, pieces array<struct<end: long, shard: int>>")
+    groups = groups.withColumn("part", F.pmod("link", F.lit(PARTS)))
+    before = F.sum("groups").over(Window.partitionBy("n").orderBy("part")) - F.col("groups")
+    parts = groups.groupBy("n", "part").agg(F.count("*").alias("groups")).select("n", "part", before.alias("before"))
+    number = F.row_number().over(Window.partitionBy("n", "part").orderBy("link")) - 1
+    numbered = groups.withColumn("number", number).join(parts, ["n", "part"]).withColumn("number", F.col("number") + F.col("before"))
+    return numbered.join(F.broadcast(planned), "n").where("number >= first and number < last").select("link", "n", "pieces")
+
+
+def shard_documents(documents: DataFrame, shards: int = 24, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Deal documents into shards 0 to ``shards`` - 1 whose counts differ by one at most.
 
-    Documents with equal texts are linked and share a shard wherever the counts allow it. Returns
+    Documents with equal texts share a shard, unless no shard has room for all of them when their turn comes,
+    larger groups first. Returns
     ``doc_id``, ``size`` (the text's UTF-8 bytes plus 8), ``text_crc32``, ``shard``, and ``slot``, which
     numbers each shard's documents from 0 without gaps. Every input row gets a slot of its own, repeated
-    rows and rows without an id too; null texts count as empty and have no links. ``shards`` must be small
+    rows and rows without an id too; null texts count as empty and are not kept together. ``shards`` must be small
     enough for the driver to hold a few numbers for each.
     """
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     rows = documents.select(F.col(id_column).alias("id"), (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("crc"),
                             F.when(F.length(text) > 0, F.xxhash64(text)).alias("link"), F.xxhash64(F.col(id_column), F.monotonically_increasing_id()).alias("place"))
     rows = saved(rows.withColumn("shard", F.pmod(F.xxhash64("place", F.lit(1)), F.lit(shards)).cast("int")))
-    common = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
+    groups = saved(rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where("n > 1"))
     every = rows.count()
-    counts = rows.groupBy("shard").agg(F.count("*").alias("n"))
-    most = int(every / shards * (1 + SLACK)) + 1
-    every_shard = documents.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
-    room = saved(every_shard.join(counts, "shard", "left").select("shard", (most - F.coalesce("n", F.lit(0))).alias("free")))
-    linked = _propagate(saved(rows.join(common, "link").select("place", "id", "size", "crc", "link", "shard")), room, rounds)
-    alone = rows.join(common, "link", "left_anti").select("place", "id", "size", "crc", "link", "shard")
-    placed = saved(linked.withColumn("free", F.lit(0)).unionByName(alone.withColumn("free", F.lit(1))).withColumn("part", F.pmod("place", F.lit(PARTS)).cast("int")))
-
-    # Linked documents are numbered first, so those beyond a shard's share are ones without links if it has any.
+    even = [every // shards + (s < every % shards) for s in range(shards)]
+    # The documents of a group that was cut are dealt to its pieces by chance, in proportion.
+    chance = F.pmod(F.xxhash64("place", F.lit(2)), F.col("n"))
+    shard = F.get(F.filter("pieces", lambda p: p["end"] > chance), F.lit(0))["shard"]
+    linked = rows.drop("shard").join(_together(groups, even), "link").select("place", "id", "size", "crc", shard.alias("shard"), F.when(F.size("pieces") > 1, 1).otherwise(0).alias("free"))
+    alone = rows.join(groups, "link", "left_anti").select("place", "id", "size", "crc", "shard", F.lit(2).alias("free"))
+    placed = saved(linked.unionByName(alone).withColumn("part", F.pmod("place", F.lit(PARTS)).cast("int")))
+
+    # Whole groups are numbered first, then pieces, so those beyond a shard's share are never of a whole group.
     parts = placed.groupBy("shard", "free", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("free", "part")) - F.col("n")
     parts = parts.select("shard", "free", "part", before.alias("before"))
@@ -78,7 +111,6 @@ def shard_documents(documents: DataFrame, shards: int = 24, rounds: int = 5, id_
 
     held = dict(placed.groupBy("shard").count().collect())
     held = [held.get(s, 0) for s in range(shards)]
-    even = [every // shards + (s < every % shards) for s in range(shards)]
     surplus = list(accumulate((max(0, n - e) for n, e in zip(held, even)), initial=0))
     gaps = list(accumulate((max(0, e - n) for n, e in zip(held, even)), initial=0))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from statline.llm import decontaminate as D
 from statline.llm.mixing import mix
-from statline.llm.sharding import shard_documents
+from statline.llm.sharding import plan, shard_documents
 from tests.llm.helpers import edited, prose, words
 
 
@@ -91,13 +91,38 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     for r in got:
         if r.doc_id and 1000 <= r.doc_id < 1160:
             where[texts[r.doc_id]].add(r.shard)
-    # Room runs out beside the large group, so a few small ones stay apart.
-    assert sum(len(s) == 1 for s in where.values()) >= 30
+    assert len(where) == 40 and all(len(s) == 1 for s in where.values())
     few = shard_documents(spark.createDataFrame(rows[:3], "doc_id long, text string"), shards=7).collect()
     assert sorted(r.slot for r in few) == [0, 0, 0]
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string"), shards=7).count() == 0
 
 
+def test_shards_keep_a_table_of_copies_together(spark):
+    rows = [(i, f"copy {i // 10}") for i in range(2400)] + [(3000 + i, f"text {i}") for i in range(100)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), shards=7).collect()
+    where = defaultdict(set)
+    for r in got:
+        where[rows[r.doc_id][1] if r.doc_id < 2400 else r.doc_id].add(r.shard)
+    assert len(got) == 2500 and all(len(s) == 1 for s in where.values())
+    assert set(Counter(r.shard for r in got).values()) == {357, 358}
+
+
+def test_groups_are_cut_only_if_no_shard_has_room():
+    assert plan([(3, 2), (2, 3)], [6, 6], spread=False)[1] == 0
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        sizes = [(int(n), int(rng.integers(1, 9))) for n in rng.choice(np.arange(2, 40), 5, replace=False)]
+        every = sum(n * groups for n, groups in sizes) + int(rng.integers(0, 60))
+        room = [every // 5 + (s < every % 5) for s in range(5)]
+        for spread in (True, False):
+            held, seen = [0] * 5, Counter()
+            for size, first, last, pieces in plan(sizes, room, spread)[0]:
+                seen[size] += last - first
+                for (end, shard), start in zip(pieces, [0, *[e for e, _ in pieces]]):
+                    held[shard] += (end - start) * (last - first)
+            assert seen == dict(sizes) and all(h <= r for h, r in zip(held, room))
+
+
 def test_pipeline_keeps_clean_documents_once_per_group(spark, tmp_path):
     clean = [(i, prose(i, 120), "en", "ab"[i % 2], 0) for i in range(40)]
     item = prose(999, 30)
