@@ -16,6 +16,7 @@ from statline.llm.near_duplicates import near_duplicates
 from statline.llm.quality_rules import filter_documents
 from statline.llm.queries import read, turn_weights
 from statline.llm.sharding import shard_documents
+from statline.llm.words import unused
 from statline.session import scratch_root
 
 
@@ -25,9 +26,15 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    """One document of each group of near copies: the one with the least id, or any if none has an id."""
+    # Ids can be missing or repeated, so rows get keys of their own; these are written, since they could change if computed again.
+    key, folder = unused("row", docs), scratch_root(spark, "rows")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicates(rows, id_column=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id"), F.col(key).alias("key")))
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first")).select(F.col("first.key").alias(key))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

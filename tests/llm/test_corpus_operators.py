@@ -134,3 +134,11 @@ def test_pipeline_keeps_clean_documents_once_per_group(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in docs.collect()) == list(range(40))
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= set(range(40))
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    a, b, c, d, e = (prose(i, 120) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (8, d), (8, e), (None, e)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.near_copies(spark, df, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, a), (None, b), (7, c), (8, d), (8, e)], key=str)
