@@ -66,7 +66,7 @@ class Matcher:
         changed = [self._edit(self.items[i][1], allowed) for i in members for _ in range(-(-200 // len(members)))]
         originals = [self.items[i][1] for i in members for _ in range(-(-200 // len(members)))]
         missed, walks = np.ones(len(changed)), []
-        while not walks or (missed.mean() > 1 - recall and len(walks) < 200):
+        while not walks or missed.mean() > 1 - recall:
             walk = self.random.integers(0, 1 << 63, shortest, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
             read = np.sort(self.random.choice(shortest, SAMPLED, replace=False))
             before, after = self._values(originals, walk, read), self._values(changed, walk, read)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,18 @@ def test_items_are_found_with_up_to_a_fifth_of_their_words_changed(spark):
     assert D.find_items(df, table.limit(0)).count() == 0 and D.find_items(df.limit(0), table).count() == 0
 
 
+def test_long_items_are_found_as_often_as_short_ones():
+    rng, item = np.random.default_rng(6), prose(1, 1000).split()
+    texts = []
+    for _ in range(100):
+        text = list(item)
+        for _ in range(200):
+            at, kind = rng.integers(len(text)), rng.integers(3)
+            text[at:at + int(kind < 2)] = [f"new{rng.integers(10**6)}"] * int(kind > 0)
+        texts.append(" ".join(text))
+    assert len(D.Matcher([1], [" ".join(item)], 0.2, 0.99, 0).find(pa.array(texts))) >= 95
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rows = [(i, prose(i, 20 + i % 80), ("big", "big", "big", "mid", None)[i % 5], i) for i in range(1500)] + [(5000, None, "mid", 0), (5001, "", "void", 0)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, size long")
