@@ -16,6 +16,7 @@ from statline.llm.personal_data import find_personal_data
 from statline.llm.quality_rules import REPETITIVE, TOO_SHORT, cascade, judge_documents
 from statline.llm.recurrent_lm import score_documents
 from statline.llm.sharding import shard_documents
+from statline.llm.similar_vectors import similar_vectors
 from statline.llm.token_counts import commit_batch, count_tokens, differences, totals
 from statline.llm.url_filter import judge_urls
 from statline.llm.words import saved
@@ -38,6 +39,11 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(read(spark, root, "documents"), shingle=3, percent=85)
 
 
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.93."""
+    return similar_vectors(read(spark, root, "embeddings"), cosine=0.93)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts that describe each text, whether it fails the two basic rules, and whether all rules keep it."""
     found = judge_documents(read(spark, root, "documents"))
