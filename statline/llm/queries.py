@@ -5,11 +5,12 @@ Every function takes a session and the folder that holds the Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statline.llm.chat_format import format_turns, join_turns, learned_text, read_turns
 from statline.llm.decontaminate import find_items
+from statline.llm.manifest import manifest
 from statline.llm.mixing import mix
 from statline.llm.near_duplicates import near_duplicates
 from statline.llm.personal_data import find_personal_data
@@ -44,6 +45,13 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     return similar_vectors(read(spark, root, "embeddings"), cosine=0.93)
 
 
+def document_proofs(documents: DataFrame, found: Column) -> DataFrame:
+    """Whether each document, by its digest as found now, still belongs to the root over all documents."""
+    beside = F.array_join(F.transform("beside", lambda level: F.concat(level["before"], level["after"])), "")
+    folded = F.element_at("version", -1)
+    return manifest(documents, found).select("doc_id", "leaf", "subroot", "root", F.sha2(beside.cast("binary"), 256).alias("proof_sha256"), folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts that describe each text, whether it fails the two basic rules, and whether all rules keep it."""
     found = judge_documents(read(spark, root, "documents"))
