@@ -20,6 +20,7 @@ from statline.llm.sharding import shard_documents
 from statline.llm.similar_vectors import similar_vectors
 from statline.llm.token_counts import commit_batch, count_tokens, differences, totals
 from statline.llm.url_filter import judge_urls
+from statline.llm.whitening import whiten
 from statline.llm.words import saved
 from statline.session import scratch_root
 
@@ -45,6 +46,11 @@ def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     return similar_vectors(read(spark, root, "embeddings"), cosine=0.93)
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings along the four components of the largest variance."""
+    return whiten(read(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
 def document_proofs(documents: DataFrame, found: Column) -> DataFrame:
     """Whether each document, by its digest as found now, still belongs to the root over all documents."""
     beside = F.array_join(F.transform("beside", lambda level: F.concat(level["before"], level["after"])), "")
