@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.words import VALUES, Words, mix, saved, words
+from statline.llm.words import VALUES, Words, mix, portions, saved, words
 
 #: Words with weights of their own, words in each of their classes, classes of all other words, size of the state.
 HEAD, WITHIN, TAIL, STATE = 2048, 64, 64, 16
 #: Words whose counts every task has at hand; those of rarer ones are joined.
 COUNTED = 100_000
 #: Words in a window, and documents read side by side while learning and while scoring.
-WINDOW, LEARNED_TOGETHER, SCORED_TOGETHER = 32, 64, 512
+WINDOW, LEARNED_TOGETHER, SCORED_TOGETHER = 32, 128, 512
 #: The size of a change of the weights; there is one after every window.
 RATE = 0.01
 #: The end of a document, as a word.
@@ -51,7 +51,7 @@ def word_class(found: Words) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         found = words(batch["text"])
         order = np.argsort(found.hashes, kind="stable")
         ordered = found.hashes[order]
@@ -69,7 +69,15 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(COUNTED).toPandas()
+    # A histogram says which count about COUNTED words reach, so only these are sent, however many partitions there are.
+    step = F.floor(16 * F.log2("n"))
+    frequent, least = 0, None
+    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
+        frequent += row["words"]
+        if frequent > COUNTED:
+            break
+        least = row["n"]
+    top = counts.where(F.col("n") >= (least or 2 ** 62)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     tail = np.full(TAIL, 0.5)
     for row in counts.groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("n")).collect():
         tail[row["class"]] += row["n"]
@@ -80,6 +88,24 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(hashes[order], top["n"].to_numpy()[order], order, tail, tokens, types)
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` for many rows, in parts so small that they are computed in one thread: a task has one core."""
+    size = max(1, 200_000 // (a.shape[1] * b.shape[1]))
+    parts = len(a) // size
+    whole = parts * size
+    return np.concatenate([(a[:whole].reshape(parts, size, -1) @ b).reshape(whole, b.shape[1]), a[whole:] @ b]) if parts else a @ b
+
+
+def joint(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` for many rows, in such parts."""
+    size = max(1, 200_000 // (a.shape[1] * b.shape[1]))
+    parts = len(a) // size
+    whole = parts * size
+    if not parts:
+        return a.T @ b
+    return (a[:whole].reshape(parts, size, -1).transpose(0, 2, 1) @ b[:whole].reshape(parts, size, -1)).sum(axis=0) + a[whole:].T @ b[whole:]
+
+
 class Model:
     """The network's weights, in single precision."""
 
@@ -113,7 +139,7 @@ class Model:
         """The logarithmic probability of each target (within its class only for frequent words), and the error of the states."""
         w, each = self.weights, np.arange(len(targets))
         classes = np.where(targets < HEAD, targets // WITHIN, targets - HEAD + HEAD // WITHIN)
-        scores = states @ w["class"] + w["class_bias"]
+        scores = product(states, w["class"]) + w["class_bias"]
         scores -= scores.max(axis=1, keepdims=True)
         shares = np.exp(scores)
         total = shares.sum(axis=1)
@@ -121,14 +147,14 @@ class Model:
         if grads is not None:
             shares /= total[:, None]
             shares[each, classes] -= 1
-            grads["class"], grads["class_bias"] = states.T @ shares, shares.sum(axis=0)
-            errors = shares @ w["class"].T
+            grads["class"], grads["class_bias"] = joint(states, shares), shares.sum(axis=0)
+            errors = product(shares, w["class"].T)
         order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(HEAD // WITHIN + 1))
         for c in np.flatnonzero(np.diff(bounds)):
             rows = order[bounds[c]:bounds[c + 1]]
             target, here = targets[rows] % WITHIN, np.arange(len(rows))
-            scores = states[rows] @ w["word"][c] + w["word_bias"][c]
+            scores = product(states[rows], w["word"][c]) + w["word_bias"][c]
             scores -= scores.max(axis=1, keepdims=True)
             shares = np.exp(scores)
             total = shares.sum(axis=1)
@@ -136,8 +162,8 @@ class Model:
             if grads is not None:
                 shares /= total[:, None]
                 shares[here, target] -= 1
-                grads["word"][c], grads["word_bias"][c] = states[rows].T @ shares, shares.sum(axis=0)
-                errors[rows] += shares @ w["word"][c].T
+                grads["word"][c], grads["word_bias"][c] = joint(states[rows], shares), shares.sum(axis=0)
+                errors[rows] += product(shares, w["word"][c].T)
         return out, errors
 
     def learn(self, tokens: np.ndarray, kept: list, states: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
@@ -224,7 +250,7 @@ def train(texts: DataFrame, known: Vocabulary) -> Model:
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, n = Model(known), 0
-        for batch in batches:
+        for batch in portions(batches):
             found = words(batch["text"])
             n += len(found.hashes)
             model.read(_sequences(found, _tokens(found, known)[1], _end(known)), LEARNED_TOGETHER, learning=True)
@@ -263,7 +289,7 @@ def score_documents(documents: DataFrame, held_out: Column, id_column: str = "do
         chance, tail = np.append(np.log10(known.counts + 0.5), 0.0), np.log10(known.tail)
         end = _end(known)
         at_end = np.flatnonzero(known.hashes == END)
-        for batch in batches:
+        for batch in portions(batches):
             found = words(batch["text"])
             at, tokens = _tokens(found, known) if len(known.hashes) else (np.full(len(found.hashes), -1), HEAD + word_class(found))
             likely = model.read(_sequences(found, tokens, end), SCORED_TOGETHER) / np.log(10)

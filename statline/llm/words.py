@@ -95,6 +95,17 @@ def _slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 2048, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a bounded number of rows and bytes, whatever the session's batch size; a longer text is a part of its own."""
+    for batch in batches:
+        _, bounds = text_bytes(batch[column])
+        at = 0
+        while at < len(batch):
+            end = max(at + 1, min(at + rows, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def words(texts: pa.Array) -> Words:
     """The words of each text."""
     data, bounds = text_bytes(texts)
