@@ -9,6 +9,7 @@ their count, so every word of the corpus, and an unknown one, has a probability.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,8 +24,8 @@ from statline.llm.words import VALUES, Words, mix, portions, saved, words
 HEAD, WITHIN, TAIL, STATE = 2048, 64, 64, 16
 #: Words whose counts every task has at hand; those of rarer ones are joined.
 COUNTED = 100_000
-#: Words in a window, and documents read side by side while learning and while scoring.
-WINDOW, LEARNED_TOGETHER, SCORED_TOGETHER = 32, 128, 512
+#: Words of each document in a window, and documents read side by side while learning and while scoring.
+WINDOW, LEARNED_TOGETHER, SCORED_TOGETHER = 32, 96, 256
 #: The size of a change of the weights; there is one after every window.
 RATE = 0.01
 #: The end of a document, as a word.
@@ -106,6 +107,14 @@ def joint(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:whole].reshape(parts, size, -1).transpose(0, 2, 1) @ b[:whole].reshape(parts, size, -1)).sum(axis=0) + a[whole:].T @ b[whole:]
 
 
+def exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of scores and their sum in each row; large scores are lowered first, which changes no share."""
+    if scores.size and (scores.max() > 60 or scores.min() < -60):
+        scores -= scores.max(axis=1, keepdims=True)
+    shares = np.exp(scores)
+    return shares, shares.sum(axis=1)
+
+
 class Model:
     """The network's weights, in single precision."""
 
@@ -122,10 +131,11 @@ class Model:
         self.moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
         self.steps = 0
 
-    def states(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """The state after each step over ``tokens`` (steps x documents), and what learning needs."""
+    def states(self, tokens: np.ndarray, state: np.ndarray, going_on: np.ndarray) -> tuple[np.ndarray, list]:
+        """The state after each step over ``tokens`` (steps x documents), and what learning needs; it is 0 where a document begins."""
         inputs, recurrent, out, kept = self.weights["input"][tokens], self.weights["state"], [], []
-        for given in inputs:
+        for given, carried in zip(inputs, going_on):
+            state = state * carried
             own = state @ recurrent
             gates = 0.5 * np.tanh(0.5 * (given[:, :2 * STATE] + own[:, :2 * STATE])) + 0.5
             update, reset = gates[:, :STATE], gates[:, STATE:]
@@ -140,9 +150,7 @@ class Model:
         w, each = self.weights, np.arange(len(targets))
         classes = np.where(targets < HEAD, targets // WITHIN, targets - HEAD + HEAD // WITHIN)
         scores = product(states, w["class"]) + w["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        shares = np.exp(scores)
-        total = shares.sum(axis=1)
+        shares, total = exponentials(scores)
         out, errors = scores[each, classes] - np.log(total), None
         if grads is not None:
             shares /= total[:, None]
@@ -155,9 +163,7 @@ class Model:
             rows = order[bounds[c]:bounds[c + 1]]
             target, here = targets[rows] % WITHIN, np.arange(len(rows))
             scores = product(states[rows], w["word"][c]) + w["word_bias"][c]
-            scores -= scores.max(axis=1, keepdims=True)
-            shares = np.exp(scores)
-            total = shares.sum(axis=1)
+            shares, total = exponentials(scores)
             out[rows] += scores[here, target] - np.log(total)
             if grads is not None:
                 shares /= total[:, None]
@@ -166,21 +172,22 @@ class Model:
                 errors[rows] += product(shares, w["word"][c].T)
         return out, errors
 
-    def learn(self, tokens: np.ndarray, kept: list, states: np.ndarray, targets: np.ndarray, real: np.ndarray) -> None:
+    def learn(self, tokens: np.ndarray, kept: list, states: np.ndarray, targets: np.ndarray, real: np.ndarray, going_on: np.ndarray) -> None:
         """Change the weights after one window; errors go back to its first word."""
         grads = {name: np.zeros_like(w) for name, w in self.weights.items()}
         flat = np.zeros_like(states)
         flat[real] = self.predict(states[real], targets[real], grads)[1]
-        later, inputs = np.zeros_like(states[0]), np.zeros((*tokens.shape, 3 * STATE), np.float32)
+        before, update, reset, new, own = (np.stack(part) for part in zip(*kept))
+        to_new, to_update, to_reset = (1 - update) * (1 - new * new), (before - new) * update * (1 - update), own * reset * (1 - reset)
+        later, inputs, through = np.zeros_like(states[0]), *np.zeros((2, *tokens.shape, 3 * STATE), np.float32)
         for t in range(len(kept) - 1, -1, -1):
-            before, update, reset, new, own = kept[t]
             error = flat[t] + later
-            d_new = error * (1 - update) * (1 - new * new)
-            d_update, d_reset = error * (before - new) * update * (1 - update), d_new * own * reset * (1 - reset)
-            inputs[t] = np.concatenate([d_update, d_reset, d_new], axis=1)
-            through = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-            grads["state"] += before.T @ through
-            later = error * update + through @ self.weights["state"].T
+            d_new = error * to_new[t]
+            through[t, :, :STATE], through[t, :, STATE:2 * STATE] = error * to_update[t], d_new * to_reset[t]
+            through[t, :, 2 * STATE:], inputs[t, :, 2 * STATE:] = d_new * reset[t], d_new
+            later = (error * update[t] + through[t] @ self.weights["state"].T) * going_on[t]
+        inputs[:, :, :2 * STATE] = through[:, :, :2 * STATE]
+        grads["state"] = joint(before.reshape(-1, STATE), through.reshape(-1, 3 * STATE))
         order = np.argsort(tokens, axis=None, kind="stable")
         ordered = tokens.reshape(-1)[order]
         first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -194,33 +201,41 @@ class Model:
             self.weights[name] -= RATE * (mean / (1 - 0.9 ** self.steps)) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-6)
 
     def read(self, documents: list[np.ndarray], together: int, learning: bool = False) -> np.ndarray:
-        """Go through whole documents, each a sequence of tokens; return their likelihoods, or learn from every window."""
-        out = np.zeros(len(documents))
-        order = sorted(range(len(documents)), key=lambda i: -len(documents[i]))
-        for at in range(0, len(order), together):
-            rows = order[at:at + together]
-            lengths = np.array([len(documents[i]) for i in rows])
-            state = np.zeros((len(rows), STATE), np.float32)
-            last = np.full(len(rows), documents[rows[0]][-1])
-            for begin in range(0, lengths[0], WINDOW):
-                active = int((lengths > begin).sum())
-                size = min(WINDOW, lengths[0] - begin)
-                targets = np.zeros((active, size), np.int64)
-                for k in range(active):
-                    part = documents[rows[k]][begin:begin + size]
-                    targets[k, :len(part)] = part
-                real = (np.arange(begin, begin + size) < lengths[:active, None]).T
-                inputs = np.concatenate([last[:active, None], targets[:, :-1]], axis=1).T
-                last, targets = targets[:, -1], targets.T
-                # The state before a word predicts it; the first word of a document has the end of another before it.
-                states, kept = self.states(inputs, state[:active])
-                state = states[-1]
-                if learning:
-                    self.learn(inputs, kept, states, targets, real)
-                else:
-                    chances = np.zeros(real.shape)
-                    chances[real] = self.predict(states[real], targets[real])[0]
-                    out[rows[:active]] += chances.sum(axis=0)
+        """Go through whole documents, each a sequence of tokens; return their likelihoods, or learn from every window.
+
+        Documents follow each other in up to ``together`` lanes of about equal length, so that windows are full.
+        """
+        out, lanes = np.zeros(len(documents)), [(0, k, []) for k in range(min(together, len(documents)))]
+        for i in sorted(range(len(documents)), key=lambda i: -len(documents[i])):
+            length, k, lane = lanes[0]
+            heapq.heapreplace(lanes, (length + len(documents[i]), k, [*lane, i]))
+        lanes.sort(reverse=True)
+        lengths = np.array([length for length, _, _ in lanes])
+        tokens = [np.concatenate([documents[i] for i in lane]) for _, _, lane in lanes]
+        owners = [np.repeat(lane, [len(documents[i]) for i in lane]) for _, _, lane in lanes]
+        state = np.zeros((len(lanes), STATE), np.float32)
+        # Before each document stands the end of another.
+        last, owner = np.full(len(lanes), documents[0][-1] if documents else 0), np.full(len(lanes), -1)
+        begin = 0
+        while active := int((lengths > begin).sum()):
+            # When few lanes are left, windows get longer, so that each has about as many words.
+            size = min(WINDOW * max(1, together // active), int(lengths[0]) - begin)
+            targets, own = np.zeros((active, size), np.int64), np.full((active, size), -1)
+            for k in range(active):
+                part = slice(begin, min(begin + size, lengths[k]))
+                targets[k, :part.stop - begin], own[k, :part.stop - begin] = tokens[k][part], owners[k][part]
+            inputs = np.concatenate([last[:active, None], targets[:, :-1]], axis=1).T
+            going_on = (own == np.concatenate([owner[:active, None], own[:, :-1]], axis=1)).T[:, :, None].astype(np.float32)
+            last, owner, targets, own = targets[:, -1], own[:, -1], targets.T, own.T
+            real = own >= 0
+            # The state before a word predicts it.
+            states, kept = self.states(inputs, state[:active], going_on)
+            state = states[-1]
+            if learning:
+                self.learn(inputs, kept, states, targets, real, going_on)
+            else:
+                out += np.bincount(own[real], self.predict(states[real], targets[real])[0], len(documents))
+            begin += size
         return out
 
 

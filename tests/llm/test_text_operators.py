@@ -16,7 +16,7 @@ from statline.llm import personal_data as P
 from statline.llm import token_counts as T
 from statline.llm.chat_format import Template, format_turns, join_turns
 from statline.llm.queries import conversation_digests
-from statline.llm.recurrent_lm import LEARNED_TOGETHER, WINDOW, Model, count_words, score_documents, train, vocabulary
+from statline.llm.recurrent_lm import LEARNED_TOGETHER, TAIL, WINDOW, Model, Vocabulary, count_words, score_documents, train, vocabulary
 from statline.llm.url_filter import judge_urls
 from tests.llm.helpers import prose, words
 
@@ -133,5 +133,19 @@ def test_the_language_model_learns_from_every_window(spark):
     known = vocabulary(count_words(texts))
     fresh, learned = Model(known), train(texts, known)
     assert not np.array_equal(fresh.weights["state"], learned.weights["state"])
-    fresh.read([np.arange(9 * WINDOW)], LEARNED_TOGETHER, learning=True)
+    fresh.read([np.arange(9 * WINDOW)], 1, learning=True)
     assert fresh.steps == 9
+    # A document read with room for many is learned from in longer windows, up to its last word.
+    for end in (1, 2):
+        other = Model(known)
+        other.read([np.append(np.arange(9 * WINDOW), end)], LEARNED_TOGETHER, learning=True)
+        assert other.steps >= 1 and not np.array_equal(other.weights["word"], fresh.weights["word"])
+        fresh = other
+
+
+def test_likelihoods_do_not_depend_on_other_documents():
+    rng = np.random.default_rng(1)
+    model = Model(Vocabulary(np.arange(3000, dtype=np.uint64), np.full(3000, 5), np.arange(3000), np.full(TAIL, 0.5), 15000, 3000))
+    documents = [rng.integers(0, 2000, n) for n in (1, 700, 3, 40, 32, 33, 5000, 1, 64)]
+    alone = [model.read([d], 1)[0] for d in documents]
+    assert np.allclose(model.read(documents, 4), alone, rtol=1e-4) and np.allclose(model.read(documents, 256), alone, rtol=1e-4)
