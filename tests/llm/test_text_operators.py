@@ -146,6 +146,6 @@ def test_the_language_model_learns_from_every_window(spark):
 def test_likelihoods_do_not_depend_on_other_documents():
     rng = np.random.default_rng(1)
     model = Model(Vocabulary(np.arange(3000, dtype=np.uint64), np.full(3000, 5), np.arange(3000), np.full(TAIL, 0.5), 15000, 3000))
-    documents = [rng.integers(0, 2000, n) for n in (1, 700, 3, 40, 32, 33, 5000, 1, 64)]
+    documents = [np.append(rng.integers(1, 2000, n), 0) for n in (1, 700, 3, 40, 32, 33, 5000, 1, 64)]
     alone = [model.read([d], 1)[0] for d in documents]
     assert np.allclose(model.read(documents, 4), alone, rtol=1e-4) and np.allclose(model.read(documents, 256), alone, rtol=1e-4)
