@@ -8,6 +8,7 @@ import tempfile
 import duckdb
 import pytest
 
+from statline.plans.warehouse import wide_rows
 from statline.session import build_session
 
 
@@ -25,6 +26,12 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session")
+def wide(spark, data_dir) -> dict[str, list[dict]]:
+    """The wide rows of the small and the odd tables."""
+    return {scale: [r.asDict() for r in wide_rows(spark, f"{data_dir}/{scale}").collect()] for scale in ("sf0.001", "odd")}
+
+
 def duck_rows(folder: str, sql: str):
     """Run SQL in DuckDB over views named like the Parquet tables in ``folder``."""
     con = duckdb.connect()

@@ -11,18 +11,11 @@ import numpy as np
 import pytest
 
 from statline.operators.change_points import cut_series
-from statline.plans import dashboard, ingest, insight
-from statline.sources.tables import read_table
+from statline.plans import ingest, insight
 
 SCALES = ["sf0.001", "odd"]
 
 
-@pytest.fixture(scope="module")
-def wide(spark, data_dir):
-    """The wide rows of each table set, as dictionaries."""
-    return {scale: [r.asDict() for r in dashboard.star_join_rates(spark, f"{data_dir}/{scale}").collect()] for scale in SCALES}
-
-
 def daily_means(rows) -> dict:
     """Each hero's mean win rate by day."""
     values = defaultdict(lambda: defaultdict(list))
