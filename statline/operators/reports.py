@@ -32,14 +32,13 @@ def rows_of_day(wide: DataFrame, as_of: DateLike = None) -> DataFrame:
     return as_of_day(wide, as_of)
 
 
-def daily_summary(wide: DataFrame, as_of: DateLike = None, top: int = 10) -> DataFrame:
-    """Top heroes of the day by mean win rate, with mean pick and rank.
+def day_summaries(wide: DataFrame, top: int = 10) -> DataFrame:
+    """Top heroes of each day by mean win rate, with mean pick and rank.
 
     Ranked on the unrounded mean (nulls last, ties by hero); the means are
     reported rounded half up to two decimals.
     """
-    day = rows_of_day(wide, as_of)
-    means = rate_means(day, ["snapshot_date", "hero", "role"])
+    means = rate_means(wide, ["snapshot_date", "hero", "role"])
     ranked = top_k_per_group(
         means, ["snapshot_date"],
         [F.col("mean_win").desc_nulls_last(), "hero", F.col("role").asc_nulls_last()],
@@ -48,6 +47,11 @@ def daily_summary(wide: DataFrame, as_of: DateLike = None, top: int = 10) -> Dat
         "snapshot_date", "hero", "role", "mean_win", "mean_pick", "ranking")
 
 
+def daily_summary(wide: DataFrame, as_of: DateLike = None, top: int = 10) -> DataFrame:
+    """The summary of one day, by default the latest."""
+    return day_summaries(rows_of_day(wide, as_of), top)
+
+
 def platform_gap(wide: DataFrame, as_of: DateLike = None, first: str = "PC",
                  second: str = "Console") -> DataFrame:
     """Per hero on the run date: mean win on two platforms and their difference.

@@ -19,8 +19,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.functions.calendar import (DAY_NAMES_EN, DAY_NAMES_ES, SNAPSHOT_TIME, day_name,
-                                         is_weekend)
+from statline.functions.calendar import (DAY_NAMES_EN, DAY_NAMES_ES, SNAPSHOT_TIME, business_date,
+                                         day_name, is_weekend)
 from statline.operators import catch_up as CU
 from statline.operators import cleaning as C
 from statline.operators import dimensions as D
@@ -28,11 +28,12 @@ from statline.operators import enrich as EN
 from statline.operators import reports as R
 from statline.operators.filters import DateLike, _as_date
 from statline.operators.star import wide_rates
-from statline.plans.ingest import CLEAN_CTE, _SLUG
+from statline.plans.ingest import BUSINESS_ZONE, CLEAN_CTE, _SLUG
 from statline.session import scratch_root, stored
 from statline.sources import pages as P
 from statline.sources.store import DIMENSIONS, Store
 from statline.sources.tables import Tables
+from statline.streaming.incremental import latest_delivery, valid_rows
 
 Step = Callable[[str], None]
 
@@ -158,6 +159,50 @@ def catch_up_load(spark: SparkSession, root: str, warehouse: str | None = None,
     return CU.with_ids(cells, {name: store.read(name) for name in DIMENSIONS}).select(*LOADED_WITH_IDS)
 
 
+CORRECTED = LOADED_WITH_IDS + ["old_win_rate", "old_pick_rate", "action"]
+
+
+def late_correction_load(spark: SparkSession, root: str, warehouse: str | None = None, zone: str = BUSINESS_ZONE,
+                         mode_queue: dict[str, int] = EN.MODE_QUEUE) -> DataFrame:
+    """Bring observations that landed after their day into days that were loaded before.
+
+    Returns the facts that were added or whose rates changed, with the old rates. Late rows that can't be
+    loaded are written to ``late_not_loaded`` with the reason, and the summary of every corrected day to
+    ``corrected_summaries``. Facts are written last, so a run that broke off is repeated by the next one;
+    after a whole run the next changes nothing.
+    """
+    store = managed(spark, root, warehouse)
+    late = Tables(spark, root).raw_observations.where(business_date(F.col("landed_at"), zone) > F.col("snapshot_date"))
+    late = late.join(D.rows_per_date(store.read("fact_rates"), store.read("dim_time")), "snapshot_date", "left_semi")
+    modes, roster = EN.mode_queue_table(spark, mode_queue), store.read("roster")
+    rows = stored(CU.with_hero(latest_delivery(valid_rows(late)), roster, modes))
+    rejected = C.rejected_rows(late).distinct().withColumnRenamed("reject_reason", "problem")
+    store.replace(rows.where("problem is not null").unionByName(rejected.select("problem", *C.OBS_KEY, "batch_id", "seq", *[C.to_rate(F.when(F.abs(c) <= 100, F.col(c))).alias(c) for c in ("win_rate", "pick_rate")]),
+                                                                allowMissingColumns=True), "late_not_loaded")
+
+    cells = stored(CU.every_cell(rows.where("problem is null"), modes, store.read("dim_scenario")))
+    dims = {name: store.read(name) for name in DIMENSIONS}
+    whole = {name: stored(dim) for name, dim in CU.complete_dimensions(cells, roster, dims).items()}
+    new = CU.with_ids(cells, whole).select(*LOADED_WITH_IDS)
+    ids = ["hero_id", "context_id", "scenario_id", "time_id"]
+    facts = store.read("fact_rates").select(*ids, "snapshot_date", "win_rate", "pick_rate")
+    old = facts.select(*ids, F.col("win_rate").alias("old_win_rate"), F.col("pick_rate").alias("old_pick_rate"), F.lit("replaced").alias("action"))
+    same = F.col("win_rate").eqNullSafe(F.col("old_win_rate")) & F.col("pick_rate").eqNullSafe(F.col("old_pick_rate"))
+    changed = new.join(old, ids, "left").where(F.col("action").isNull() | ~same)
+    changed = stored(changed.withColumn("action", F.coalesce("action", F.lit("added"))).select(*CORRECTED))
+    # One value per calendar day.
+    days = [r[0] for r in changed.select("snapshot_date").distinct().collect()]
+    if days:
+        for name, dim in whole.items():
+            store.replace(dim, name)
+        kept = facts.where(F.col("snapshot_date").isin(days)).join(changed, ids, "left_anti")
+        corrected = stored(kept.unionByName(changed.select(*kept.columns)))
+        wide = wide_rates(corrected, *[whole[name] for name in ("dim_hero", "dim_context", "dim_scenario", "dim_time")])
+        store.write_fact_days(R.day_summaries(wide), "corrected_summaries")
+        store.write_fact_days(corrected)
+    return changed
+
+
 def daily_load(spark: SparkSession, root: str, warehouse: str | None = None,
                as_of: DateLike = None, mode_queue: dict[str, int] = EN.MODE_QUEUE,
                on_step: Step | None = None) -> DataFrame:
