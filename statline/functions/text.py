@@ -54,7 +54,7 @@ def slugify(name: Column) -> Column:
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their unaccented base letters, from Unicode decomposition."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         base = unicodedata.normalize("NFKD", ch)
         base = "".join(b for b in base if not unicodedata.combining(b))

@@ -81,7 +81,12 @@ CLEAN_COLUMNS = ["seq", "snapshot_date", "slug", "platform", "region", "queue",
 
 def clean_observations(raw: DataFrame) -> DataFrame:
     """Kept observations: one per key, text normalised, rates as DECIMAL(5,2)."""
-    valid = with_reasons(raw).where(F.col("reject_reason").isNull())
+    return kept_rows(with_reasons(raw))
+
+
+def kept_rows(tagged: DataFrame) -> DataFrame:
+    """The kept observations among rows that ``with_reasons`` tagged."""
+    valid = tagged.where(F.col("reject_reason").isNull())
     kept = first_per_key(valid.select(*CLEAN_COLUMNS))
     return kept.select("seq", "snapshot_date", "slug", "platform", "region", "queue", "tier",
                        to_rate(F.col("win_rate")).alias("win_rate"),
@@ -96,18 +101,18 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows per outcome (first failing rule, duplicate, kept) plus a total."""
     tagged = with_reasons(raw)
-    rejects = (tagged.where(F.col("reject_reason").isNotNull())
-               .groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rows")))
-    per_key = tagged.where(F.col("reject_reason").isNull()).groupBy(*OBS_KEY).agg(
-        F.count(F.lit(1)).alias("n"))
-    survivors = per_key.agg(F.count(F.lit(1)).alias("kept"), F.sum(F.col("n") - 1).alias("dup"))
-    outcome = survivors.select(F.inline(F.array(
-        F.struct(F.lit("duplicate").alias("reason"), F.col("dup").cast("long").alias("rows")),
-        F.struct(F.lit("kept").alias("reason"), F.col("kept").cast("long").alias("rows")))))
-    parts = rejects.unionByName(outcome).where(F.col("rows") > 0)
-    total = raw.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("total").alias("reason"), "rows")
-    counts = parts.unionByName(total)
-    return (counts.join(F.broadcast(total.select(F.col("rows").alias("all"))), how="inner")
+    # The table is read once: valid rows are counted per key, rejected ones per reason.
+    keys = [F.when(F.col("reject_reason").isNull(), F.col(k)).alias(k) for k in OBS_KEY]
+    per_key = tagged.groupBy("reject_reason", *keys).agg(F.count(F.lit(1)).alias("n"))
+    valid = F.col("reject_reason").isNull()
+    sums = per_key.groupBy("reject_reason").agg(F.sum("n").alias("n"), F.sum(F.when(valid, 1)).alias("kept"))
+    # At most four rows, which become one with a list of all outcomes; an empty table has a total of 0.
+    parts = F.when(valid, F.array(F.struct(F.lit("kept").alias("reason"), F.col("kept").alias("rows")),
+                                  F.struct(F.lit("duplicate").alias("reason"), (F.col("n") - F.col("kept")).alias("rows")))) \
+        .otherwise(F.array(F.struct(F.col("reject_reason").alias("reason"), F.col("n").alias("rows"))))
+    whole = sums.agg(F.flatten(F.collect_list(parts)).alias("parts"), F.coalesce(F.sum("n"), F.lit(0)).alias("all"))
+    total = F.array(F.struct(F.lit("total").alias("reason"), F.col("all").alias("rows")))
+    return (whole.select("all", F.inline(F.concat(total, F.filter("parts", lambda p: p["rows"] > 0))))
             .select("reason", "rows", F.try_divide("rows", "all").alias("share")))
 
 

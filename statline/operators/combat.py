@@ -46,12 +46,16 @@ def combat_win_link(fact_combat: DataFrame, fact_rates: DataFrame, dim_hero: Dat
     roles = dim_hero.where(F.col("role").isNotNull()).select("hero_id", "role")
     pairs = (fact_combat.join(fact_rates.select(*ids, F.col("win_rate").cast("double").alias("win")), ids)
              .join(roles, "hero_id"))
+    usable = {m: F.when(F.col("win").isNotNull() & ~F.isnan(m) & (F.abs(m) != float("inf")), F.col(m)) for m in COMBAT_MEASURES}
+    # Measures are taken as shares of their largest value, so that squares of very large or small ones stay numbers.
+    largest = pairs.groupBy(F.col("role").alias("of_role")).agg(*[F.max(F.abs(x)).alias(f"largest_{m}") for m, x in usable.items()])
     figures = []
-    for m in COMBAT_MEASURES:
-        usable = F.col("win").isNotNull() & ~F.isnan(m) & (F.abs(m) != float("inf"))
-        x, y = F.when(usable, F.col(m)), F.when(usable, F.col("win"))
-        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        figures.append(F.struct(F.lit(m).alias("measure"), F.count(x).alias("pairs"),
-                                F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y))))
-                                .alias("correlation")).alias(m))
-    return pairs.groupBy("role").agg(*figures).select("role", F.inline(F.array(*COMBAT_MEASURES)))
+    for m, value in usable.items():
+        x, y = F.try_divide(value, f"largest_{m}"), F.when(value.isNotNull(), F.col("win"))
+        link = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        varied = (F.min(value) < F.max(value)) & (F.min(y) < F.max(y))
+        figures.append(F.struct(F.lit(m).alias("measure"), F.count(value).alias("pairs"),
+                                F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), link))).alias("correlation")).alias(m))
+    # A handful of roles.
+    scaled = pairs.join(F.broadcast(largest), F.col("role") == F.col("of_role"))
+    return scaled.groupBy("role").agg(*figures).select("role", F.inline(F.array(*COMBAT_MEASURES)))

@@ -70,10 +70,11 @@ def clean_observations(spark: SparkSession, root: str, out: str | None = None) -
     and a one-row record of rows in, kept and dropped; returns the kept rows.
     """
     out = out or scratch_root(spark, "clean")
-    raw = Tables(spark, root).raw_observations
-    kept = write_table(C.clean_observations(raw), out, "clean_observations")
-    write_table(C.rejected_rows(raw), out, "quarantine")
-    write_table(C.run_record(raw, kept), out, "cleaning_runs")
+    # Rows are read, normalised and judged once; all three results come from what that wrote.
+    tagged = write_table(C.with_reasons(Tables(spark, root).raw_observations), out, "judged_observations")
+    kept = write_table(C.kept_rows(tagged), out, "clean_observations")
+    write_table(tagged.where("reject_reason is not null"), out, "quarantine")
+    write_table(C.run_record(tagged, kept), out, "cleaning_runs")
     return kept
 
 

@@ -67,3 +67,22 @@ def test_cleaning_is_idempotent_and_partition_independent(spark):
     assert sorted(tuple(r) for r in again.collect()) == once
     spread = C.clean_observations(df.repartition(7))
     assert sorted(tuple(r) for r in spread.collect()) == once
+
+
+def test_the_audit_reads_the_table_once(spark, data_dir):
+    from statline.plans import ingest
+
+    audit = ingest.cleaning_audit(spark, f"{data_dir}/sf0.001")
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+
+
+def test_cleaning_keeps_a_record(spark, data_dir, tmp_path):
+    from statline.plans import ingest
+
+    kept = ingest.clean_observations(spark, f"{data_dir}/odd", str(tmp_path)).count()
+    record = spark.read.parquet(f"{tmp_path}/cleaning_runs.parquet").first()
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine.parquet")
+    audit = {r.reason: r.rows for r in ingest.cleaning_audit(spark, f"{data_dir}/odd").collect()}
+    assert (record.rows_in, record.kept, record.dropped) == (audit["total"], kept, audit["total"] - kept)
+    assert rejected.where("reject_reason is null").count() == 0 and rejected.count() == sum(audit[r] for r in ("missing_slug", "missing_rate", "out_of_range") if r in audit)
