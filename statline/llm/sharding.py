@@ -1,8 +1,10 @@
-"""Shards of even size that keep documents with equal texts together.
+"""Shards of even size that keep documents with equal texts together, by balanced label propagation.
 
-Groups of equal texts are dealt out first, from the largest to the smallest, each to a shard that has room for
-all of it. Only the number of groups of each size is needed to plan this. What fits nowhere as a whole is cut.
-Documents without copies fill the shards up. Counts per size, shard and part are all that leaves the executors.
+Every document starts in a shard by chance. In each round a group of equal texts turns to the shard that already
+holds most of its documents, and moves there as a whole if the shard's quota allows it; refused groups try again
+with the room that is left, until nothing moves. Groups too large for quotas are dealt out before, from the largest
+to the smallest, and what fits nowhere is cut. Documents without copies fill the shards up. Counts per size, shard
+and part are all that leaves the executors.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 
 from statline.llm.words import saved
 
-#: Parts in which groups and a shard's documents are numbered.
-PARTS = 256
+#: Rows that one task numbers; larger tables are numbered in more parts.
+PART_ROWS = 1_000_000
+#: Groups above this share of a shard are dealt out first.
+LARGE = 0.05
 
 
 def plan(sizes: list[tuple[int, int]], room: list[int], spread: bool) -> tuple[list[tuple[int, int, int, list[tuple[int, int]]]], int]:
@@ -65,12 +69,38 @@ def plan(sizes: list[tuple[int, int]], room: list[int], spread: bool) -> tuple[l
     return out, sum(size for size, _ in cut)
 
 
-def _together(groups: DataFrame, room: list[int]) -> DataFrame:
+def propagate(groups: DataFrame, room: list[int], parts: int, rounds: int | None = None) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Move groups to the shards of most of their documents, until nothing moves or so many rounds are over.
+
+    ``groups`` has ``link``, the size ``n`` and ``held``, the group's documents in each shard. Each part of the groups may
+    use its share of a shard's room, larger groups first, so no task sees all groups and no shard gets too many
+    documents. Returns the groups that moved (with ``shard``), those left, and the room left.
+    """
+    room, moved, left = list(room), None, groups.withColumn("part", F.pmod(F.xxhash64("link"), F.lit(parts)))
+    while rounds is None or rounds > 0:
+        quotas = F.lit([r // parts for r in room])
+        # Neighbours count most; among shards with as many, chance decides, so that groups spread.
+        wishes = F.transform("held", lambda held, s: F.when(F.get(quotas, s) >= F.col("n"), F.struct(held.alias("held"), F.xxhash64("link", s).alias("chance"), s.alias("shard"))))
+        aimed = left.withColumn("shard", F.array_max(F.filter(wishes, lambda w: w.isNotNull()))["shard"])
+        taken = F.sum("n").over(Window.partitionBy("shard", "part").orderBy(F.desc("n"), "link").rowsBetween(Window.unboundedPreceding, 0))
+        aimed = saved(aimed.withColumn("fits", F.col("shard").isNotNull() & (taken <= F.get(quotas, F.col("shard")))))
+        used = {r["shard"]: r["n"] for r in aimed.where("fits").groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+        here = aimed.where("fits").select("link", "n", "shard")
+        moved = here if moved is None else moved.unionByName(here)
+        left = aimed.where("not fits").drop("shard", "fits")
+        room = [free - used.get(s, 0) for s, free in enumerate(room)]
+        rounds = None if rounds is None else rounds - 1
+        if not used:
+            break
+    return moved, left.drop("part"), room
+
+
+def _together(groups: DataFrame, room: list[int], parts: int) -> DataFrame:
     """The shards of each group (``link`` and its size ``n``), as ``pieces``."""
     sizes = [(r["n"], r["groups"]) for r in groups.groupBy("n").agg(F.count("*").alias("groups")).collect()]
     best, _ = min((plan(sizes, room, spread) for spread in (True, False)), key=lambda p: p[1])
     planned = groups.sparkSession.createDataFrame(best, "n long, first long, last long, pieces array<struct<end: long, shard: int>>")
-    groups = groups.withColumn("part", F.pmod("link", F.lit(PARTS)))
+    groups = groups.withColumn("part", F.pmod("link", F.lit(parts)))
     before = F.sum("groups").over(Window.partitionBy("n").orderBy("part")) - F.col("groups")
     parts = groups.groupBy("n", "part").agg(F.count("*").alias("groups")).select("n", "part", before.alias("before"))
     number = F.row_number().over(Window.partitionBy("n", "part").orderBy("link")) - 1
@@ -78,6 +108,11 @@ def _together(groups: DataFrame, room: list[int]) -> DataFrame:
     return numbered.join(F.broadcast(planned), "n").where("number >= first and number < last").select("link", "n", "pieces")
 
 
+def _pieces() -> Column:
+    """How many documents of a group go to each shard, from where its pieces end."""
+    return F.transform("pieces", lambda p, i: F.struct((p["end"] - F.when(i > 0, F.get("pieces", i - 1)["end"]).otherwise(0)).alias("n"), p["shard"].alias("shard")))
+
+
 def shard_documents(documents: DataFrame, shards: int = 24, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Deal documents into shards 0 to ``shards`` - 1 whose counts differ by one at most.
 
@@ -85,22 +120,31 @@ def shard_documents(documents: DataFrame, shards: int = 24, id_column: str = "do
     larger groups first. Returns
     ``doc_id``, ``size`` (the text's UTF-8 bytes plus 8), ``text_crc32``, ``shard``, and ``slot``, which
     numbers each shard's documents from 0 without gaps. Every input row gets a slot of its own, repeated
-    rows and rows without an id too; null texts count as empty and are not kept together. ``shards`` must be small
+    rows and rows without an id too; null texts count as empty. ``shards`` must be small
     enough for the driver to hold a few numbers for each.
     """
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     rows = documents.select(F.col(id_column).alias("id"), (F.length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("crc"),
-                            F.when(F.length(text) > 0, F.xxhash64(text)).alias("link"), F.xxhash64(F.col(id_column), F.monotonically_increasing_id()).alias("place"))
+                            F.xxhash64(text).alias("link"), F.xxhash64(F.col(id_column), F.monotonically_increasing_id()).alias("place"))
     rows = saved(rows.withColumn("shard", F.pmod(F.xxhash64("place", F.lit(1)), F.lit(shards)).cast("int")))
-    groups = saved(rows.where("link is not null").groupBy("link").agg(F.count("*").alias("n")).where("n > 1"))
+    held = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.coalesce(F.try_element_at(F.map_from_entries("cells"), s), F.lit(0)))
+    cells = rows.groupBy("link", "shard").agg(F.count("*").alias("n")).groupBy("link").agg(F.sum("n").alias("n"), F.collect_list(F.struct("shard", "n")).alias("cells"))
+    groups = saved(cells.where("n > 1").select("link", "n", held.alias("held")))
     every = rows.count()
-    even = [every // shards + (s < every % shards) for s in range(shards)]
+    even, parts = [every // shards + (s < every % shards) for s in range(shards)], 16 + every // PART_ROWS
+    quota = 1 + every // PART_ROWS
+    large = F.col("n") > LARGE * every / shards / quota
+    first = saved(_together(groups.where(large), even, parts))
+    used = {r["shard"]: r["n"] for r in first.select(F.inline(_pieces())).groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    moved, left, room = propagate(groups.where(~large), [n - used.get(s, 0) for s, n in enumerate(even)], quota)
+    together = moved.select("link", "n", F.array(F.struct(F.col("n").alias("end"), F.col("shard").cast("int").alias("shard"))).alias("pieces"))
+    together = first.unionByName(together).unionByName(_together(left, room, parts))
     # The documents of a group that was cut are dealt to its pieces by chance, in proportion.
     chance = F.pmod(F.xxhash64("place", F.lit(2)), F.col("n"))
     shard = F.get(F.filter("pieces", lambda p: p["end"] > chance), F.lit(0))["shard"]
-    linked = rows.drop("shard").join(_together(groups, even), "link").select("place", "id", "size", "crc", shard.alias("shard"), F.when(F.size("pieces") > 1, 1).otherwise(0).alias("free"))
+    linked = rows.drop("shard").join(together, "link").select("place", "id", "size", "crc", shard.alias("shard"), F.when(F.size("pieces") > 1, 1).otherwise(0).alias("free"))
     alone = rows.join(groups, "link", "left_anti").select("place", "id", "size", "crc", "shard", F.lit(2).alias("free"))
-    placed = saved(linked.unionByName(alone).withColumn("part", F.pmod("place", F.lit(PARTS)).cast("int")))
+    placed = saved(linked.unionByName(alone).withColumn("part", F.pmod("place", F.lit(parts)).cast("int")))
 
     # Whole groups are numbered first, then pieces, so those beyond a shard's share are never of a whole group.
     parts = placed.groupBy("shard", "free", "part").agg(F.count("*").alias("n"))

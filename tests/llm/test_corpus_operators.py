@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from statline.llm import decontaminate as D
 from statline.llm.mixing import mix
-from statline.llm.sharding import plan, shard_documents
+from statline.llm.sharding import plan, propagate, shard_documents
 from tests.llm.helpers import edited, prose, words
 
 
@@ -105,6 +105,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         if r.doc_id and 1000 <= r.doc_id < 1160:
             where[texts[r.doc_id]].add(r.shard)
     assert len(where) == 40 and all(len(s) == 1 for s in where.values())
+    assert len({r.shard for r in got if r.doc_id in (3000, 3001, 3002)}) == 1
     few = shard_documents(spark.createDataFrame(rows[:3], "doc_id long, text string"), shards=7).collect()
     assert sorted(r.slot for r in few) == [0, 0, 0]
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string"), shards=7).count() == 0
@@ -120,6 +121,26 @@ def test_shards_keep_a_table_of_copies_together(spark):
     assert set(Counter(r.shard for r in got).values()) == {357, 358}
 
 
+def test_rounds_reduce_cut_links(spark):
+    """Groups begin scattered; every round brings more of them together, and no shard gets more than its room."""
+    rng = np.random.default_rng(5)
+    sizes = [int(n) for n in rng.integers(2, 9, 400)]
+    groups = [(i, n, [int(x) for x in rng.multinomial(n, [1 / 6] * 6)]) for i, n in enumerate(sizes)]
+    table = spark.createDataFrame(groups, "link long, n long, held array<long>")
+    room, whole = [sum(sizes) // 6 + 3] * 6, []
+    for rounds in (1, 2, None):
+        moved, left, after = propagate(table, room, 2, rounds)
+        held = Counter()
+        for r in moved.collect():
+            held[r.shard] += r.n
+        assert [free - held[s] for s, free in enumerate(room)] == after and min(after) >= 0
+        assert sorted(r.link for r in moved.collect() + left.collect()) == list(range(400))
+        whole.append(moved.count())
+    assert 200 < whole[0] < whole[1] <= whole[2] and whole[2] >= 395
+    first = {r.link: r.shard for r in propagate(table, [10 ** 6] * 6, 1)[0].collect()}
+    assert all(held[first[i]] == max(held) for i, _, held in groups)
+
+
 def test_groups_are_cut_only_if_no_shard_has_room():
     assert plan([(3, 2), (2, 3)], [6, 6], spread=False)[1] == 0
     rng = np.random.default_rng(4)
