@@ -5,6 +5,9 @@ replaced. A seeded random walk copies a word sequence and sometimes repeats a wo
 two sequences that differ by few edits then agree at most places. Each repetition walks anew and reads a
 few places of every item-sized window; windows that agree there with an item are checked exactly. The
 number of repetitions follows from how often items still agree after as many edits as are allowed.
+
+A long item is looked for by its parts: with few edits in all, at least one part has few. Where a part is found,
+the whole item is checked. Items of a few words are common phrases, so only lines that consist of them count.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.words import distinct, unused, words
+from statline.llm.words import Words, distinct, unused, words
 
 #: Items that are looked for in one pass over the documents.
 ITEMS = 10_000
@@ -26,6 +29,8 @@ ITEMS = 10_000
 SAMPLED = 3
 #: Fewer words are no passage; common phrases would match everywhere.
 LEAST_WORDS = 5
+#: Longer items are looked for by parts of about this many words.
+PART_WORDS = 60
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
@@ -52,26 +57,35 @@ class Matcher:
 
     def __init__(self, ids: list[int | None], texts: list[str | None], edits: float, recall: float, seed: int):
         found = words(pa.array(texts, pa.string()))
-        self.items = [(ids[i], found.of(i)) for i in range(len(ids)) if len(found.of(i)) >= LEAST_WORDS]
-        self.known = distinct(np.concatenate([np.zeros(0, np.uint64), *[w for _, w in self.items]]))
-        self.random = np.random.default_rng(seed)
-        by_edits: dict[int, list[int]] = defaultdict(list)
+        self.items = [(ids[i], found.of(i)) for i in range(len(ids)) if len(found.of(i))]
+        # What is looked for: the item, where the part begins in it, and the part's words.
+        self.parts, self.lines = [], defaultdict(list)
         for i, (_, w) in enumerate(self.items):
+            if len(w) < LEAST_WORDS:
+                self.lines[w.tobytes()].append(i)
+                continue
+            pieces = 1 if len(w) <= 2 * PART_WORDS else -(-len(w) // PART_WORDS)
+            cuts = np.linspace(0, len(w), pieces + 1).astype(int)
+            self.parts += [(i, int(a), w[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        self.known = distinct(np.concatenate([np.zeros(0, np.uint64), *[w for _, _, w in self.parts]]))
+        self.edits, self.random = edits, np.random.default_rng(seed)
+        by_edits: dict[int, list[int]] = defaultdict(list)
+        for i, (_, _, w) in enumerate(self.parts):
             by_edits[math.floor(edits * len(w))].append(i)
         self.groups = [(allowed, *self._repetitions(members, allowed, recall)) for allowed, members in sorted(by_edits.items())]
 
     def _repetitions(self, members: list[int], allowed: int, recall: float):
         """Walks, places to read and the items' values there, as many times as the wanted recall needs."""
-        shortest = min(len(self.items[i][1]) for i in members)
-        changed = [self._edit(self.items[i][1], allowed) for i in members for _ in range(-(-200 // len(members)))]
-        originals = [self.items[i][1] for i in members for _ in range(-(-200 // len(members)))]
+        shortest = min(len(self.parts[i][2]) for i in members)
+        changed = [self._edit(self.parts[i][2], allowed) for i in members for _ in range(-(-200 // len(members)))]
+        originals = [self.parts[i][2] for i in members for _ in range(-(-200 // len(members)))]
         missed, walks = np.ones(len(changed)), []
         while not walks or missed.mean() > 1 - recall:
             walk = self.random.integers(0, 1 << 63, shortest, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
             read = np.sort(self.random.choice(shortest, SAMPLED, replace=False))
             before, after = self._values(originals, walk, read), self._values(changed, walk, read)
             missed *= before != after
-            own = [self.items[i][1] for i in members]
+            own = [self.parts[i][2] for i in members]
             keys = [self._values(own, walk, read[:k + 1]) for k in range(SAMPLED)]
             order = np.argsort(keys[-1], kind="stable")
             walks.append((walk, read, [np.sort(k) for k in keys], np.array(members)[order]))
@@ -90,14 +104,28 @@ class Matcher:
         padded = np.concatenate([x for s in sequences for x in (s, np.zeros(len(walk), np.uint64))])
         return embedded(padded, ends[:-1], walk, read)[1]
 
+    def _whole_lines(self, found: Words) -> Iterator[tuple[int, int]]:
+        """Texts with a line that consists of the words of a very short item, and the item."""
+        if not self.lines or not len(found.hashes):
+            return
+        breaks = np.flatnonzero(found.data == 10)
+        first = np.ones(len(found.hashes) + 1, bool)
+        first[1:-1] = np.searchsorted(breaks, found.starts[1:]) > np.searchsorted(breaks, found.stops[:-1])
+        first[found.bounds] = True
+        begins = np.flatnonzero(first)
+        for a, b in zip(begins[:-1], begins[1:]):
+            if b - a < LEAST_WORDS:
+                for item in self.lines.get(found.hashes[a:b].tobytes(), ()):
+                    yield int(np.searchsorted(found.bounds, a, "right") - 1), item
+
     def find(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """For each text that holds an item: the text's place, the item and the edits between them."""
-        if not self.items:
-            return []
         found = words(texts)
+        best: dict[tuple[int, int], int] = dict.fromkeys(self._whole_lines(found), 0)
+        if not self.parts:
+            return [(text, self.items[item][0], distance) for (text, item), distance in sorted(best.items())]
         at = np.minimum(np.searchsorted(self.known, found.hashes), len(self.known) - 1)
         unknown = np.concatenate([[0], np.cumsum(self.known[at] != found.hashes)])
-        best: dict[tuple[int, int], int] = {}
         for allowed, size, walks in self.groups:
             if len(found.hashes) < size:
                 continue
@@ -112,17 +140,29 @@ class Matcher:
                 hits, values = embedded(padded, starts, walk, read, keys)
                 low, high = np.searchsorted(keys[-1], values), np.searchsorted(keys[-1], values, "right")
                 for hit, a, b in zip(hits, low, high):
-                    for item in members[a:b]:
-                        pair = int(text[hit]), int(item)
-                        if best.get(pair) == 0 or (hit, item) in checked:
+                    for part in members[a:b]:
+                        item, offset, own = self.parts[part]
+                        pair = int(text[hit]), item
+                        if best.get(pair) == 0 or (hit, part) in checked:
                             continue
-                        checked.add((hit, item))
-                        own = self.items[item][1]
+                        checked.add((hit, part))
                         begin, end = found.bounds[pair[0]], found.bounds[pair[0] + 1]
-                        part = found.hashes[max(begin, starts[hit] - allowed):min(end, starts[hit] + len(own) + 2 * allowed)]
-                        distance = edit_distance(own, part)
-                        if distance <= allowed:
-                            best[pair] = min(distance, best.get(pair, distance))
+                        distance = edit_distance(own, found.hashes[max(begin, starts[hit] - allowed):min(end, starts[hit] + len(own) + 2 * allowed)])
+                        if distance <= allowed and len(own) < len(self.items[item][1]):
+                            # The whole item, in steps of as many words as there may be edits: one check for all parts that lie alike.
+                            own = self.items[item][1]
+                            most = math.floor(self.edits * len(own))
+                            step = (starts[hit] - offset) // (most + 1)
+                            if (pair, step) in checked:
+                                continue
+                            checked.add((pair, step))
+                            first = step * (most + 1) - most
+                            distance = edit_distance(own, found.hashes[max(begin, first):min(end, first + len(own) + 4 * most + 1)])
+                            if distance > most:
+                                continue
+                        elif distance > allowed:
+                            continue
+                        best[pair] = min(distance, best.get(pair, distance))
         return [(text, self.items[item][0], distance) for (text, item), distance in sorted(best.items())]
 
 
@@ -159,8 +199,8 @@ def find_items(documents: DataFrame, items: DataFrame, edits: float = 0.2, recal
                id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Which documents hold which items: ``doc_id``, ``item_id`` and ``edits``, the fewest word edits seen.
 
-    Words are compared without regard to the case of A-Z. Null or empty texts, and items of fewer than five
-    words, match nothing. Repeated documents are each reported; a repeated item is reported once. Ids are
+    Words are compared without regard to the case of A-Z. Null or empty texts and items match nothing. An item of
+    fewer than five words is found where a whole line consists of it. Repeated documents are each reported; a repeated item is reported once. Ids are
     integers. The items are taken in blocks, with one pass over the documents for each.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))

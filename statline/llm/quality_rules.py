@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.words import SPACE
+from statline.llm.words import SPACE, saved
 
 #: Words in a window whose repetition within a text counts.
 WINDOW = 3
@@ -94,17 +94,27 @@ RULES = (
 )
 
 
+#: Copies of the sample that a rule is timed on.
+COPIES = 8
+
+
 def order_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text", sample: int = 500) -> list[Rule]:
-    """The rules by documents rejected per second, as measured on up to ``sample`` documents."""
-    text = documents.select(F.col(text_column).alias("text")).limit(sample).cache()
-    n = text.count()
+    """The rules by documents rejected per second, as measured on about ``sample`` documents from all partitions.
+
+    A rule's time is what more copies of the sample take beyond one, so starting a job and compiling don't count.
+    """
+    n = documents.count()
+    text = saved(documents.select(F.col(text_column).alias("text")).sample(min(1.0, sample / max(n, 1)), 1).repartition(2))
     worth = {}
     for rule in rules if n else ():
         accepts = _let(text_words(F.col("text")), lambda words: cascade([rule], measures(F.col("text"), words)))
-        began = time.perf_counter()
-        rejected = text.agg(F.count_if(~accepts)).first()[0]
-        worth[rule.name] = (rejected + 0.5) / (time.perf_counter() - began)
-    text.unpersist()
+        took = []
+        for copies in (1, 1, COPIES):
+            repeated = text.select("text", F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("copy"))
+            began = time.perf_counter()
+            rejected = repeated.agg(F.count_if(~accepts)).first()[0] / copies
+            took.append(time.perf_counter() - began)
+        worth[rule.name] = (rejected + 0.5) / max(took[2] - took[1], 1e-3)
     return sorted(rules, key=lambda rule: -worth.get(rule.name, 0))
 
 
@@ -128,7 +138,7 @@ def filter_documents(documents: DataFrame, rules: Sequence[Rule] = RULES, text_c
 
 
 def judge_documents(documents: DataFrame, rules: Sequence[Rule] = RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For every document its measures, and ``kept``: whether the cascade of rules lets it through."""
+    """For every document its measures, and ``kept``: whether the cascade of rules lets it through; a null text counts as empty."""
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     counted = _let(text_words(F.col("text")), lambda words: F.struct(*[c.alias(name) for name, c in measures(F.col("text"), words).items()]))
     measured = rows.select(F.col("id").alias("doc_id"), counted.alias("counted")).select("doc_id", "counted.*")

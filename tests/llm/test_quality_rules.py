@@ -47,3 +47,11 @@ def test_columns_stay_and_no_rows_give_none(spark):
     df = spark.createDataFrame([("t", prose(1, 80)), ("u", None)], "words string, text string")
     assert Q.filter_documents(df).collect() == [("t", prose(1, 80))]
     assert Q.filter_documents(df.limit(0)).columns == ["words", "text"]
+
+
+def test_a_slow_rule_comes_after_a_fast_one_that_rejects_as_much(spark):
+    df = spark.createDataFrame([(prose(i, 30 + i % 40),) for i in range(3000)], "text string").repartition(40)
+    slow = Q.Rule("slow", ("n_words",), lambda n: F.aggregate(F.sequence(n, n + 3000), F.lit(0).cast("long"), lambda a, x: F.greatest(a, x % 7)) + n < 56)
+    fast = Q.Rule("fast", ("n_words",), lambda n: n < 50)
+    for rules in ([slow, fast], [fast, slow]):
+        assert [r.name for r in Q.order_rules(df, rules)] == ["fast", "slow"]
