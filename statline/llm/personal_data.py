@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,13 +31,15 @@ LOOKALIKES = str.maketrans(
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = f"(?a:{'|'.join(DIGITS)})"
 _OPEN, _CLOSE = r"\s{0,3}[\[({<]\s{0,3}", r"\s{0,3}[\])}>]\s{0,3}"
-DISGUISES = re.compile(
-    rf"(?P<at>{_OPEN}at{_CLOSE}| at (?=[a-z0-9-]+(?:{_OPEN}dot{_CLOSE}| dot )))"
-    rf"|(?P<dot>{_OPEN}dot{_CLOSE}|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
+_PATTERN = (
+    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}| at (?=[a-z0-9-]+(?:{_OPEN}dot{_CLOSE}| dot )))"
+    rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
     rf"|(?P<plus>\bplus[ -](?=(?:{_DIGIT})\b|[0-9]))"
-    rf"|(?P<digits>\b(?:{_DIGIT})(?:[ -](?:{_DIGIT}))*\b)",
-    re.IGNORECASE,
+    rf"|(?P<digits>\b(?:{_DIGIT})(?:[ -](?:{_DIGIT}))*\b)"
 )
+#: Characters without width hide in texts that aren't plain ASCII only; soft hyphens are among them.
+DISGUISES = re.compile(_PATTERN, re.IGNORECASE)
+HIDDEN_TOO = re.compile(_PATTERN + "|(?P<hidden>[\u00ad\u200b-\u200d\u2060\ufeff]+)", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -80,20 +83,33 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def rewritten(text: str) -> tuple[str, list[int], list[int]] | None:
-    """The text without disguises, and for each of its characters where its source begins and ends; None if there are none."""
-    plain = text if text.isascii() else text.translate(LOOKALIKES)
-    parts, starts, ends, at, changed = [], [], [], 0, plain != text
-    for m in DISGUISES.finditer(plain):
-        kind = m.lastgroup
-        new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or "".join(DIGITS[w] for w in re.split("[ -]", m[0].lower()))
-        parts += [plain[at:m.start()], new]
-        starts += [*range(at, m.start()), *[m.start()] * len(new)]
-        ends += [*range(at + 1, m.start() + 1), *[m.end()] * len(new)]
-        at, changed = m.end(), True
-    if not changed:
-        return None
-    return "".join([*parts, plain[at:]]), [*starts, *range(at, len(plain))], [*ends, *range(at + 1, len(plain) + 1)]
+class Rewritten:
+    """A text without disguises, and where its parts come from; only places where both texts shift are kept."""
+
+    def __init__(self, source: str):
+        plain = source if source.isascii() else source.translate(LOOKALIKES)
+        parts, at, length = [], 0, 0
+        # For each rewritten part where it begins and ends in the new text and in the source.
+        self.begins, self.shifts = [0], [(0, 0, 0)]
+        for m in (DISGUISES if plain.isascii() else HIDDEN_TOO).finditer(plain):
+            kind = m.lastgroup
+            new = {"at": "@", "dot": ".", "plus": "+", "hidden": ""}.get(kind)
+            new = "".join(DIGITS[w] for w in re.split("[ -]", m[0].lower())) if new is None else new
+            parts += [plain[at:m.start()], new]
+            length += m.start() - at
+            self.begins.append(length)
+            length += len(new)
+            self.shifts.append((length, m.start(), m.end()))
+            at = m.end()
+        self.text = "".join([*parts, plain[at:]])
+        self.changed = bool(parts) or plain != source
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """Where a part of the new text stands in the source."""
+        stop, begin, after = self.shifts[bisect_right(self.begins, start) - 1]
+        first = begin if start < stop else after + start - stop
+        stop, _, after = self.shifts[bisect_right(self.begins, end - 1) - 1]
+        return first, after if end <= stop else after + end - stop
 
 
 def _uncovered(span: tuple[int, int, int], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
@@ -114,11 +130,10 @@ def personal_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[in
     Spans of a kind never overlap: where an identifier is open in part, the disguised rest is a span of its own.
     """
     base = identifiers(text)
-    undone = rewritten(text)
-    if undone is None:
+    undone = Rewritten(text)
+    if not undone.changed:
         return base, base
-    plain, starts, ends = undone
-    spans = [(kind, starts[a], ends[b - 1]) for kind, a, b in identifiers(plain)]
+    spans = [(kind, *undone.source(a, b)) for kind, a, b in identifiers(undone.text)]
     taken = [[(a, b) for k, a, b in base if k == kind] for kind in range(len(KINDS))]
     more = [part for s in spans for part in _uncovered(s, taken[s[0]])]
     return base, sorted(base + more)
