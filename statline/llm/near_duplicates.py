@@ -7,8 +7,9 @@ pair's union estimates their similarity, and the full sets decide.
 Equal sets are one class from the start, so copies cost nothing more. A pair that is alike enough
 shares at least ``_least_shared`` of its sketch values, so each document enters only the lists of its
 rarest values: two such documents still meet, while sequences that many texts share bring nobody
-together. Lists with the same first document are merged, large ones are cut into blocks, and every
-pair of blocks is compared in a task of its own, which reports a spanning forest, not all pairs.
+together. Lists with the same first document are merged. Large ones are cut into blocks, and each block is
+compared with itself and the first document in a task of its own. What the first document is linked with is
+connected by it, so only the rest is compared with the other blocks, too. Tasks report a spanning forest, not all pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from statline.llm.words import distinct, mix, saved, shingles, words
 
 #: Values in a sketch that makes inverted lists, and in one that estimates a similarity.
 LISTED, ESTIMATED = 32, 64
-#: Documents of a block; a task compares two blocks.
+#: Documents of a block.
 BLOCK = 1000
 
 
@@ -97,7 +98,8 @@ def _compare(percent: int):
         docs, first = np.unique(group["doc"].to_numpy(), return_index=True)
         column = group["set"].combine_chunks()
         links = forest(docs, [column[int(i)].values.to_numpy() for i in first], percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        a, b = (pa.array([link[k] for link in links], pa.int64()) for k in (0, 1))
+        return pa.table({"first": pa.repeat(group["first"][0], len(links)), "a": a, "b": b})
     return run
 
 
@@ -126,15 +128,24 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     firsts = lists.groupBy("value").agg(F.min("doc").alias("first"), F.count("*").alias("docs")).where("docs > 1")
     groups = lists.join(firsts, "value").select("first", "doc").distinct()
     sizes = groups.groupBy("first").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("docs")).where("docs > 1").drop("docs")
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    met = F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)).otherwise(F.array(F.lit(0)))
-    groups = saved(groups.join(sizes, "first").select("first", "doc", own.alias("own"), F.explode(met).alias("other"))
-                   .select("first", "doc", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-
-    wanted = groups.select("doc").distinct().join(classes.select("doc", "key"), "doc")
-    full = docs.join(wanted.select("doc"), "doc", "left_semi").mapInArrow(_sets(shingle, whole=True), schema).join(wanted, ["doc", "key"], "left_semi")
-    links = groups.join(full.select("doc", "set"), "doc").groupBy("first", "low", "high").applyInArrow(_compare(percent), "a long, b long")
-    reached = connected_components(links).withColumnRenamed("node", "doc")
+    groups = saved(groups.join(sizes, "first").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")))
+
+    def compared(members: DataFrame) -> DataFrame:
+        """Links within each block of ``members``, by full sets."""
+        wanted = members.select("doc").distinct().join(classes.select("doc", "key"), "doc")
+        full = docs.join(wanted.select("doc"), "doc", "left_semi").mapInArrow(_sets(shingle, whole=True), schema).join(wanted, ["doc", "key"], "left_semi")
+        return saved(members.join(full.select("doc", "set"), "doc").groupBy("first", "block").applyInArrow(_compare(percent), "first long, a long, b long"))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    leaders = groups.where("blocks > 1 and doc = first").select("first", "doc", every_block)
+    links = compared(groups.select("first", "doc", "block").union(leaders).distinct())
+    # The first document has the least number, so a task starts from it and links it with all that are like it.
+    settled = links.where("a = first").select("first", F.col("b").alias("doc"))
+    rest = saved(groups.where("blocks > 1 and doc != first").join(settled, ["first", "doc"], "left_anti"))
+    if not rest.isEmpty():
+        others = groups.join(rest.select("first").distinct(), "first", "left_semi").select("first", "doc", "block")
+        links = links.unionByName(compared(others.union(rest.select("first", "doc", every_block)).distinct()))
+    reached = connected_components(links.select("a", "b")).withColumnRenamed("node", "doc")
     members = classes.select("key", "size", "doc").join(reached, "doc", "left").select("key", "size", F.coalesce("component", "doc").alias("component"))
     found = sketched.select("doc", "key", "size").join(members, ["key", "size"], "left")
     group = F.coalesce("component", "doc")

@@ -68,3 +68,20 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(50)] + [(60, 61), (61, 60), (70, 70), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(51)}, 60: 60, 61: 60}
+
+
+def test_large_groups_cost_in_proportion(spark, monkeypatch):
+    """Near copies are compared within their blocks; only documents unlike the first one meet other blocks."""
+    monkeypatch.setattr(N, "BLOCK", 50)
+    compared = []
+
+    def counted(links):
+        compared.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(N, "connected_components", counted)
+    for copies in (300, 600):
+        rows = [(i, edited(prose(1, 200), i, 1)) for i in range(copies)] + [(5000 + i, edited(prose(1, 200), i, 25)) for i in range(3)]
+        groups = found(spark, rows)
+        assert groups == brute_force(rows, 5, 80)
+    assert compared[1] < 2.5 * compared[0]
