@@ -54,11 +54,13 @@ def format_turns(conversations: DataFrame, template: Template = Template(), id_c
 
     Reads the columns ``turn``, ``role`` and ``text``; returns ``conv_id``, ``place`` (from 1, by turn with
     null last, then role and text), ``allowed`` (whether the role may follow the one before it) and
-    ``segments``. A null role or text is empty. Rows without a conversation id form one conversation.
+    ``segments``. A null role or text is empty. Every turn without a conversation id is a conversation of
+    its own, numbered in ``single``; repeated rows are turns of their own.
     Turns out of order are formatted, too; leave them out by ``allowed``.
     """
-    rows = conversations.select(F.col(id_column).alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    rows = conversations.select(F.col(id_column).alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+                                F.when(F.col(id_column).isNull(), F.monotonically_increasing_id()).alias("single"))
+    order = Window.partitionBy("conv_id", "single").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     rows = rows.withColumn("place", F.row_number().over(order)).withColumn("before", F.coalesce(F.lag("role").over(order), F.lit("")))
     steps = [F.struct(F.lit(a).alias("before"), F.lit(b).alias("role")) for a, after in template.follows.items() for b in after]
 
@@ -71,7 +73,7 @@ def format_turns(conversations: DataFrame, template: Template = Template(), id_c
         segment(F.lit(template.end), F.lit(False)),
     )
     first = (F.col("place") == 1) | (F.col("before") != "")
-    return rows.select("conv_id", "place", (first & F.struct("before", "role").isin(*steps)).alias("allowed"), segments.alias("segments"))
+    return rows.select("conv_id", "single", "place", (first & F.struct("before", "role").isin(*steps)).alias("allowed"), segments.alias("segments"))
 
 
 def join_turns(turns: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def join_turns(turns: DataFrame) -> DataFrame:
     A conversation's text must fit into one row.
     """
     parts = F.array_sort(F.collect_list(F.struct("place", "segments")))
-    joined = turns.groupBy("conv_id").agg(F.flatten(F.transform(parts, lambda x: x["segments"])).alias("segments"), F.bool_and("allowed").alias("allowed"))
+    joined = turns.groupBy("conv_id", "single").agg(F.flatten(F.transform(parts, lambda x: x["segments"])).alias("segments"), F.bool_and("allowed").alias("allowed"))
     return joined.withColumn("formatted", F.array_join(F.transform("segments", lambda s: s["text"]), ""))
 
 
