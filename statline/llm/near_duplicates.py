@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statline.llm.components import connected_components
-from statline.llm.words import distinct, mix, saved, shingles, words
+from statline.llm.words import distinct, mix, portions, saved, shingles, words
 
 #: Values in a sketch that makes inverted lists, and in one that estimates a similarity.
 LISTED, ESTIMATED = 32, 64
@@ -40,7 +40,7 @@ def _least_shared(percent: int, k: int) -> int:
 def _sets(size: int, whole: bool):
     """For each document its key (a hash of its whole set), the set's size, and the set or its sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = words(batch["text"])
             sets = [shingles(found.of(i), size) for i in range(len(batch))]
             keys = [int(mix(s * np.uint64(2) + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
