@@ -1,22 +1,20 @@
 """Reading slot cells out of landed HTML pages.
 
-A page is one row with an ``html`` column. ``slot_cells`` is a table
-function: each page becomes one row per element that carries a ``slot``
-attribute, with the element's document position, its full text (every
-descendant text piece stripped and joined) and its leading text (the text
-before its first child element). Balancing nested tags is beyond a regular
-expression, so this one step runs as Arrow-batched Python in
-``mapInPandas``; it is narrow (no shuffle) and everything after it (choosing
-the first or last cell, parsing numbers, joins) is Spark expressions.
+A page is one row with an ``html`` column. ``slot_cells`` turns each page
+into one row per element that carries a ``slot`` attribute, with the element's
+document position, its full text (every descendant text piece stripped and
+joined) and its leading text (the text before its first child element).
+Balancing nested tags is beyond a regular expression, so this one step runs in
+Python, as a function of a single page; it is narrow (no shuffle) and
+everything else (one row per cell, choosing the first or last cell, parsing
+numbers, joins) is Spark expressions.
 """
 
 from __future__ import annotations
 
 import html as html_lib
 import re
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,12 +34,12 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
          "source", "track", "wbr"}
 _RAW = {"script", "style"}
 
-CELL_FIELDS = [
+CELLS = T.ArrayType(T.StructType([
     T.StructField("slot", T.StringType()),
     T.StructField("pos", T.IntegerType()),
     T.StructField("full_text", T.StringType()),
     T.StructField("lead_text", T.StringType()),
-]
+]))
 
 
 def page_cells(doc: str | None) -> list[tuple[str, int, str, str]]:
@@ -99,22 +97,13 @@ def page_cells(doc: str | None) -> list[tuple[str, int, str, str]]:
 
 
 def slot_cells(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
-    """One row per slot-bearing element of every page, with the ``keep`` columns."""
-    source = pages.select(*keep, html)
-    keep_fields = [f for f in source.schema.fields if f.name in keep]
-    schema = T.StructType(keep_fields + CELL_FIELDS)
-
-    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                d = rec._asdict()
-                carry = tuple(d[k] for k in keep)
-                for cell in page_cells(d[html]):
-                    rows.append(carry + cell)
-            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
-
-    return source.mapInPandas(explode, schema)
+    """One row per slot-bearing element of every page, with the ``keep`` columns.
+
+    Without Arrow, Spark hands a Python worker about a hundred pages at a time. An Arrow
+    batch has up to 10,000, and their cells take gigabytes.
+    """
+    cells = F.udf(page_cells, CELLS, useArrow=False)
+    return pages.select(*keep, F.inline(cells(html)))
 
 
 PAGE_CONTEXT = ["page_id", "snapshot_date", "platform", "region", "queue", "tier"]

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import threading
 from html.parser import HTMLParser
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -134,3 +136,44 @@ def test_difficulty_last_cell_wins_and_recodes(spark):
              .withColumn("fetched_at", F.to_timestamp("t")).drop("t"))
     got = {r.slug: r.difficulty for r in P.extract_difficulty(pages).collect()}
     assert got == {"ana": "Dificil", "bo": "Media", "cy": "Media", "dee": "Media"}
+
+
+def worker_mb() -> float:
+    """Memory of all Python workers on this machine."""
+    total = 0
+    for p in Path("/proc").glob("[0-9]*"):
+        try:
+            if b"pyspark.daemon" in (p / "cmdline").read_bytes():
+                total += int(re.search(r"RssAnon:\s+(\d+)", (p / "status").read_text()).group(1))
+        except (OSError, AttributeError):
+            pass  # it ended meanwhile
+    return total / 1024
+
+
+def most_worker_mb(job) -> float:
+    """How much the Python workers' memory grew, at most, while a job ran."""
+    before, most, ended = worker_mb(), [0.0], threading.Event()
+
+    def watch():
+        while not ended.wait(0.02):
+            most[0] = max(most[0], worker_mb())
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        job()
+    finally:
+        ended.set()
+        watcher.join()
+    return most[0] - before
+
+
+def test_a_worker_holds_few_pages_at_once(spark):
+    # Made-up pages of 200 kB, all in one partition.
+    cell = F.concat(F.lit("<i slot='cell-ana-winrate'>"), F.repeat(F.lit("51.3 "), 40_000), F.lit("</i>"))
+    pages = spark.range(0, 1000, 1, 1).select(F.col("id").alias("page_id"), cell.alias("html"))
+    cells = P.slot_cells(pages, ["page_id"])
+    read = []
+    grown = most_worker_mb(lambda: read.append(cells.agg(F.count("full_text"), F.sum(F.length("full_text"))).first()))
+    assert tuple(read[0]) == (1000, 1000 * 199_999)
+    assert grown < 300
