@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statline.llm.words import Words, distinct, unused, words
+from statline.llm.words import Words, distinct, portions, unused, words
 
 #: Items that are looked for in one pass over the documents.
 ITEMS = 10_000
@@ -207,22 +207,27 @@ def find_items(documents: DataFrame, items: DataFrame, edits: float = 0.2, recal
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
     for matcher in _matchers(items, item_column, item_text_column, edits, recall, seed):
         def search(batches: Iterator[pa.RecordBatch], matcher: Matcher = matcher) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in portions(batches):
                 rows = matcher.find(batch["text"])
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array([r[0] for r in rows], pa.int64())), pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int32())], ["doc_id", "item_id", "edits"])
         found = found.union(docs.mapInArrow(search, found.schema))
     return found
 
 
+def _clean(matcher: Matcher, text: str):
+    """Drops rows whose text holds an item, and the column with the text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, text):
+            keep = np.ones(len(batch), bool)
+            keep[[row for row, _, _ in matcher.find(batch[text])]] = False
+            yield batch.filter(pa.array(keep)).drop_columns([text])
+    return run
+
+
 def without_items(documents: DataFrame, items: DataFrame, edits: float = 0.2, recall: float = 0.99, seed: int = 0,
                   text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """The documents that hold none of the items, with all their columns; see ``find_items``."""
     text = unused("searched", documents)
     for matcher in _matchers(items, item_column, item_text_column, edits, recall, seed):
-        def clean(batches: Iterator[pa.RecordBatch], matcher: Matcher = matcher) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = np.ones(len(batch), bool)
-                keep[[row for row, _, _ in matcher.find(batch[text])]] = False
-                yield batch.filter(pa.array(keep)).drop_columns([text])
-        documents = documents.withColumn(text, F.col(text_column).cast("binary")).mapInArrow(clean, documents.schema)
+        documents = documents.withColumn(text, F.col(text_column).cast("binary")).mapInArrow(_clean(matcher, text), documents.schema)
     return documents

@@ -5,7 +5,7 @@ import time
 import numpy as np
 import pyarrow as pa
 
-from statline.llm.decontaminate import Matcher
+from statline.llm.decontaminate import Matcher, _clean
 from tests.llm.helpers import prose
 
 
@@ -33,3 +33,21 @@ def test_short_items_are_found_as_whole_lines():
     matcher = Matcher([1, 2, 3, 4], ["Too Short", "one", "", None], 0.2, 0.99, 0)
     texts = ["too short", "it is too short", "a\n too \t short \nb", "too\nshort", None, "", "x\nONE", "one more", "\n\none\n\ntoo short\none"]
     assert matcher.find(pa.array(texts)) == [(0, 1, 0), (2, 1, 0), (6, 2, 0), (8, 1, 0), (8, 2, 0)]
+
+
+def test_texts_are_searched_in_portions_of_bounded_size():
+    class Sizes(Matcher):
+        def __init__(self):
+            super().__init__([1], ["too short"], 0.2, 0.99, 0)
+            self.seen = []
+
+        def find(self, texts):
+            self.seen.append((len(texts), texts.nbytes))
+            return super().find(texts)
+
+    texts = ["too short" if i % 3 == 0 else f"{i} " * 400 for i in range(9000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(9000)), "searched": pa.array(texts).cast(pa.binary())})
+    matcher = Sizes()
+    kept = [i for part in _clean(matcher, "searched")(iter([batch])) for i in part["doc_id"].to_pylist()]
+    assert kept == [i for i in range(9000) if i % 3]
+    assert sum(n for n, _ in matcher.seen) == 9000 and max(size for _, size in matcher.seen) < 5 << 20
